@@ -27,6 +27,14 @@ from tallyframe.sources.schemas import TICKET_FIELDS, data_type
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
+# Inference treats only full date-times as timestamps; without a declared
+# pattern Spark also reads clock readings such as 11:57 as today's timestamp.
+INFER_OPTIONS = {
+    "inferSchema": "true",
+    "timestampFormat": "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSS][XXX]",
+    "timestampNTZFormat": "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSS]",
+}
+
 # One CSV field: a quoted cell with doubled quotes inside, or unquoted text up to the next comma.
 CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
@@ -39,12 +47,14 @@ def clean_path(path: str) -> str:
 def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Read CSV files with a header line and column types inferred from the data.
 
-    Inference is an extra pass over the input; ``sampling_ratio`` below 1 makes
-    it read only that share of the rows on very large inputs.
+    Whole numbers become int or bigint, decimals double, full date-times
+    timestamps and everything else text; times of day such as ``11:57`` stay
+    text. Inference is an extra pass over the input; ``sampling_ratio`` below 1
+    makes it read only that share of the rows on very large inputs.
     """
     return (
         spark.read.options(**CSV_OPTIONS)
-        .option("inferSchema", "true")
+        .options(**INFER_OPTIONS)
         .option("samplingRatio", str(sampling_ratio))
         .csv(clean_path(path))
     )
