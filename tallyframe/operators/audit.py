@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tallyframe.functions.typed import is_invalid_cell
-from tallyframe.sources.csv import split_fields, unquote
+from tallyframe.sources.csv import field_count, parse_line
 from tallyframe.sources.schemas import TICKET_FIELDS, data_type
 
 
@@ -26,24 +26,28 @@ def parse_failures(lines: DataFrame, fields: Sequence[tuple[str, str, str]] = TI
     """
     width = len(fields)
     data = lines.where((F.col("line_number") > 1) & (F.col("line") != F.lit("")))
-    parsed = data.select("source_file", "line_number", split_fields("line").alias("_cells"))
+    parsed = data.select(
+        "source_file",
+        "line_number",
+        parse_line("line", [col for _, col, _ in fields]).alias("_cells"),
+        field_count("line").alias("_width"),
+    )
 
     checks = []
-    for position, (header, _, type_name) in enumerate(fields, start=1):
+    for header, col, type_name in fields:
         t = data_type(type_name)
         if not isinstance(t, (IntegerType, LongType)):
             continue
-        cell = unquote(F.element_at(F.col("_cells"), position))
-        guarded = F.when(F.size("_cells") >= position, cell)
+        cell = F.col("_cells")[col]
         checks.append(
             F.struct(
                 F.lit("bad_value").alias("problem"),
                 F.lit(header).alias("field"),
-                guarded.alias("value"),
-                is_invalid_cell(guarded, t).alias("bad"),
+                cell.alias("value"),
+                is_invalid_cell(cell, t).alias("bad"),
             )
         )
-    size = F.size("_cells")
+    size = F.col("_width")
     checks.append(
         F.struct(
             F.when(size < width, F.lit("short_line")).otherwise(F.lit("long_line")).alias("problem"),

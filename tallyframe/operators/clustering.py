@@ -99,10 +99,16 @@ def fit_partitions(points: int, points_per_partition: int = 100_000, most: int =
     return max(1, min(most, math.ceil(points / points_per_partition)))
 
 
-def distinct_points_at_least(profiles: DataFrame, features: Sequence[str], k: int) -> bool:
-    """True when the complete profiles hold at least ``k`` distinct feature vectors."""
-    points = profiles.where(all_present(features)).select(*features).distinct()
-    return points.limit(k).count() >= k
+def point_counts(profiles: DataFrame, features: Sequence[str]) -> tuple[int, int]:
+    """(points, distinct points) among profiles with all features present, in one job."""
+    row = (
+        profiles.where(all_present(features))
+        .groupBy(*features)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .agg(F.sum("_copies").alias("points"), F.count(F.lit(1)).alias("distinct_points"))
+        .first()
+    )
+    return int(row["points"] or 0), int(row["distinct_points"] or 0)
 
 
 def fit_profile_clusters(
@@ -126,10 +132,11 @@ def fit_profile_clusters(
     """
     features = tuple(features)
     complete = profiles.where(all_present(features))
-    if not distinct_points_at_least(complete, features, k):
+    points, distinct_points = point_counts(complete, features)
+    if distinct_points < k:
         raise ValueError(f"k-means with k={k} needs at least {k} distinct complete profiles")
     if partitions is None:
-        partitions = fit_partitions(complete.count())
+        partitions = fit_partitions(points)
     ordered = complete.repartition(partitions, key).sortWithinPartitions(key)
     train = VectorAssembler(inputCols=list(features), outputCol="_features").transform(ordered)
     train = train.select("_features").persist()

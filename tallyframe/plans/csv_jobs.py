@@ -114,6 +114,5 @@ def player_cluster_report(
     The fitted clustering also gives the chosen players' profiles with their
     cluster (``chosen_assignments``) and the centres (``centers``).
     """
-    shots = read_shots(spark, folder)
-    clusters = shot_jobs.fit_player_clusters(shots)
-    return shot_jobs.cluster_report(shots, clusters, players)
+    clusters = shot_jobs.fit_player_clusters(read_shots(spark, folder))
+    return shot_jobs.cluster_report(clusters, players)

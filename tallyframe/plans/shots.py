@@ -30,7 +30,6 @@ from tallyframe.operators import (
     label_agreement,
     mean_profile,
     name_variants,
-    success_counts,
     success_rates,
     with_rate,
 )
@@ -111,10 +110,38 @@ def shot_log_dedup(shots: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- clusters
 
 
+def player_name_totals(shots: DataFrame) -> DataFrame:
+    """One row per (player_id, player_name) with everything the cluster jobs need.
+
+    n_shots, successes (results exactly 'made'), and per measure the sum and
+    the count of its non-null values. One pass over the shots, partially
+    aggregated in every task, gives a table of about one row per player
+    spelling; profiles, hit rates and cluster reports are all derived from it.
+    """
+    return shots.groupBy(PLAYER, NAME).agg(
+        F.count(F.lit(1)).alias("n_shots"),
+        F.sum(made_flag(RESULT)).cast("bigint").alias("successes"),
+        *[F.sum(m).alias(f"sum_{m}") for m in MEASURES],
+        *[F.count(m).alias(f"count_{m}") for m in MEASURES],
+    )
+
+
+def profiles_from_totals(totals: DataFrame) -> DataFrame:
+    """Per player_id: n_shots and each measure's mean over all name spellings."""
+    return totals.groupBy(PLAYER).agg(
+        F.sum("n_shots").alias("n_shots"),
+        *[
+            F.try_divide(F.sum(f"sum_{m}"), F.sum(f"count_{m}").cast("double")).alias(f)
+            for m, f in zip(MEASURES, FEATURES, strict=True)
+        ],
+    )
+
+
 @dataclass(frozen=True)
 class PlayerClusters:
-    """Player profiles, kept in memory, and the clustering fitted on all of them."""
+    """Per-spelling totals and player profiles, kept in memory, and the fitted clustering."""
 
+    totals: DataFrame
     profiles: DataFrame
     model: ProfileClusters
 
@@ -132,6 +159,7 @@ class PlayerClusters:
 
     def release(self) -> None:
         self.profiles.unpersist()
+        self.totals.unpersist()
 
 
 def fit_player_clusters(
@@ -142,12 +170,13 @@ def fit_player_clusters(
 ) -> PlayerClusters:
     """Fit k-means on the complete profiles of all players.
 
-    The profile table is one row per player; it is kept in memory because the
-    fit passes over it many times and the reports read it again.
+    The shots are read once, into per-spelling totals; the profiles derived
+    from them are kept in memory because the fit passes over them many times.
     """
-    profiles = player_profiles(shots).persist()
+    totals = player_name_totals(shots).persist()
+    profiles = profiles_from_totals(totals).persist()
     model = fit_profile_clusters(profiles, PLAYER, FEATURES, k=k, seed=seed, partitions=partitions)
-    return PlayerClusters(profiles, model)
+    return PlayerClusters(totals, profiles, model)
 
 
 def chosen_assignments(
@@ -157,15 +186,13 @@ def chosen_assignments(
     return clusters.assignments().where(id_filter(PLAYER, players))
 
 
-def cluster_report(
-    shots: DataFrame, clusters: PlayerClusters, players: Sequence[str] = CHOSEN_PLAYERS
-) -> DataFrame:
+def cluster_report(clusters: PlayerClusters, players: Sequence[str] = CHOSEN_PLAYERS) -> DataFrame:
     """Chosen players' successes, attempts and rate_pct per name spelling, with the cluster.
 
-    Shots are reduced to one row per (id, name) before the join with the labels.
+    Read from the per-spelling totals of the fit, so the shots are not scanned again.
     """
-    rates = success_counts(
-        shots.select(PLAYER, NAME, RESULT).where(id_filter(PLAYER, players)), [PLAYER, NAME], RESULT
+    rates = clusters.totals.where(id_filter(PLAYER, players)).select(
+        PLAYER, NAME, "successes", F.col("n_shots").alias("attempts")
     )
     labels = clusters.labels().where(id_filter(PLAYER, players))
     return with_rate(rates.join(labels, PLAYER, "inner")).select(
@@ -173,13 +200,15 @@ def cluster_report(
     )
 
 
-def hit_rate_per_cluster(shots: DataFrame, clusters: PlayerClusters) -> DataFrame:
+def hit_rate_per_cluster(clusters: PlayerClusters) -> DataFrame:
     """Per cluster: players, and successes, attempts and rate_pct over their shots.
 
     Null-id shots belong to the null-id profile, so the join on the id is
-    null-safe. Shots are first reduced to one row per player.
+    null-safe. Both sides hold about one row per player.
     """
-    per_player = success_counts(shots.select(PLAYER, RESULT), [PLAYER], RESULT)
+    per_player = clusters.totals.groupBy(PLAYER).agg(
+        F.sum("successes").alias("successes"), F.sum("n_shots").alias("attempts")
+    )
     labels = clusters.labels()
     joined = per_player.join(labels, per_player[PLAYER].eqNullSafe(labels[PLAYER]), "inner")
     return with_rate(
@@ -197,7 +226,7 @@ def cost_by_k(shots: DataFrame, ks: Sequence[int] = tuple(range(2, 11)), seed: i
     The profile table is computed once and reused by every fit.
     """
     spark = shots.sparkSession
-    profiles = player_profiles(shots).persist()
+    profiles = profiles_from_totals(player_name_totals(shots)).persist()
     try:
         rows = []
         for k in ks:
@@ -231,7 +260,7 @@ def cluster_stability(
     adjusted_rand. Labels are comparable across fits because clusters are
     numbered by sorted centres; the adjusted Rand index ignores numbering.
     """
-    profiles = player_profiles(shots).persist()
+    profiles = profiles_from_totals(player_name_totals(shots)).persist()
     try:
         base = fit_profile_clusters(profiles, PLAYER, FEATURES, k=k, seed=seed, partitions=partitions)
         base_labels = base.assign(profiles).select(PLAYER, F.col("cluster").alias("base"))
@@ -330,13 +359,11 @@ def chosen_player_assignments(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def player_cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    shots = shots_table(spark, tables_dir)
-    return cluster_report(shots, fit_player_clusters(shots))
+    return cluster_report(fit_player_clusters(shots_table(spark, tables_dir)))
 
 
 def hit_rate_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    shots = shots_table(spark, tables_dir)
-    return hit_rate_per_cluster(shots, fit_player_clusters(shots))
+    return hit_rate_per_cluster(fit_player_clusters(shots_table(spark, tables_dir)))
 
 
 def kmeans_cost_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ INFER_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSS]",
 }
 
-# One CSV field: a quoted cell with doubled quotes inside, or unquoted text up to the next comma.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A double-quoted run; a doubled quote inside a cell splits it into two adjacent runs.
+QUOTED_RUN = r'"[^"]*"'
 
 
 def clean_path(path: str) -> str:
@@ -121,13 +121,23 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def split_fields(line: Column | str) -> Column:
-    """The fields of a CSV line as raw text, split at commas outside double quotes."""
-    return F.regexp_extract_all(F.col(line) if isinstance(line, str) else line, F.lit(CSV_FIELD), 1)
+def field_count(line: Column | str) -> Column:
+    """Number of fields of a CSV line: the commas outside double quotes, plus one.
+
+    Quoted runs are removed first; the pattern has no nested repetition, so
+    cells of any length are handled without deep recursion in the matcher.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    return F.size(F.split(F.regexp_replace(c, QUOTED_RUN, ""), ",", -1))
 
 
-def unquote(cell: Column) -> Column:
-    """A raw field without its enclosing quotes; a doubled quote becomes one."""
-    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(cell)
+def parse_line(line: Column | str, names: Sequence[str]) -> Column:
+    """The cells of a CSV line as a struct of text fields ``names``, bound by position.
+
+    Uses the same parser and options as the file readers: quotes removed, a
+    doubled quote read as one, empty cells null, extra cells dropped.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    ddl = ", ".join(f"`{n}` STRING" for n in names)
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
+    return F.from_csv(c, ddl, options)

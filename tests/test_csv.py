@@ -78,6 +78,19 @@ def test_parse_failures_report_bad_integer_cells_and_wrong_widths(spark, tmp_pat
     assert got == sorted(line2 + line3 + line4 + line5)
 
 
+def test_long_quoted_cells_split_correctly(spark, tmp_path):
+    long_cell = '"' + ", ".join(f'street ""{i}""' for i in range(3000)) + '"'
+    header = ",".join(h for h, _, _ in TICKET_FIELDS)
+    cells = ["9"] + ["t"] * 42
+    cells[25] = long_cell
+    write_lines(tmp_path, "t.csv", [header, ",".join(cells)])
+    problems = parse_failures(read_csv_lines(spark, str(tmp_path))).collect()
+    assert all(r.problem == "bad_value" for r in problems)
+    row = read_csv_declared(spark, str(tmp_path)).first()
+    assert row.intersecting_street == ", ".join(f'street "{i}"' for i in range(3000))
+    assert row.summons_number == 9
+
+
 def test_rows_per_file_and_table_load(spark, tmp_path):
     header = ",".join(h for h, _, _ in TICKET_FIELDS)
     row = ",".join(["5"] + ["v"] * 42)

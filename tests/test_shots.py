@@ -113,7 +113,7 @@ def test_within_ss_is_sum_of_squared_distances(fitted):
 
 def test_hit_rate_by_cluster_covers_all_clustered_shots(fitted):
     shot_log, clusters = fitted
-    rows = shots.hit_rate_per_cluster(shot_log, clusters).collect()
+    rows = shots.hit_rate_per_cluster(clusters).collect()
     clustered = clusters.labels().select("player_id")
     expected = shot_log.join(clustered, shot_log.player_id.eqNullSafe(clustered.player_id), "left_semi").count()
     assert sum(r.attempts for r in rows) == expected
@@ -124,7 +124,7 @@ def test_cluster_report_joins_labels_for_every_spelling(spark, fitted):
     shot_log, clusters = fitted
     variants = shots.player_name_variants(shot_log).limit(2).collect()
     chosen = [str(r.player_id) for r in variants]
-    report = shots.cluster_report(shot_log, clusters, chosen).collect()
+    report = shots.cluster_report(clusters, chosen).collect()
     labels = {r.player_id: r.cluster for r in clusters.labels().collect()}
     assert {r.player_id for r in report} == {int(c) for c in chosen}
     assert len(report) == sum(r.n_names for r in variants)
