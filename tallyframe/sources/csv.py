@@ -92,13 +92,22 @@ def read_csv_declared(
     return raw.select(*typed_columns(fields), *extra)
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+# Largest split table that is broadcast to every task; each row is a file path
+# and three numbers, so a million splits (about 128 TB of text at Spark's
+# default split size) stay near 100 MB.
+BROADCAST_SPLITS = 1_000_000
+
+
+def read_csv_lines(spark: SparkSession, path: str, broadcast_splits: int = BROADCAST_SPLITS) -> DataFrame:
     """Raw lines of the CSV files under ``path``: source_file, line_number, line.
 
     Line numbers are recovered without moving the lines: within one file split
     Spark reads lines in order with consecutive row ids, so a line's number is
     its offset in the split plus the lines of the file's earlier splits. Only a
-    table with one row per split is aggregated and joined back.
+    table with one row per split is aggregated; it is kept in memory and, when
+    it has at most ``broadcast_splits`` rows, sent to every task so the lines
+    are numbered where they are read, with no shuffle. Beyond that bound Spark
+    picks the join.
     """
     raw = spark.read.text(clean_path(path)).select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -107,13 +116,20 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
-    splits = raw.groupBy("file_path", "block_start").agg(
+    counts = raw.groupBy("file_path", "block_start").agg(
         F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("split_lines")
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    splits = splits.withColumn("lines_before", F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)))
+    splits = counts.select(
+        "file_path",
+        "block_start",
+        "first_row_id",
+        F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"),
+    ).persist()
+    if splits.count() <= broadcast_splits:
+        splits = F.broadcast(splits)
     return raw.join(splits, ["file_path", "block_start"]).select(
         "source_file",
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_number"),

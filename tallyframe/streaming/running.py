@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.defaults import BLACK_SPELLINGS, LISTED_STREETS, TOP_HOURS
 from tallyframe.functions import hour_key
-from tallyframe.operators import top_counts, with_rate
+from tallyframe.operators import success_counts, top_counts, with_rate
 from tallyframe.plans import shots as shot_jobs
 from tallyframe.plans import tickets as ticket_jobs
 from tallyframe.session import stable_dir
@@ -156,7 +156,7 @@ def running_hit_counts(shots: DataFrame) -> DataFrame:
     rows = shots.select(shot_jobs.PLAYER, shot_jobs.NAME, shot_jobs.RESULT).where(
         F.col(shot_jobs.PLAYER).isNotNull()
     )
-    return shot_jobs.success_counts(rows, [shot_jobs.PLAYER, shot_jobs.NAME], shot_jobs.RESULT)
+    return success_counts(rows, [shot_jobs.PLAYER, shot_jobs.NAME], shot_jobs.RESULT)
 
 
 def running_profiles(shots: DataFrame) -> DataFrame:
