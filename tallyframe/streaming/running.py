@@ -21,6 +21,7 @@ from tallyframe.functions import hour_key
 from tallyframe.operators import success_counts, top_counts, with_rate
 from tallyframe.plans import shots as shot_jobs
 from tallyframe.plans import tickets as ticket_jobs
+from tallyframe import __version__
 from tallyframe.session import stable_dir
 from tallyframe.sources.tables import PARKING_VIOLATIONS, SHOT_LOGS, table_path
 
@@ -83,9 +84,13 @@ def run_complete(
         return finish(empty) if finish else empty
 
 
-def stream_locations(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """Result and checkpoint folders of a streaming job over ``source``, stable across runs."""
-    base = stable_dir(spark, job, source)
+def stream_locations(spark: SparkSession, job: str, source: str, aggregate: DataFrame) -> tuple[str, str]:
+    """Result and checkpoint folders of a streaming job over ``source``, stable across runs.
+
+    The folders also depend on the library version and the aggregate's schema,
+    so a changed job starts fresh instead of resuming state it cannot read.
+    """
+    base = stable_dir(spark, job, source, __version__, aggregate.schema.json())
     return f"{base}/result", f"{base}/checkpoint"
 
 
@@ -124,28 +129,26 @@ def _with_share(batch: DataFrame) -> DataFrame:
 def hour_key_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running ticket count per hour key over the ticket table read as a stream."""
     source = table_path(tables_dir, PARKING_VIOLATIONS)
-    output, checkpoint = stream_locations(spark, "hour-key-counts", source)
-    stream = read_table_stream(spark, tables_dir, PARKING_VIOLATIONS)
-    return run_complete(running_hour_key_counts(stream), output, checkpoint)
+    aggregate = running_hour_key_counts(read_table_stream(spark, tables_dir, PARKING_VIOLATIONS))
+    output, checkpoint = stream_locations(spark, "hour-key-counts", source, aggregate)
+    return run_complete(aggregate, output, checkpoint)
 
 
 def busiest_hours_stream(spark: SparkSession, tables_dir: str, k: int = TOP_HOURS) -> DataFrame:
     """Running top-k hour keys; the ranking is refreshed after every micro-batch."""
     source = table_path(tables_dir, PARKING_VIOLATIONS)
-    output, checkpoint = stream_locations(spark, f"busiest-hours-{k}", source)
-    stream = read_table_stream(spark, tables_dir, PARKING_VIOLATIONS)
-    ranked = run_complete(
-        running_hour_key_counts(stream), output, checkpoint, lambda b: top_counts(b, k, "hour_key")
-    )
+    aggregate = running_hour_key_counts(read_table_stream(spark, tables_dir, PARKING_VIOLATIONS))
+    output, checkpoint = stream_locations(spark, f"busiest-hours-{k}", source, aggregate)
+    ranked = run_complete(aggregate, output, checkpoint, lambda b: top_counts(b, k, "hour_key"))
     return top_counts(ranked, k, "hour_key")
 
 
 def violation_share_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running share of complete tickets with a black spelling on a listed street."""
     source = table_path(tables_dir, PARKING_VIOLATIONS)
-    output, checkpoint = stream_locations(spark, "violation-share", source)
-    stream = read_table_stream(spark, tables_dir, PARKING_VIOLATIONS)
-    return run_complete(running_share(stream), output, checkpoint, _with_share)
+    aggregate = running_share(read_table_stream(spark, tables_dir, PARKING_VIOLATIONS))
+    output, checkpoint = stream_locations(spark, "violation-share", source, aggregate)
+    return run_complete(aggregate, output, checkpoint, _with_share)
 
 
 # ---------------------------------------------------------------- shots
@@ -171,14 +174,14 @@ def running_profiles(shots: DataFrame) -> DataFrame:
 def player_hit_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running successes, attempts and rate_pct per player id and name spelling."""
     source = table_path(tables_dir, SHOT_LOGS)
-    output, checkpoint = stream_locations(spark, "player-hit-rates", source)
-    stream = read_table_stream(spark, tables_dir, SHOT_LOGS)
-    return run_complete(running_hit_counts(stream), output, checkpoint, with_rate)
+    aggregate = running_hit_counts(read_table_stream(spark, tables_dir, SHOT_LOGS))
+    output, checkpoint = stream_locations(spark, "player-hit-rates", source, aggregate)
+    return run_complete(aggregate, output, checkpoint, with_rate)
 
 
 def player_profile_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running shot count and mean measures per player."""
     source = table_path(tables_dir, SHOT_LOGS)
-    output, checkpoint = stream_locations(spark, "player-profiles", source)
-    stream = read_table_stream(spark, tables_dir, SHOT_LOGS)
-    return run_complete(running_profiles(stream), output, checkpoint)
+    aggregate = running_profiles(read_table_stream(spark, tables_dir, SHOT_LOGS))
+    output, checkpoint = stream_locations(spark, "player-profiles", source, aggregate)
+    return run_complete(aggregate, output, checkpoint)
