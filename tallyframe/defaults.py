@@ -25,3 +25,10 @@ MADE = "made"
 
 # Decimal places of a success ratio before it is scaled to a percentage.
 RATE_DIGITS = 4
+
+# Plate values that stand for "no plate" rather than a vehicle.
+PLACEHOLDER_PLATES = ("BLANKPLATE", "999")
+
+# Width in feet of a closest-defender distance band, and the last band's start.
+DEFENDER_BAND_FEET = 2
+DEFENDER_BAND_LAST = 10

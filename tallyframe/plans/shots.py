@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from tallyframe.defaults import CHOSEN_PLAYERS, CLUSTER_COUNT, CLUSTER_SEED
+from tallyframe.defaults import (
+    CHOSEN_PLAYERS,
+    CLUSTER_COUNT,
+    CLUSTER_SEED,
+    DEFENDER_BAND_FEET,
+    DEFENDER_BAND_LAST,
+)
 from tallyframe.functions import all_present, made_flag
 from tallyframe.operators import (
     ProfileClusters,
@@ -98,6 +104,19 @@ def hit_rate_by_shot_type(shots: DataFrame) -> DataFrame:
     return success_rates(shots.select("pts_type", RESULT), ["pts_type"], RESULT)
 
 
+def hit_rate_by_defender_band(
+    shots: DataFrame, width: int = DEFENDER_BAND_FEET, last: int = DEFENDER_BAND_LAST
+) -> DataFrame:
+    """successes, attempts and rate_pct per closest-defender distance band.
+
+    defender_band_ft is the band's lower bound in feet: [0, 2), [2, 4), ... and
+    ``last`` onwards in one band; a null distance is its own band.
+    """
+    band = F.least(F.floor(F.col("close_def_dist") / width) * width, F.lit(last)).cast("int")
+    rows = shots.select(band.alias("defender_band_ft"), RESULT)
+    return success_rates(rows, ["defender_band_ft"], RESULT)
+
+
 def player_name_variants(shots: DataFrame) -> DataFrame:
     """Ids logged under two or more exact name spellings, with the sorted names."""
     return name_variants(shots.select(PLAYER, NAME), PLAYER, NAME, "n_shots")
@@ -346,6 +365,10 @@ def shot_type_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hit_rate_by_shot_type(shots_table(spark, tables_dir))
 
 
+def defender_distance_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hit_rate_by_defender_band(shots_table(spark, tables_dir))
+
+
 def player_cluster_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_player_clusters(shots_table(spark, tables_dir)).centers()
 

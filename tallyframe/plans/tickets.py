@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.defaults import BLACK_SPELLINGS, LISTED_STREETS, TOP_HOURS
+from tallyframe.defaults import BLACK_SPELLINGS, LISTED_STREETS, PLACEHOLDER_PLATES, TOP_HOURS
 from tallyframe.functions import all_present, any_in, exact_in, hour_key, is_clock_hour_key
 from tallyframe.operators import (
     bernoulli_sample,
@@ -162,9 +162,42 @@ def invalid_hour_key_counts(tickets: DataFrame) -> DataFrame:
     return hour_key_counts(tickets).where(~is_clock_hour_key("hour_key"))
 
 
+def issue_weekday() -> Column:
+    """ISO weekday (1 = Monday .. 7 = Sunday) of issue_date, written MM/DD/YYYY; null if unreadable."""
+    day = F.try_to_timestamp(F.col("issue_date"), F.lit("MM/dd/yyyy"))
+    return ((F.dayofweek(day) + 5) % 7 + 1).cast("int")
+
+
+def busiest_hours_per_weekday(tickets: DataFrame, k: int = 3) -> DataFrame:
+    """Per ISO weekday of issue, the k busiest hour keys ranked 1..k."""
+    dated = tickets.select(issue_weekday().alias("weekday"), TIME)
+    return busiest_hours_per_group(dated, "weekday", k)
+
+
 # ---------------------------------------------------------------- repeats
 
 
+def plate_key() -> Column:
+    """plate_id trimmed and upper-cased, so that padded or lower-case copies meet."""
+    return F.upper(F.trim(F.col("plate_id")))
+
+
+def repeat_offender_plates(
+    tickets: DataFrame, k: int = TOP_HOURS, placeholders: Sequence[str] = PLACEHOLDER_PLATES
+) -> DataFrame:
+    """The k plates on the most ticket rows: plate, n (rows) and n_summons (distinct numbers).
+
+    Null, blank and placeholder plates are left out; ties go to the smaller plate.
+    """
+    plates = tickets.select(plate_key().alias("plate"), "summons_number").where(
+        F.col("plate").isNotNull() & (F.col("plate") != F.lit("")) & ~F.col("plate").isin(list(placeholders))
+    )
+    counts = plates.groupBy("plate").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("summons_number").alias("n_summons")
+    )
+    return top_counts(counts, k, "plate")
+
+
 def duplicate_summons(tickets: DataFrame) -> DataFrame:
     """Summons numbers on two or more rows: n_rows and n_versions (distinct rows)."""
     return repeated_keys(tickets, "summons_number")
@@ -297,3 +330,11 @@ def violation_share_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def busiest_hours_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampled_busiest_hours(tickets_table(spark, tables_dir))
+
+
+def busiest_hours_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return busiest_hours_per_weekday(tickets_table(spark, tables_dir))
+
+
+def repeat_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeat_offender_plates(tickets_table(spark, tables_dir))

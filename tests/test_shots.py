@@ -175,6 +175,7 @@ SHOT_JOBS = [
     ("player_feature_vectors", shots.player_feature_vectors),
     ("incomplete_player_profiles", shots.incomplete_player_profiles),
     ("hit_rate_by_shot_type", shots.shot_type_hit_rates),
+    ("hit_rate_by_defender_distance", shots.defender_distance_hit_rates),
 ]
 
 

@@ -151,6 +151,8 @@ TYPED = [
     ("busiest_hours_by_precinct", tickets.busiest_hours_by_precinct, False),
     ("busiest_hours_by_county", tickets.busiest_hours_by_county, False),
     ("busiest_hours_by_code", tickets.busiest_hours_by_code, False),
+    ("busiest_hours_by_weekday", tickets.busiest_hours_by_weekday, False),
+    ("repeat_offender_plates", tickets.repeat_offenders, True),
 ]
 
 
