@@ -39,6 +39,7 @@ from tallyframe.operators import (
     success_rates,
     with_rate,
 )
+from tallyframe.session import durable
 from tallyframe.sources.tables import SHOT_LOGS, read_table
 
 PLAYER = "player_id"
@@ -189,10 +190,11 @@ def fit_player_clusters(
 ) -> PlayerClusters:
     """Fit k-means on the complete profiles of all players.
 
-    The shots are read once, into per-spelling totals; the profiles derived
-    from them are kept in memory because the fit passes over them many times.
+    The shots are read once, into per-spelling totals that are checkpointed
+    (one small row per player spelling); the profiles derived from them are
+    kept in memory because the fit passes over them many times.
     """
-    totals = player_name_totals(shots).persist()
+    totals = durable(player_name_totals(shots))
     profiles = profiles_from_totals(totals).persist()
     model = fit_profile_clusters(profiles, PLAYER, FEATURES, k=k, seed=seed, partitions=partitions)
     return PlayerClusters(totals, profiles, model)
@@ -245,7 +247,7 @@ def cost_by_k(shots: DataFrame, ks: Sequence[int] = tuple(range(2, 11)), seed: i
     The profile table is computed once and reused by every fit.
     """
     spark = shots.sparkSession
-    profiles = profiles_from_totals(player_name_totals(shots)).persist()
+    profiles = profiles_from_totals(durable(player_name_totals(shots))).persist()
     try:
         rows = []
         for k in ks:
@@ -279,7 +281,7 @@ def cluster_stability(
     adjusted_rand. Labels are comparable across fits because clusters are
     numbered by sorted centres; the adjusted Rand index ignores numbering.
     """
-    profiles = profiles_from_totals(player_name_totals(shots)).persist()
+    profiles = profiles_from_totals(durable(player_name_totals(shots))).persist()
     try:
         base = fit_profile_clusters(profiles, PLAYER, FEATURES, k=k, seed=seed, partitions=partitions)
         base_labels = base.assign(profiles).select(PLAYER, F.col("cluster").alias("base"))

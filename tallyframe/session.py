@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,3 +37,15 @@ def stable_dir(spark: SparkSession, name: str, *keys: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(keys).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/{name}-{digest}"
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate that many later passes read, and cut its lineage.
+
+    It is written to the session's shared checkpoint folder, so a lost executor
+    costs a re-read of the small table rather than a repeat of the scan that
+    built it. Without a checkpoint folder it is kept in memory instead.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
