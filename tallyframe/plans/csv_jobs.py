@@ -9,11 +9,19 @@ are read with a header and inferred types.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.defaults import BLACK_SPELLINGS, CHOSEN_PLAYERS, LISTED_STREETS, TOP_HOURS
+from tallyframe.defaults import (
+    BLACK_SPELLINGS,
+    CHOSEN_PLAYERS,
+    CLUSTER_COUNT,
+    CLUSTER_SEED,
+    LISTED_STREETS,
+    TOP_HOURS,
+)
 from tallyframe.operators import parse_failures
 from tallyframe.plans import shots as shot_jobs
 from tallyframe.plans import tickets as ticket_jobs
@@ -101,18 +109,42 @@ def shots_per_player(spark: SparkSession, folder: str) -> DataFrame:
     return read_shots(spark, folder).groupBy("player_id").agg(F.count(F.lit(1)).alias("n_shots"))
 
 
-def player_clusters(spark: SparkSession, folder: str) -> shot_jobs.PlayerClusters:
-    """Fit four clusters on all complete player profiles of the shot-log files."""
-    return shot_jobs.fit_player_clusters(read_shots(spark, folder))
+@dataclass(frozen=True)
+class PlayerClusterRun:
+    """The three results of clustering players from shot-log files, from one fit.
+
+    ``report``: chosen players' successes, attempts, rate_pct and cluster per
+    name spelling; ``chosen``: their mean profiles with their cluster;
+    ``centers``: every cluster's centre, members and within-cluster sum of squares.
+    """
+
+    report: DataFrame
+    chosen: DataFrame
+    centers: DataFrame
+
+
+def player_clusters(
+    spark: SparkSession,
+    folder: str,
+    players: Sequence[str] = CHOSEN_PLAYERS,
+    k: int = CLUSTER_COUNT,
+    seed: int = CLUSTER_SEED,
+) -> PlayerClusterRun:
+    """Fit k clusters on all complete player profiles of the shot-log files.
+
+    The files are read once with inferred types; the fit uses every player,
+    and only then are the chosen players picked out.
+    """
+    clusters = shot_jobs.fit_player_clusters(read_shots(spark, folder), k=k, seed=seed)
+    return PlayerClusterRun(
+        report=shot_jobs.cluster_report(clusters, players),
+        chosen=shot_jobs.chosen_assignments(clusters, players),
+        centers=clusters.centers(),
+    )
 
 
 def player_cluster_report(
     spark: SparkSession, folder: str, players: Sequence[str] = CHOSEN_PLAYERS
 ) -> DataFrame:
-    """Chosen players' successes, attempts, rate_pct and cluster, from shot-log files.
-
-    The fitted clustering also gives the chosen players' profiles with their
-    cluster (``chosen_assignments``) and the centres (``centers``).
-    """
-    clusters = shot_jobs.fit_player_clusters(read_shots(spark, folder))
-    return shot_jobs.cluster_report(clusters, players)
+    """Chosen players' successes, attempts, rate_pct and cluster, from shot-log files."""
+    return player_clusters(spark, folder, players).report

@@ -26,11 +26,11 @@ from tallyframe.session import stable_dir
 from tallyframe.sources.tables import PARKING_VIOLATIONS, SHOT_LOGS, table_path
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when the table at ``path`` is one file rather than a folder of files."""
+    files = spark.read.parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + name)
 
 
 def read_table_stream(
@@ -46,9 +46,10 @@ def read_table_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_directory(spark, path):
+    if not _is_single_file(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(path.rsplit("/", 1)[0])
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def run_complete(

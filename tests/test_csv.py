@@ -103,3 +103,20 @@ def test_rows_per_file_and_table_load(spark, tmp_path):
     assert table.columns == [c for _, c, _ in TICKET_FIELDS]
     with pytest.raises(Exception):
         csv_jobs.tickets_to_table(spark, str(tmp_path / "in"), str(tmp_path / "table"))
+
+
+def test_player_clusters_from_files_give_report_profiles_and_centres(spark, data_dir, tmp_path):
+    folder = str(tmp_path / "shots")
+    shots = spark.read.parquet(str(data_dir / "sf0.01" / "shot_logs.parquet"))
+    shots.repartition(3).write.options(header="true", escape='"', ignoreLeadingWhiteSpace="false",
+                                       ignoreTrailingWhiteSpace="false").csv(folder)
+    chosen = [str(r.player_id) for r in shots.where("player_id IS NOT NULL").select("player_id").distinct().limit(3).collect()]
+    run = csv_jobs.player_clusters(spark, f" {folder} ", chosen)
+    centres = run.centers.collect()
+    assert len(centres) == 4 and sum(r.members for r in centres) > 0
+    profiles = {r.player_id: r.cluster for r in run.chosen.collect()}
+    assert set(profiles) == {int(c) for c in chosen}
+    report = run.report.collect()
+    assert {r.player_id for r in report} == set(profiles)
+    assert all(r.cluster == profiles[r.player_id] for r in report)
+    assert run.report.schema["player_id"].dataType.simpleString() == "int"
