@@ -120,3 +120,62 @@ def test_player_clusters_from_files_give_report_profiles_and_centres(spark, data
     assert {r.player_id for r in report} == set(profiles)
     assert all(r.cluster == profiles[r.player_id] for r in report)
     assert run.report.schema["player_id"].dataType.simpleString() == "int"
+
+
+def python_csv_rows(lines_by_file):
+    """Rows of the files as Python's csv module reads them: header skipped, empty lines skipped."""
+    import csv
+
+    out = []
+    for name, lines in lines_by_file.items():
+        for cells in csv.reader(lines[1:]):
+            if not cells:
+                continue
+            cells = (cells + [None] * 43)[:43]
+            out.append(tuple(c if c != "" else None for c in cells))
+    return out
+
+
+def brute_int(cell, bits):
+    import re
+
+    if cell is None or not re.fullmatch(r"[+-]?[0-9]+", cell):
+        return None
+    v = int(cell)
+    return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+
+
+def export_files(data_dir, tables, tmp_path):
+    """Write the export lines of a test table back as files; returns {file: lines}."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(str(data_dir / tables / "violation_csv_lines.parquet")).to_pylist()
+    files = {}
+    for r in sorted(table, key=lambda r: (r["source_file"], r["line_number"])):
+        files.setdefault(r["source_file"], []).append(r["line"])
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return files
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_declared_read_agrees_with_python_csv(spark, data_dir, tmp_path, tables):
+    files = export_files(data_dir, tables, tmp_path)
+    want = []
+    for cells in python_csv_rows(files):
+        row = []
+        for cell, (_, _, t) in zip(cells, TICKET_FIELDS):
+            row.append(cell if t == "string" else brute_int(cell, 64 if t == "bigint" else 32))
+        want.append(tuple(row))
+    got = [tuple(r) for r in read_csv_declared(spark, str(tmp_path)).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_inferred_read_keeps_every_row_and_time_text(spark, data_dir, tmp_path, tables):
+    files = export_files(data_dir, tables, tmp_path)
+    df = read_csv_inferred(spark, str(tmp_path))
+    assert df.columns[19] == "Violation Time"
+    assert df.schema[19].dataType.simpleString() == "string"
+    times = sorted(repr(r[0]) for r in df.select(df.columns[19]).collect())
+    assert times == sorted(repr(cells[19]) for cells in python_csv_rows(files))

@@ -184,3 +184,20 @@ SHOT_JOBS = [
 def test_shot_jobs_match_reference_sql(spark, data_dir, tables, name, job):
     tables_dir = str(data_dir / tables)
     assert_matches_reference(job(spark, tables_dir), name, tables_dir)
+
+
+def test_cost_curve_matches_a_direct_fit(spark, fitted):
+    shot_log, clusters = fitted
+    rows = {r.k: r for r in shots.cost_by_k(shot_log, ks=(2, 4)).collect()}
+    assert set(rows) == {2, 4}
+    direct = sum(r.within_ss for r in clusters.centers().collect())
+    assert rows[4].within_ss == pytest.approx(direct)
+    assert rows[2].smallest_cluster >= 1 and rows[4].smallest_cluster >= 1
+    assert rows[2].within_ss >= rows[4].within_ss
+
+
+def test_an_identical_refit_agrees_completely(spark, fitted):
+    shot_log, _ = fitted
+    row = shots.cluster_stability(shot_log, partitions=1, variants=((1, 1),)).first()
+    assert (row.same_label_share, row.adjusted_rand) == (1.0, 1.0)
+    assert row.items == shots.player_profiles(shot_log).dropna(subset=list(shots.FEATURES)).count()
