@@ -1,6 +1,6 @@
 """DataFrame operators: each takes DataFrames and returns a lazy DataFrame."""
 
-from tallyframe.operators.audit import parse_failures
+from tallyframe.operators.audit import number_findings, parse_failures
 from tallyframe.operators.clustering import (
     ProfileClusters,
     fit_profile_clusters,
@@ -28,6 +28,7 @@ __all__ = [
     "label_agreement",
     "mean_profile",
     "name_variants",
+    "number_findings",
     "parse_failures",
     "repeated_keys",
     "share",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
@@ -13,32 +13,60 @@ from tallyframe.sources.csv import field_count, parse_line
 from tallyframe.sources.schemas import TICKET_FIELDS, data_type
 
 
-def parse_failures(lines: DataFrame, fields: Sequence[tuple[str, str, str]] = TICKET_FIELDS) -> DataFrame:
-    """One row per problem found in the data lines of CSV files.
+def number_findings(lines: DataFrame, findings: Column) -> DataFrame:
+    """source_file, line_number and finding, for every finding of every line.
 
-    ``lines`` holds source_file, line_number and line, as ``read_csv_lines``
-    gives them. Data lines are all lines but each file's first and the empty
-    ones. Problems: ``bad_value`` for a non-empty integer cell that is not an
-    optional sign and digits within range (field = header text, value = the
-    cell without quotes), and ``short_line`` / ``long_line`` for a line with
-    fewer or more fields than the layout. Each line is checked on its own; the
-    checks are column expressions, so the audit is one pass with no shuffle.
+    ``lines`` is a raw text scan as ``read_text_lines`` gives it and
+    ``findings`` an array column computed per line (empty when the line is
+    clean). Everything happens in one scan: each task checks its own lines and
+    a per-split aggregate keeps the split's line count, its first row id and its
+    flagged lines only, so what crosses the network is one row per split.
+    Numbers then come from the line counts of the file's earlier splits. Since
+    a line's split and row id are taken in the same task, the numbering holds
+    however the files were split.
     """
-    width = len(fields)
-    data = lines.where((F.col("line_number") > 1) & (F.col("line") != F.lit("")))
-    parsed = data.select(
+    per_line = lines.select(
+        "file_path", "source_file", "block_start", "row_id", findings.alias("_found")
+    )
+    splits = per_line.groupBy("file_path", "source_file", "block_start").agg(
+        F.min("row_id").alias("_first"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.collect_list(F.when(F.size("_found") > 0, F.struct("row_id", "_found"))).alias("_flagged"),
+    )
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = splits.select(
         "source_file",
-        "line_number",
-        parse_line("line", [col for _, col, _ in fields]).alias("_cells"),
-        field_count("line").alias("_width"),
+        (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"),
+        "_flagged",
     )
+    flagged = offsets.select("source_file", "_offset", F.explode("_flagged").alias("_f"))
+    return flagged.select(
+        "source_file",
+        (F.col("_offset") + F.col("_f.row_id")).alias("line_number"),
+        F.explode("_f._found").alias("finding"),
+    )
+
 
+def parse_failures(lines: DataFrame, fields: Sequence[tuple[str, str, str]] = TICKET_FIELDS) -> DataFrame:
+    """One row per problem found in the data lines of CSV files.
+
+    ``lines`` is a raw text scan as ``read_text_lines`` gives it. Data lines
+    are all lines but each file's first and the empty ones. Problems:
+    ``bad_value`` for a non-empty integer cell that is not an optional sign and
+    digits within range (field = header text, value = the cell as the CSV
+    parser reads it), and ``short_line`` / ``long_line`` for a line with fewer
+    or more fields than the layout. Lines are checked where they are read.
+    """
+    width = len(fields)
+    cells = parse_line("line", [col for _, col, _ in fields])
     checks = []
     for header, col, type_name in fields:
         t = data_type(type_name)
         if not isinstance(t, (IntegerType, LongType)):
             continue
-        cell = F.col("_cells")[col]
+        cell = cells[col]
         checks.append(
             F.struct(
                 F.lit("bad_value").alias("problem"),
@@ -47,7 +75,7 @@ def parse_failures(lines: DataFrame, fields: Sequence[tuple[str, str, str]] = TI
                 is_invalid_cell(cell, t).alias("bad"),
             )
         )
-    size = F.col("_width")
+    size = field_count("line")
     checks.append(
         F.struct(
             F.when(size < width, F.lit("short_line")).otherwise(F.lit("long_line")).alias("problem"),
@@ -57,10 +85,13 @@ def parse_failures(lines: DataFrame, fields: Sequence[tuple[str, str, str]] = TI
         )
     )
     found = F.filter(F.array(*checks), lambda c: F.coalesce(c["bad"], F.lit(False)))
-    return parsed.select("source_file", "line_number", F.explode(found).alias("_p")).select(
+    # An empty line is no data line: it keeps an empty list of the same type.
+    per_line = F.when(F.col("line") == F.lit(""), F.filter(found, lambda c: F.lit(False))).otherwise(found)
+    numbered = number_findings(lines, per_line)
+    return numbered.where(F.col("line_number") > 1).select(
         "source_file",
         "line_number",
-        F.col("_p.problem").alias("problem"),
-        F.col("_p.field").alias("field"),
-        F.col("_p.value").alias("value"),
+        F.col("finding.problem").alias("problem"),
+        F.col("finding.field").alias("field"),
+        F.col("finding.value").alias("value"),
     )

@@ -25,7 +25,7 @@ from tallyframe.defaults import (
 from tallyframe.operators import parse_failures
 from tallyframe.plans import shots as shot_jobs
 from tallyframe.plans import tickets as ticket_jobs
-from tallyframe.sources.csv import read_csv_declared, read_csv_inferred, read_csv_lines
+from tallyframe.sources.csv import read_csv_declared, read_csv_inferred, read_text_lines
 from tallyframe.sources.schemas import TICKET_COLUMNS, TICKET_FIELDS
 from tallyframe.sources.tables import write_table
 
@@ -56,7 +56,7 @@ def tickets_to_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def ticket_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Bad integer cells and lines with the wrong field count, one row per problem."""
-    return parse_failures(read_csv_lines(spark, folder), TICKET_FIELDS)
+    return parse_failures(read_text_lines(spark, folder), TICKET_FIELDS)
 
 
 def black_car_share(

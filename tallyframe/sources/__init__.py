@@ -3,8 +3,8 @@
 from tallyframe.sources.csv import (
     read_csv_declared,
     read_csv_inferred,
-    read_csv_lines,
     read_csv_text,
+    read_text_lines,
 )
 from tallyframe.sources.schemas import (
     SHOT_LOG_COLUMNS,
@@ -21,8 +21,8 @@ __all__ = [
     "TICKET_FIELDS",
     "read_csv_declared",
     "read_csv_inferred",
-    "read_csv_lines",
     "read_csv_text",
+    "read_text_lines",
     "read_table",
     "shot_log_schema",
     "table_path",

@@ -6,8 +6,8 @@ Three ways to read a folder of CSV files, each with a header line per file:
 * ``read_csv_declared``: a declared layout bound by position. Every cell is read
   as text and then converted strictly, so a cell that is not a valid value of
   its type becomes null instead of failing the job.
-* ``read_csv_lines``: the raw lines with their file name and 1-based line
-  number, for audits of the files themselves.
+* ``read_text_lines``: the raw lines with the file split that read them, for
+  audits of the files themselves.
 
 Quoting follows RFC 4180: a cell with a comma or a quote is enclosed in double
 quotes and a doubled quote inside stands for one quote. Empty cells are null.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -92,49 +92,21 @@ def read_csv_declared(
     return raw.select(*typed_columns(fields), *extra)
 
 
-# Largest split table that is broadcast to every task; each row is a file path
-# and three numbers, so a million splits (about 128 TB of text at Spark's
-# default split size) stay near 100 MB.
-BROADCAST_SPLITS = 1_000_000
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files under ``path``, with where it was read.
 
-
-def read_csv_lines(spark: SparkSession, path: str, broadcast_splits: int = BROADCAST_SPLITS) -> DataFrame:
-    """Raw lines of the CSV files under ``path``: source_file, line_number, line.
-
-    Line numbers are recovered without moving the lines: within one file split
-    Spark reads lines in order with consecutive row ids, so a line's number is
-    its offset in the split plus the lines of the file's earlier splits. Only a
-    table with one row per split is aggregated; it is kept in memory and, when
-    it has at most ``broadcast_splits`` rows, sent to every task so the lines
-    are numbered where they are read, with no shuffle. Beyond that bound Spark
-    picks the join.
+    Columns: file_path, source_file (the file name), block_start (byte offset
+    of the file split that read the line), row_id (consecutive within a split,
+    in file order) and line. ``operators.audit.number_findings`` turns split
+    and row id into 1-based line numbers.
     """
-    raw = spark.read.text(clean_path(path)).select(
+    return spark.read.text(clean_path(path)).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
-    counts = raw.groupBy("file_path", "block_start").agg(
-        F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("split_lines")
-    )
-    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    splits = counts.select(
-        "file_path",
-        "block_start",
-        "first_row_id",
-        F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"),
-    ).persist()
-    if splits.count() <= broadcast_splits:
-        splits = F.broadcast(splits)
-    return raw.join(splits, ["file_path", "block_start"]).select(
-        "source_file",
-        (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_number"),
-        "line",
-    )
 
 
 def field_count(line: Column | str) -> Column:

@@ -4,7 +4,10 @@ import pytest
 
 from tallyframe.operators import parse_failures
 from tallyframe.plans import csv_jobs
-from tallyframe.sources.csv import read_csv_declared, read_csv_inferred, read_csv_lines
+from pyspark.sql import functions as F
+
+from tallyframe.operators import number_findings
+from tallyframe.sources.csv import read_csv_declared, read_csv_inferred, read_text_lines
 from tallyframe.sources.schemas import TICKET_FIELDS
 
 SMALL_LAYOUT = (("x", "a", "string"), ("y", "b", "int"), ("z", "c", "int"))
@@ -49,9 +52,11 @@ def test_line_numbers_survive_file_splits(spark, tmp_path):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
-        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
-        df = read_csv_lines(spark, str(tmp_path))
-        got = {(r.source_file, r.line_number): r.line for r in df.collect()}
+        raw = read_text_lines(spark, str(tmp_path))
+        assert raw.rdd.getNumPartitions() > 5
+        # Every line is a finding of itself, so every line comes back numbered.
+        numbered = number_findings(raw, F.array(F.col("line")))
+        got = {(r.source_file, r.line_number): r.finding for r in numbered.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = {("big.csv", i + 1): line for i, line in enumerate(lines)}
@@ -59,13 +64,27 @@ def test_line_numbers_survive_file_splits(spark, tmp_path):
     assert got == want
 
 
+def test_only_flagged_lines_are_numbered(spark, tmp_path):
+    lines = ["h"] + [f"{'bad' if i % 97 == 0 else 'ok'}{i}" for i in range(1, 3001)]
+    write_lines(tmp_path, "f.csv", lines)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        raw = read_text_lines(spark, str(tmp_path))
+        flags = F.when(F.col("line").startswith("bad"), F.array(F.col("line"))).otherwise(F.array().cast("array<string>"))
+        got = sorted((r.line_number, r.finding) for r in number_findings(raw, flags).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i + 1, line) for i, line in enumerate(lines) if line.startswith("bad")]
+
+
 def test_parse_failures_report_bad_integer_cells_and_wrong_widths(spark, tmp_path):
     header = ",".join(h for h, _, _ in TICKET_FIELDS)
     good = ["1"] + ["t"] * 42
     bad = list(good)
     bad[0], bad[5], bad[9], bad[10], bad[11] = "NA", "20X1", "34510.0", " 34510", '"34050"'
     write_lines(tmp_path, "t.csv", [header, ",".join(good), ",".join(bad), "7,short", ",".join(good + ["extra"]), ""])
-    raw = read_csv_lines(spark, str(tmp_path))
+    raw = read_text_lines(spark, str(tmp_path))
     got = sorted((r.line_number, r.problem, r.field or "", r.value or "") for r in parse_failures(raw).collect())
     ints = [h for h, _, t in TICKET_FIELDS if t != "string"]
     # Line 2 holds "t" in every integer field but the first.
@@ -84,7 +103,7 @@ def test_long_quoted_cells_split_correctly(spark, tmp_path):
     cells = ["9"] + ["t"] * 42
     cells[25] = long_cell
     write_lines(tmp_path, "t.csv", [header, ",".join(cells)])
-    problems = parse_failures(read_csv_lines(spark, str(tmp_path))).collect()
+    problems = parse_failures(read_text_lines(spark, str(tmp_path))).collect()
     assert all(r.problem == "bad_value" for r in problems)
     row = read_csv_declared(spark, str(tmp_path)).first()
     assert row.intersecting_street == ", ".join(f'street "{i}"' for i in range(3000))
