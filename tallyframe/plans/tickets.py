@@ -25,7 +25,7 @@ from tallyframe.operators import (
     top_counts,
     top_counts_per_group,
 )
-from tallyframe.sources.tables import PARKING_VIOLATIONS, read_table
+from tallyframe.sources.tables import PARKING_VIOLATIONS, ROW_FILE, ROW_INDEX, read_table
 
 COLOR = "vehicle_color"
 STREET_CODES = ("street_code1", "street_code2", "street_code3")
@@ -206,6 +206,10 @@ def duplicate_summons(tickets: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- estimates
 
 
+def _identity(df: DataFrame) -> list[str]:
+    return [c for c in (ROW_FILE, ROW_INDEX) if c in df.columns]
+
+
 def sampled_black_car_share(
     tickets: DataFrame,
     fraction: float = 0.1,
@@ -214,7 +218,7 @@ def sampled_black_car_share(
     streets: Sequence[int] = LISTED_STREETS,
 ) -> DataFrame:
     """The black-car share estimated from one Bernoulli sample of the rows."""
-    sample = bernoulli_sample(tickets.select(*SHARE_COLUMNS), fraction, seed)
+    sample = bernoulli_sample(tickets.select(*SHARE_COLUMNS, *_identity(tickets)), fraction, seed)
     return black_car_share(sample, colors, streets).select(
         F.col("matched").alias("sample_matched"),
         F.col("total").alias("sample_total"),
@@ -226,7 +230,7 @@ def sampled_busiest_hours(
     tickets: DataFrame, fraction: float = 0.1, seed: int = 7, k: int = TOP_HOURS
 ) -> DataFrame:
     """The k busiest hour keys with counts estimated as sampled rows / fraction."""
-    sample = bernoulli_sample(tickets.select(TIME), fraction, seed)
+    sample = bernoulli_sample(tickets.select(TIME, *_identity(tickets)), fraction, seed)
     counts = hour_key_counts(sample).select("hour_key", (F.col("n") / F.lit(fraction)).alias("n_est"))
     return top_counts(counts, k, "hour_key", "n_est")
 
@@ -325,11 +329,13 @@ def busiest_hours_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def violation_share_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampled_black_car_share(tickets_table(spark, tables_dir))
+    tickets = read_table(spark, tables_dir, PARKING_VIOLATIONS, row_identity=True)
+    return sampled_black_car_share(tickets)
 
 
 def busiest_hours_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampled_busiest_hours(tickets_table(spark, tables_dir))
+    tickets = read_table(spark, tables_dir, PARKING_VIOLATIONS, row_identity=True)
+    return sampled_busiest_hours(tickets)
 
 
 def busiest_hours_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans import tickets
 from tallyframe.sources.schemas import ticket_schema
+from tallyframe.sources.tables import read_table
 from tests.reference import assert_matches_reference
 
 SHARE_ROWS = [
@@ -88,10 +89,11 @@ def test_duplicate_summons_counts_versions_with_nulls_equal(spark):
     assert got == {1: (3, 2), 3: (2, 1)}
 
 
-def test_sampled_share_is_reproducible_and_close(spark, data_dir):
+@pytest.mark.parametrize("identity", [True, False])
+def test_sampled_share_is_reproducible_and_close(spark, data_dir, identity):
     tables = str(data_dir / "sf0.1")
     exact = tickets.violation_share_typed(spark, tables).first()
-    df = tickets.tickets_table(spark, tables)
+    df = read_table(spark, tables, "parking_violations", row_identity=identity)
     a = tickets.sampled_black_car_share(df, fraction=0.1, seed=11).first()
     b = tickets.sampled_black_car_share(df, fraction=0.1, seed=11).first()
     assert a == b
@@ -100,9 +102,25 @@ def test_sampled_share_is_reproducible_and_close(spark, data_dir):
     assert abs(a.share_estimate - p) <= 4 * math.sqrt(p * (1 - p) / (f * n)) + 2 / (f * n)
 
 
+def test_identity_sample_ignores_how_files_are_split(spark, data_dir):
+    tables = str(data_dir / "sf0.1")
+    df = read_table(spark, tables, "parking_violations", row_identity=True)
+    first = tickets.sampled_black_car_share(df, fraction=0.1, seed=5).first()
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        again = read_table(spark, tables, "parking_violations", row_identity=True)
+        second = tickets.sampled_black_car_share(again.repartition(7), fraction=0.1, seed=5).first()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert first == second
+    other_seed = tickets.sampled_black_car_share(df, fraction=0.1, seed=6).first()
+    assert other_seed != first
+
+
 def test_sampled_hours_stay_within_error_bounds(spark, data_dir):
     tables = str(data_dir / "sf0.1")
-    df = tickets.tickets_table(spark, tables)
+    df = read_table(spark, tables, "parking_violations", row_identity=True)
     exact = {r.hour_key: r.n for r in tickets.hour_key_counts(df).collect()}
     f = 0.1
     got = tickets.sampled_busiest_hours(df, fraction=f, seed=3).collect()
