@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from tallyframe.functions import hour_key, is_clock_hour_key, made_flag, rate_pct, strict_integer

@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.operators import fit_profile_clusters, label_agreement
+from tallyframe.operators import label_agreement
 from tallyframe.plans import shots
 from tallyframe.sources.schemas import shot_log_schema
 from tests.reference import assert_matches_reference

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyframe.plans import tickets
 from tallyframe.sources.schemas import ticket_schema
