@@ -159,7 +159,7 @@ def profiles_from_totals(totals: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PlayerClusters:
-    """Per-spelling totals and player profiles, kept in memory, and the fitted clustering."""
+    """Per-spelling totals and player profiles, checkpointed, and the fitted clustering."""
 
     totals: DataFrame
     profiles: DataFrame
@@ -190,12 +190,12 @@ def fit_player_clusters(
 ) -> PlayerClusters:
     """Fit k-means on the complete profiles of all players.
 
-    The shots are read once, into per-spelling totals that are checkpointed
-    (one small row per player spelling); the profiles derived from them are
-    kept in memory because the fit passes over them many times.
+    The shots are read once, into per-spelling totals (one small row per
+    player spelling); both they and the profiles derived from them are
+    checkpointed, so later reports neither rescan the shots nor hold memory.
     """
     totals = durable(player_name_totals(shots))
-    profiles = profiles_from_totals(totals).persist()
+    profiles = durable(profiles_from_totals(totals))
     model = fit_profile_clusters(profiles, PLAYER, FEATURES, k=k, seed=seed, partitions=partitions)
     return PlayerClusters(totals, profiles, model)
 
