@@ -14,7 +14,7 @@ def ingest_ticket_files(
     landing: str,
     table: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
     """Append the rows of every new ticket file under ``landing`` to the table at ``table``.
 
@@ -22,8 +22,8 @@ def ingest_ticket_files(
     and bad integer cells null, exactly as the batch reader does. The file sink
     and the checkpoint record which files were taken, so each file's rows are
     written once, also across restarts. The job takes the files present when it
-    starts and stops; run it again to take files that landed since. Returns the
-    table as committed so far.
+    starts, at most ``max_files_per_trigger`` per micro-batch, and stops; run it
+    again to take files that landed since. Returns the table as committed so far.
     """
     reader = spark.readStream.options(**CSV_OPTIONS).schema(ticket_text_schema())
     if max_files_per_trigger:

@@ -33,8 +33,13 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return len(files) == 1 and files[0].rstrip("/").endswith("/" + name)
 
 
+# Files per micro-batch: a backlog of many files is taken in bounded batches,
+# so progress is saved steadily and a failed batch repeats little work.
+FILES_PER_BATCH = 1000
+
+
 def read_table_stream(
-    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Read table ``name`` of ``tables_dir`` as a stream of its Parquet files.
 
