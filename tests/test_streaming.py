@@ -87,3 +87,16 @@ def test_ingest_takes_each_landed_file_once(spark, tmp_path):
     assert second.columns == [c for _, c, _ in TICKET_FIELDS]
     third = streaming.ingest_ticket_files(spark, str(landing), table, checkpoint)
     assert third.count() == 5
+
+
+def test_many_small_batches_give_the_batch_result(spark, tmp_path, ticket_waves):
+    from tallyframe.streaming.running import read_table_stream, run_complete, running_hour_key_counts
+
+    whole, _, _ = ticket_waves
+    whole.repartition(4).write.parquet(str(tmp_path / "parking_violations.parquet"))
+    stream = read_table_stream(spark, str(tmp_path), "parking_violations", max_files_per_trigger=1)
+    checkpoint = tmp_path / "state"
+    result = run_complete(running_hour_key_counts(stream), str(tmp_path / "result"), str(checkpoint))
+    assert rows_equal([tuple(r) for r in result.collect()], [tuple(r) for r in tickets.hour_key_counts(whole).collect()])
+    batches = [p for p in (checkpoint / "offsets").iterdir() if p.name.isdigit()]
+    assert len(batches) >= 4
