@@ -5,6 +5,7 @@ from tallyframe.operators.clustering import (
     ProfileClusters,
     fit_profile_clusters,
     label_agreement,
+    point_counts,
 )
 from tallyframe.operators.dedup import distinct_rows, name_variants, repeated_keys
 from tallyframe.operators.frequency import key_counts, top_counts, top_counts_per_group
@@ -30,6 +31,7 @@ __all__ = [
     "name_variants",
     "number_findings",
     "parse_failures",
+    "point_counts",
     "repeated_keys",
     "share",
     "success_counts",

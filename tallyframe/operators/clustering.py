@@ -182,13 +182,13 @@ def label_agreement(contingency: DataFrame, left: str, right: str, count: str =
         F.sum(cell_n * (F.col("_b") - 1) / 2).alias("sum_b"),
     )
     all_pairs = F.col("items") * (F.col("items") - 1) / 2
-    expected = F.col("sum_a") * F.col("sum_b") / all_pairs
+    expected = F.try_divide(F.col("sum_a") * F.col("sum_b"), all_pairs)
     maximum = (F.col("sum_a") + F.col("sum_b")) / 2
-    ari = F.when(maximum == expected, F.lit(1.0)).otherwise(
-        (F.col("sum_cells") - expected) / (maximum - expected)
+    ari = F.when(F.coalesce(maximum == expected, F.lit(True)), F.lit(1.0)).otherwise(
+        F.try_divide(F.col("sum_cells") - expected, maximum - expected)
     )
     return sums.select(
         F.col("items").cast(LongType()).alias("items"),
-        (F.col("same") / F.col("items")).alias("same_label_share"),
+        F.try_divide(F.col("same"), F.col("items")).alias("same_label_share"),
         ari.alias("adjusted_rand"),
     )

@@ -33,6 +33,7 @@ from tallyframe.operators import (
     distinct_rows,
     fit_profile_clusters,
     id_filter,
+    point_counts,
     label_agreement,
     mean_profile,
     name_variants,
@@ -244,13 +245,16 @@ def hit_rate_per_cluster(clusters: PlayerClusters) -> DataFrame:
 def cost_by_k(shots: DataFrame, ks: Sequence[int] = tuple(range(2, 11)), seed: int = CLUSTER_SEED) -> DataFrame:
     """Within-cluster sum of squares of the profile clustering for each k, to choose k.
 
-    The profile table is computed once and reused by every fit.
+    The profile table is computed once and reused by every fit. Values of k
+    above the number of distinct complete profiles cannot be fitted and are
+    left out of the result.
     """
     spark = shots.sparkSession
     profiles = profiles_from_totals(durable(player_name_totals(shots))).persist()
     try:
         rows = []
-        for k in ks:
+        _, distinct_points = point_counts(profiles, FEATURES)
+        for k in [k for k in ks if k <= distinct_points]:
             model = fit_profile_clusters(profiles, PLAYER, FEATURES, k=k, seed=seed)
             summary = model.summary(profiles).agg(
                 F.sum("within_ss").alias("within_ss"), F.min("members").alias("smallest_cluster")

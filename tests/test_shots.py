@@ -201,3 +201,16 @@ def test_an_identical_refit_agrees_completely(spark, fitted):
     row = shots.cluster_stability(shot_log, partitions=1, variants=((1, 1),)).first()
     assert (row.same_label_share, row.adjusted_rand) == (1.0, 1.0)
     assert row.items == shots.player_profiles(shot_log).dropna(subset=list(shots.FEATURES)).count()
+
+
+def test_cost_curve_skips_k_beyond_the_distinct_profiles(spark):
+    rows = [(i, "p", float(d), 1.0, 10.0, "made") for i, d in enumerate([1, 2, 3, 50, 51], start=1)]
+    got = shots.cost_by_k(shot_frame(spark, rows), ks=(2, 3, 5, 6)).collect()
+    assert [r.k for r in got] == [2, 3, 5]
+    assert [r for r in got if r.k == 5][0].within_ss == pytest.approx(0.0)
+
+
+def test_label_agreement_of_a_single_item(spark):
+    df = spark.createDataFrame([(0, 3, 1)], "a int, b int, n long")
+    got = label_agreement(df, "a", "b").first()
+    assert (got.items, got.same_label_share, got.adjusted_rand) == (1, 0.0, 1.0)
