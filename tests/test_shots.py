@@ -176,6 +176,7 @@ SHOT_JOBS = [
     ("incomplete_player_profiles", shots.incomplete_player_profiles),
     ("hit_rate_by_shot_type", shots.shot_type_hit_rates),
     ("hit_rate_by_defender_distance", shots.defender_distance_hit_rates),
+    ("roster_name_mismatches", shots.roster_mismatches),
 ]
 
 
@@ -214,3 +215,11 @@ def test_label_agreement_of_a_single_item(spark):
     df = spark.createDataFrame([(0, 3, 1)], "a int, b int, n long")
     got = label_agreement(df, "a", "b").first()
     assert (got.items, got.same_label_share, got.adjusted_rand) == (1, 0.0, 1.0)
+
+
+def test_roster_mismatches_keep_unknown_ids_and_null_names(spark):
+    rows = [(1, "ash", 1.0, 1.0, 1.0, "made"), (1, "Ash", 1.0, 1.0, 1.0, "made"), (1, "Ash", 1.0, 1.0, 1.0, "made"),
+            (2, None, 1.0, 1.0, 1.0, "made"), (9, "zed", 1.0, 1.0, 1.0, "made"), (None, "x", 1.0, 1.0, 1.0, "made")]
+    roster = spark.createDataFrame([(1, "ash"), (2, "bo")], "player_id bigint, player_name string")
+    got = sorted(tuple(r) for r in shots.roster_name_mismatches(shot_frame(spark, rows), roster).collect())
+    assert got == [(1, "Ash", "ash", 2), (2, None, "bo", 1), (9, "zed", None, 1)]
