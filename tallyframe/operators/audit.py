@@ -60,13 +60,17 @@ def parse_failures(lines: DataFrame, fields: Sequence[tuple[str, str, str]] = TI
     or more fields than the layout. Lines are checked where they are read.
     """
     width = len(fields)
-    cells = parse_line("line", [col for _, col, _ in fields])
+    parsed = lines.select(
+        "*",
+        parse_line("line", [col for _, col, _ in fields]).alias("_cells"),
+        field_count("line").alias("_width"),
+    )
     checks = []
     for header, col, type_name in fields:
         t = data_type(type_name)
         if not isinstance(t, (IntegerType, LongType)):
             continue
-        cell = cells[col]
+        cell = F.col("_cells")[col]
         checks.append(
             F.struct(
                 F.lit("bad_value").alias("problem"),
@@ -75,7 +79,7 @@ def parse_failures(lines: DataFrame, fields: Sequence[tuple[str, str, str]] = TI
                 is_invalid_cell(cell, t).alias("bad"),
             )
         )
-    size = field_count("line")
+    size = F.col("_width")
     checks.append(
         F.struct(
             F.when(size < width, F.lit("short_line")).otherwise(F.lit("long_line")).alias("problem"),
@@ -87,7 +91,7 @@ def parse_failures(lines: DataFrame, fields: Sequence[tuple[str, str, str]] = TI
     found = F.filter(F.array(*checks), lambda c: F.coalesce(c["bad"], F.lit(False)))
     # An empty line is no data line: it keeps an empty list of the same type.
     per_line = F.when(F.col("line") == F.lit(""), F.filter(found, lambda c: F.lit(False))).otherwise(found)
-    numbered = number_findings(lines, per_line)
+    numbered = number_findings(parsed, per_line)
     return numbered.where(F.col("line_number") > 1).select(
         "source_file",
         "line_number",

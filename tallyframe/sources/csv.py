@@ -35,6 +35,9 @@ INFER_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSS]",
 }
 
+# Read-ahead buffer, in characters, of the parser used on single lines.
+LINE_BUFFER_CHARS = 16384
+
 # A double-quoted run; a doubled quote inside a cell splits it into two adjacent runs.
 QUOTED_RUN = r'"[^"]*"'
 
@@ -123,9 +126,13 @@ def parse_line(line: Column | str, names: Sequence[str]) -> Column:
     """The cells of a CSV line as a struct of text fields ``names``, bound by position.
 
     Uses the same parser and options as the file readers: quotes removed, a
-    doubled quote read as one, empty cells null, extra cells dropped.
+    doubled quote read as one, empty cells null, extra cells dropped. The
+    parse is costly: compute it once per line in its own projection and read
+    the cells from that column.
     """
     c = F.col(line) if isinstance(line, str) else line
     ddl = ", ".join(f"`{n}` STRING" for n in names)
     options = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
+    # One line at a time needs no large read-ahead buffer; longer lines are read in chunks.
+    options["inputBufferSize"] = str(LINE_BUFFER_CHARS)
     return F.from_csv(c, ddl, options)
