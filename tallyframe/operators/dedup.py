@@ -18,15 +18,24 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys on two or more rows: key, n_rows and n_versions = distinct rows among them.
 
-    Rows are first collapsed to distinct versions with their counts, hashed on
-    all columns, so even a key carried by a large share of the rows spreads
-    over many tasks. The second step sees one small row per version.
+    Rows are counted per key first, which reads and shuffles the key alone.
+    Whole rows are compared only for keys that repeat: a semi join on the key
+    (null-safe) keeps their rows, which adaptive execution does map-side with
+    a broadcast of the repeated keys when their measured size is small, and
+    with a skew-aware shuffle join otherwise. Those rows are collapsed to
+    distinct versions, hashed on all columns, so one key with a large share
+    of the rows still spreads over many tasks.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        versions.groupBy(key)
-        .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
-        .where(F.col("n_rows") >= 2)
+    repeated = (
+        df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= 2)
+        .select(F.col(key).alias("_repeated_key"))
+    )
+    candidates = df.join(repeated, df[key].eqNullSafe(repeated["_repeated_key"]), "left_semi")
+    versions = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return versions.groupBy(key).agg(
+        F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
     )
 
 

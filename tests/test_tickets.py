@@ -178,3 +178,11 @@ TYPED = [
 def test_ticket_jobs_match_reference_sql(spark, data_dir, tables, name, job, ordered):
     tables_dir = str(data_dir / tables)
     assert_matches_reference(job(spark, tables_dir), name, tables_dir, ordered)
+
+
+def test_repeated_keys_report_a_repeated_null_key(spark):
+    from tallyframe.operators import repeated_keys
+
+    df = spark.createDataFrame([(None, "a"), (None, "a"), (None, "b"), (1, "x"), (2, "y"), (2, "y")], "k long, v string")
+    got = {(r.k, r.n_rows, r.n_versions) for r in repeated_keys(df, "k").collect()}
+    assert got == {(None, 3, 2), (2, 2, 1)}
