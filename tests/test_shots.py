@@ -223,3 +223,12 @@ def test_roster_mismatches_keep_unknown_ids_and_null_names(spark):
     roster = spark.createDataFrame([(1, "ash"), (2, "bo")], "player_id bigint, player_name string")
     got = sorted(tuple(r) for r in shots.roster_name_mismatches(shot_frame(spark, rows), roster).collect())
     assert got == [(1, "Ash", "ash", 2), (2, None, "bo", 1), (9, "zed", None, 1)]
+
+
+def test_reports_after_the_fit_do_not_scan_the_shots_again(fitted):
+    _, clusters = fitted
+    for df in (shots.cluster_report(clusters, ["1"]), shots.hit_rate_per_cluster(clusters), clusters.centers()):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan" not in plan
+        assert "SortMergeJoin" not in plan
