@@ -3,10 +3,13 @@
     python -m tallyframe busiest-hours PATH [--input csv|table] [--k 25] [--output DIR]
     python -m tallyframe violation-share PATH [--input csv|table] [--output DIR]
     python -m tallyframe player-clusters PATH [--input csv|table] [--players ID,ID,...] [--output DIR]
+    python -m tallyframe ingest LANDING TABLE --checkpoint DIR
 
 PATH is a folder of CSV exports (``--input csv``, the default) or a typed
 Parquet table (``--input table``). Results are printed, or written as Parquet
-under ``--output`` (one folder per result). The same module runs under
+under ``--output`` (one folder per result). ``ingest`` appends the ticket CSV
+files that landed in LANDING since its last run to the Parquet table TABLE,
+each file exactly once; run it on a schedule. The same module runs under
 ``spark-submit``, which supplies the cluster's session.
 """
 
@@ -16,9 +19,11 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.defaults import CHOSEN_PLAYERS, TOP_HOURS
 from tallyframe.plans import csv_jobs, shots, tickets
+from tallyframe.streaming import ingest_ticket_files
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -37,10 +42,17 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("--k", type=int, default=TOP_HOURS)
         if name == "player-clusters":
             job.add_argument("--players", default=",".join(CHOSEN_PLAYERS), help="comma-separated ids")
+    ingest = jobs.add_parser("ingest", help="append newly landed ticket CSV files to a table")
+    ingest.add_argument("landing", help="folder where ticket CSV files land")
+    ingest.add_argument("table", help="Parquet table the rows are appended to")
+    ingest.add_argument("--checkpoint", required=True, help="folder that records which files were taken")
     return parser
 
 
 def _results(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    if args.job == "ingest":
+        table = ingest_ticket_files(spark, args.landing, args.table, args.checkpoint)
+        return {"ingested_rows": table.agg(F.count(F.lit(1)).alias("rows"))}
     from_csv = args.input == "csv"
     if args.job == "busiest-hours":
         if from_csv:
@@ -64,9 +76,10 @@ def main(argv: Sequence[str] | None = None) -> dict[str, DataFrame]:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"tallyframe-{args.job}").getOrCreate()
     results = _results(spark, args)
+    output = getattr(args, "output", None)
     for name, df in results.items():
-        if args.output:
-            df.write.mode("errorifexists").parquet(f"{args.output.rstrip('/')}/{name}")
+        if output:
+            df.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/{name}")
         else:
             print(name)
             df.show(truncate=False)

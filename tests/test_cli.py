@@ -35,3 +35,17 @@ def test_player_clusters_report_three_results(spark, data_dir, tmp_path, capsys)
     assert results["centers"].count() == 4
     assert results["chosen_profiles"].count() == 1
     assert "hit_rates" in capsys.readouterr().out
+
+
+def test_ingest_appends_each_landed_file_once(spark, tmp_path):
+    from tallyframe.sources.schemas import TICKET_FIELDS
+
+    header = ",".join(h for h, _, _ in TICKET_FIELDS)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.csv").write_text(header + "\n" + ",".join(["1"] + [""] * 42) + "\n")
+    args = ["ingest", str(landing), str(tmp_path / "table"), "--checkpoint", str(tmp_path / "cp")]
+    assert main(args)["ingested_rows"].first().rows == 1
+    (landing / "b.csv").write_text(header + "\n" + ",".join(["2"] + [""] * 42) + "\n")
+    assert main(args)["ingested_rows"].first().rows == 2
+    assert main(args)["ingested_rows"].first().rows == 2
