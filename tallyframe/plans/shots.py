@@ -14,8 +14,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -33,10 +33,10 @@ from tallyframe.operators import (
     distinct_rows,
     fit_profile_clusters,
     id_filter,
-    point_counts,
     label_agreement,
     mean_profile,
     name_variants,
+    point_counts,
     success_rates,
     with_rate,
 )
