@@ -12,6 +12,7 @@ raw rows through a join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -270,24 +271,34 @@ def hit_rate_per_cluster(clusters: PlayerClusters) -> DataFrame:
     ).select("cluster", "players", "successes", "attempts", "rate_pct")
 
 
-def cost_by_k(shots: DataFrame, ks: Sequence[int] = tuple(range(2, 11)), seed: int = CLUSTER_SEED) -> DataFrame:
+def cost_by_k(
+    shots: DataFrame,
+    ks: Sequence[int] = tuple(range(2, 11)),
+    seed: int = CLUSTER_SEED,
+    parallelism: int = 4,
+) -> DataFrame:
     """Within-cluster sum of squares of the profile clustering for each k, to choose k.
 
-    The profile table is computed once and reused by every fit. Values of k
-    above the number of distinct complete profiles cannot be fitted and are
-    left out of the result.
+    The profile table is computed once and shared by every fit; up to
+    ``parallelism`` fits run at once as concurrent Spark jobs, as MLlib's
+    model selection does. Values of k above the number of distinct complete
+    profiles cannot be fitted and are left out of the result.
     """
     spark = shots.sparkSession
     profiles = profiles_from_totals(durable(player_name_totals(shots))).persist()
+
+    def fit(k: int) -> tuple[int, float, int]:
+        model = fit_profile_clusters(profiles, PLAYER, FEATURES, k=k, seed=seed)
+        summary = model.summary(profiles).agg(
+            F.sum("within_ss").alias("within_ss"), F.min("members").alias("smallest_cluster")
+        ).first()
+        return k, float(summary["within_ss"]), int(summary["smallest_cluster"])
+
     try:
-        rows = []
         _, distinct_points = point_counts(profiles, FEATURES)
-        for k in [k for k in ks if k <= distinct_points]:
-            model = fit_profile_clusters(profiles, PLAYER, FEATURES, k=k, seed=seed)
-            summary = model.summary(profiles).agg(
-                F.sum("within_ss").alias("within_ss"), F.min("members").alias("smallest_cluster")
-            ).first()
-            rows.append((k, float(summary["within_ss"]), int(summary["smallest_cluster"])))
+        feasible = [k for k in ks if k <= distinct_points]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(fit, feasible))
     finally:
         profiles.unpersist()
     schema = StructType(
@@ -306,19 +317,24 @@ def cluster_stability(
     seed: int = CLUSTER_SEED,
     partitions: int | None = None,
     variants: Sequence[tuple[int, int]] = ((2, 1), (3, 1), (1, 2), (1, 8)),
+    parallelism: int = 4,
 ) -> DataFrame:
     """Agreement of cluster labels between the standard fit and fits with another seed or partitioning.
 
     One row per variant: seed, partitions, items, same_label_share and
     adjusted_rand. Labels are comparable across fits because clusters are
     numbered by sorted centres; the adjusted Rand index ignores numbering.
+    Agreement comes from the k x k contingency table of the two labelings, so
+    no pairs of players are formed. Up to ``parallelism`` variants are fitted
+    at once as concurrent Spark jobs.
     """
     profiles = profiles_from_totals(durable(player_name_totals(shots))).persist()
     try:
         base = fit_profile_clusters(profiles, PLAYER, FEATURES, k=k, seed=seed, partitions=partitions)
         base_labels = base.assign(profiles).select(PLAYER, F.col("cluster").alias("base"))
-        results = []
-        for other_seed, other_partitions in variants:
+
+        def compare(variant: tuple[int, int]) -> tuple[int, int, int, float, float]:
+            other_seed, other_partitions = variant
             other = fit_profile_clusters(
                 profiles, PLAYER, FEATURES, k=k, seed=other_seed, partitions=other_partitions
             )
@@ -329,15 +345,16 @@ def cluster_stability(
                 .agg(F.count(F.lit(1)).alias("n"))
             )
             agreement = label_agreement(contingency, "base", "other").first()
-            results.append(
-                (
-                    other_seed,
-                    other_partitions,
-                    int(agreement["items"]),
-                    float(agreement["same_label_share"]),
-                    float(agreement["adjusted_rand"]),
-                )
+            return (
+                other_seed,
+                other_partitions,
+                int(agreement["items"]),
+                float(agreement["same_label_share"]),
+                float(agreement["adjusted_rand"]),
             )
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(compare, variants))
     finally:
         profiles.unpersist()
     schema = StructType(
