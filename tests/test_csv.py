@@ -198,3 +198,15 @@ def test_inferred_read_keeps_every_row_and_time_text(spark, data_dir, tmp_path,
     assert df.schema[19].dataType.simpleString() == "string"
     times = sorted(repr(r[0]) for r in df.select(df.columns[19]).collect())
     assert times == sorted(repr(cells[19]) for cells in python_csv_rows(files))
+
+
+def test_share_from_files_scans_once_and_parses_four_columns(spark, data_dir, tmp_path):
+    export_files(data_dir, "sf0.001", tmp_path)
+    df = csv_jobs.black_car_share(spark, str(tmp_path))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # An executed adaptive plan prints its initial and final forms; count distinct scans.
+    scans = sorted({line.strip() for line in plan.splitlines() if "FileScan csv" in line})
+    assert len(scans) == 1
+    assert "FileScan csv [street_code1" in scans[0] and "vehicle_color" in scans[0]
+    assert "plate_id" not in scans[0]
