@@ -135,7 +135,8 @@ def test_sampled_hours_stay_within_error_bounds(spark, data_dir):
 def test_share_plan_scans_once_with_pushed_filters(spark, data_dir):
     df = tickets.violation_share_typed(spark, str(data_dir / "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 1
+    # An executed adaptive plan may print its initial and final forms; count distinct scans.
+    assert len({line.strip() for line in plan.splitlines() if "FileScan parquet" in line}) == 1
     assert "PushedFilters: [IsNotNull(vehicle_color)" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
