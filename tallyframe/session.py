@@ -13,16 +13,29 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session."""
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's shared checkpoint folder, or None when none is set.
+
+    Read from the session configuration first, so that it also works where no
+    SparkContext is reachable from Python (Spark Connect).
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            base = None
+    return base.rstrip("/") if base else None
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder of this session."""
+    base = checkpoint_dir(spark)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    return base.rstrip("/")
+    return base
 
 
 def new_dir(spark: SparkSession, name: str) -> str:
@@ -46,6 +59,6 @@ def durable(df: DataFrame) -> DataFrame:
     costs a re-read of the small table rather than a repeat of the scan that
     built it. Without a checkpoint folder it is kept in memory instead.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist()
