@@ -71,3 +71,53 @@ def test_hit_rates_stay_in_range_and_match_brute_force(spark, rows, partitions):
         assert (r.successes, r.attempts) == (made[key], attempts[key])
         assert 0 <= r.successes <= r.attempts
         assert 0.0 <= r.rate_pct <= 100.0
+
+
+GROUPED = st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["K", "Q", "BX"])), TIMES), max_size=40)
+
+
+@SETTINGS
+@given(rows=GROUPED, partitions=st.integers(1, 4))
+def test_top_hours_per_group_match_brute_force(spark, rows, partitions):
+    df = ticket_rows(spark, [(None, None, None, None, t) for _, t in rows], 1)
+    df = df.drop("violation_county").join(
+        spark.createDataFrame([(i, g) for i, (g, _) in enumerate(rows)], "summons_number long, violation_county string"),
+        "summons_number",
+    ).repartition(partitions)
+    got = sorted(((r.violation_county or ""), r.rank, r.hour_key, r.n)
+                 for r in tickets.busiest_hours_per_group(df, "violation_county").collect())
+    want = []
+    for group in {g for g, t in rows if t is not None}:
+        counts = Counter(brute_key(t) for g, t in rows if g == group and t is not None)
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+        want += [((group or ""), i + 1, k, n) for i, (k, n) in enumerate(ranked)]
+    assert got == sorted(want)
+
+
+VERSIONS = st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 5)), st.one_of(st.none(), st.sampled_from(["a", "b"]))), max_size=30)
+
+
+@SETTINGS
+@given(rows=VERSIONS, partitions=st.integers(1, 4))
+def test_repeated_keys_match_brute_force(spark, rows, partitions):
+    from tallyframe.operators import repeated_keys
+
+    df = spark.createDataFrame(rows, "k long, v string").repartition(partitions)
+    got = {(r.k, r.n_rows, r.n_versions) for r in repeated_keys(df, "k").collect()}
+    per_key = Counter(k for k, _ in rows)
+    want = {(k, n, len({v for kk, v in rows if kk == k})) for k, n in per_key.items() if n >= 2}
+    assert got == want
+
+
+@SETTINGS
+@given(rows=TICKETS, partitions=st.integers(1, 4))
+def test_listed_street_counts_match_brute_force(spark, rows, partitions):
+    df = ticket_rows(spark, rows, partitions)
+    got = {r.street_code: r.n for r in tickets.listed_street_counts(df).collect()}
+    want = Counter()
+    for color, *codes, _ in rows:
+        if None in (color, *codes) or color not in BLACK_SPELLINGS:
+            continue
+        for code in set(codes) & set(LISTED_STREETS):
+            want[code] += 1
+    assert got == dict(want)
