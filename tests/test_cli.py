@@ -49,3 +49,10 @@ def test_ingest_appends_each_landed_file_once(spark, tmp_path):
     (landing / "b.csv").write_text(header + "\n" + ",".join(["2"] + [""] * 42) + "\n")
     assert main(args)["ingested_rows"].first().rows == 2
     assert main(args)["ingested_rows"].first().rows == 2
+
+
+def test_player_clusters_write_one_folder_per_result(spark, data_dir, tmp_path):
+    shot_table = str(data_dir / "sf0.001" / "shot_logs.parquet")
+    main(["player-clusters", shot_table, "--input", "table", "--output", str(tmp_path / "out")])
+    assert sorted(p.name for p in (tmp_path / "out").iterdir()) == ["centers", "chosen_profiles", "hit_rates"]
+    assert spark.read.parquet(str(tmp_path / "out" / "centers")).count() == 4
