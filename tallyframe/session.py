@@ -11,6 +11,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import is_remote
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -20,11 +21,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     SparkContext is reachable from Python (Spark Connect).
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        try:
-            base = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            base = None
+    if not base and not is_remote():
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/") if base else None
 
 
@@ -59,6 +57,10 @@ def durable(df: DataFrame) -> DataFrame:
     costs a re-read of the small table rather than a repeat of the scan that
     built it. Without a checkpoint folder it is kept in memory instead.
     """
-    if checkpoint_dir(df.sparkSession):
+    spark = df.sparkSession
+    # checkpoint() writes where the SparkContext points; under Spark Connect the
+    # server's context follows the session setting.
+    target = checkpoint_dir(spark) if is_remote() else spark.sparkContext.getCheckpointDir()
+    if target:
         return df.checkpoint(eager=True)
     return df.persist()
