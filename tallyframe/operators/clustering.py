@@ -1,9 +1,10 @@
 """K-means clustering of entity profiles with Spark MLlib.
 
 The fit runs on the profile table, one small row per entity, never on the raw
-events. The input is hash-partitioned on the entity key into a fixed number of
-partitions and sorted within them before fitting, so the same profiles give the
-same model however the upstream job happened to be partitioned.
+events. The input is hash-partitioned on the entity key into a number of
+partitions set by the profile count, and sorted within them, before fitting, so
+the same profiles give the same model however the upstream job happened to be
+partitioned and however large the cluster is.
 
 Cluster numbers are made canonical by sorting the fitted centres, and every
 profile is labelled with its nearest centre by a JVM-side expression over the
