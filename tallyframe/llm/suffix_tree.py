@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.groups import solve_groups
 from tallyframe.llm.store import stored
-from tallyframe.llm.text import utf8, words
+from tallyframe.llm.text import text_parts, utf8, words
 
 DEPTH = 3
 #: Symbols and contexts make up at least this share of all tokens, which bounds the
@@ -149,11 +149,15 @@ def fit_suffix_tree(texts: DataFrame, alone: np.ndarray, tokens: int) -> SuffixT
 
         def count(batches: Iterator[pa.RecordBatch], length: int = length, shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                symbols, before, depth = _histories([np.frombuffer(t, np.uint16) for t in batch.column("symbols").to_pylist()])
-                use = depth >= length
-                if shared.value is not None:
-                    use &= _member(shared.value, _suffix(before, length - 1))[1]
-                pairs, n = np.unique(_suffix(before[use], length) << _BITS | symbols[use], return_counts=True)
+                found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+                for part in text_parts(batch, "symbols"):
+                    symbols, before, depth = _histories([np.frombuffer(t, np.uint16) for t in part.column("symbols").to_pylist()])
+                    use = depth >= length
+                    if shared.value is not None:
+                        use &= _member(shared.value, _suffix(before, length - 1))[1]
+                    found.append(np.unique(_suffix(before[use], length) << _BITS | symbols[use], return_counts=True))
+                pairs, where = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+                n = np.bincount(where, np.concatenate([f[1] for f in found]), len(pairs)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((pairs >> _BITS).astype(np.int64)), pa.array((pairs & np.uint64(0xFFFF)).astype(np.int32)), pa.array(n)],
                     names=["context", "symbol", "n"])
@@ -239,11 +243,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     tree = coded.sparkSession.sparkContext.broadcast(fit_suffix_tree(coded.filter("not held_out"), alone, tokens))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [np.frombuffer(t, np.uint16) for t in batch.column("symbols").to_pylist()]
-            starts = np.r_[0, np.cumsum([len(t) for t in texts])[:-1]]
-            logs = np.add.reduceat(np.log10(tree.value.chances(*_histories(texts))), starts) if texts else []
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(logs, pa.float64())], names=[*batch.schema.names[:-1], "tree"])
+        for whole in batches:
+            for batch in text_parts(whole, "symbols"):
+                texts = [np.frombuffer(t, np.uint16) for t in batch.column("symbols").to_pylist()]
+                starts = np.r_[0, np.cumsum([len(t) for t in texts])[:-1]]
+                logs = np.add.reduceat(np.log10(tree.value.chances(*_histories(texts))), starts)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(logs, pa.float64())],
+                                                 names=[*batch.schema.names[:-1], "tree"])
 
     scored = coded.mapInArrow(score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
                                      "base_score double, within double, tree double")
