@@ -111,7 +111,9 @@ class LicenseScanner:
             runs = [m for m in matcher.get_matching_blocks() if m.size]
             if not runs:
                 continue
-            first, last = runs[0].a, runs[-1].a + runs[-1].size
+            # A changed word at either end belongs to the notice too.
+            first = max(0, runs[0].a - runs[0].b)
+            last = min(len(own), runs[-1].a + len(words) - runs[-1].b)
             matcher.set_seq1(own[first:last])
             likeness = 2 * sum(m.size for m in runs) / (last - first + len(words))
             if likeness >= MIN_LIKENESS:
