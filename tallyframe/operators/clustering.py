@@ -91,13 +91,13 @@ class ProfileClusters:
         )
 
 
-def fit_partitions(points: int, points_per_partition: int = 100_000, most: int = 256) -> int:
+def fit_partitions(points: int, points_per_partition: int = 100_000) -> int:
     """Partitions for fitting ``points`` profiles: fixed by the data, not by the cluster.
 
     A small profile table fits fastest in one partition; a large one is spread
     so that each task holds about ``points_per_partition`` rows.
     """
-    return max(1, min(most, math.ceil(points / points_per_partition)))
+    return max(1, math.ceil(points / points_per_partition))
 
 
 def point_counts(profiles: DataFrame, features: Sequence[str]) -> tuple[int, int]:

@@ -83,11 +83,11 @@ def busiest_hours_inferred(spark: SparkSession, folder: str, k: int = TOP_HOURS)
     """The k busiest hour keys from files read with inferred types.
 
     The time is taken by position (field 20), whatever the header calls it,
-    and handled as text even if inference gave it a number type.
+    and read as text even if every time is a number, such as ``0915``.
     """
-    raw = read_tickets_inferred(spark, folder)
-    time = raw.columns[[c for _, c, _ in TICKET_FIELDS].index("violation_time")]
-    timed = raw.select(F.col(f"`{time}`").cast("string").alias("violation_time"))
+    field = [c for _, c, _ in TICKET_FIELDS].index("violation_time")
+    raw = read_csv_inferred(spark, folder, text_fields=[field])
+    timed = raw.select(F.col(f"`{raw.columns[field]}`").alias("violation_time"))
     return ticket_jobs.busiest_hours(timed, k)
 
 

@@ -8,4 +8,4 @@ WITH spellings AS (
 SELECT s.player_id, s.player_name AS logged_name, p.player_name AS roster_name, s.n_shots
 FROM spellings s
 LEFT JOIN players p ON s.player_id = p.player_id
-WHERE s.player_name IS DISTINCT FROM p.player_name
+WHERE s.player_name IS DISTINCT FROM p.player_name OR p.player_id IS NULL

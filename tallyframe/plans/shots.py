@@ -125,18 +125,14 @@ def player_name_variants(shots: DataFrame) -> DataFrame:
     return name_variants(shots.select(PLAYER, NAME), PLAYER, NAME, "n_shots")
 
 
-# Largest roster broadcast to every task; above it the join is left to Spark.
-ROSTER_BROADCAST_ROWS = 1_000_000
-
-
 def roster_name_mismatches(shots: DataFrame, roster: DataFrame) -> DataFrame:
     """Logged name spellings that differ from the roster's canonical name for the id.
 
     One row per (player_id, logged name) of shots with a non-null id whose name
     is not exactly the roster's: player_id, logged_name (null when the log has
-    none), roster_name (null for ids missing from the roster) and n_shots. The
-    shots are first reduced to one row per id and spelling; the roster is sent
-    to every task only after counting shows it is small.
+    none), roster_name (null for ids missing from the roster, which are always
+    reported) and n_shots. The shots are first reduced to one row per id and
+    spelling.
     """
     spellings = (
         shots.select(PLAYER, NAME)
@@ -144,11 +140,9 @@ def roster_name_mismatches(shots: DataFrame, roster: DataFrame) -> DataFrame:
         .groupBy(PLAYER, NAME)
         .agg(F.count(F.lit(1)).alias("n_shots"))
     )
-    canonical = roster.select(PLAYER, F.col(NAME).alias("roster_name"))
-    if canonical.count() <= ROSTER_BROADCAST_ROWS:
-        canonical = F.broadcast(canonical)
+    canonical = roster.select(PLAYER, F.col(NAME).alias("roster_name"), F.lit(True).alias("listed"))
     joined = spellings.join(canonical, PLAYER, "left")
-    return joined.where(~F.col(NAME).eqNullSafe(F.col("roster_name"))).select(
+    return joined.where(F.col("listed").isNull() | ~F.col(NAME).eqNullSafe(F.col("roster_name"))).select(
         PLAYER, F.col(NAME).alias("logged_name"), "roster_name", "n_shots"
     )
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import is_remote
 
 
@@ -50,6 +52,32 @@ def stable_dir(spark: SparkSession, name: str, *keys: str) -> str:
     return f"{shared_dir(spark)}/{name}-{digest}"
 
 
+#: Far beyond any real age. Spark's file streams otherwise skip, without a word, files
+#: that land later than the newest one taken but carry a time a week older.
+ANY_FILE_AGE = "36500d"
+
+
+def read_committed(spark: SparkSession, result: str, checkpoint: str, schema: StructType) -> DataFrame | None:
+    """The table a stream has written to ``result``, or None if it never had any input.
+
+    Raises RuntimeError if the table is gone although ``checkpoint`` records
+    finished batches, because those rows would not be read again.
+    """
+    try:
+        return spark.read.schema(schema).parquet(result)
+    except AnalysisException as missing:
+        try:
+            finished = not spark.read.text(f"{checkpoint}/commits").isEmpty()
+        except AnalysisException:
+            finished = False
+        if finished:
+            raise RuntimeError(
+                f"the stream's result {result} is missing, but {checkpoint} records finished batches; "
+                "restore the result, or remove both to start again"
+            ) from missing
+        return None
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate that many later passes read, and cut its lineage.
 

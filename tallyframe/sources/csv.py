@@ -47,20 +47,26 @@ def clean_path(path: str) -> str:
     return path.strip()
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, sampling_ratio: float = 1.0, text_fields: Sequence[int] = ()
+) -> DataFrame:
     """Read CSV files with a header line and column types inferred from the data.
 
     Whole numbers become int or bigint, decimals double, full date-times
     timestamps and everything else text; times of day such as ``11:57`` stay
     text. Inference is an extra pass over the input; ``sampling_ratio`` below 1
-    makes it read only that share of the rows on very large inputs.
+    makes it read only that share of the rows on very large inputs. The fields at
+    the positions ``text_fields`` stay text whatever they hold, so that digits
+    keep their leading zeros.
     """
-    return (
-        spark.read.options(**CSV_OPTIONS)
-        .options(**INFER_OPTIONS)
-        .option("samplingRatio", str(sampling_ratio))
-        .csv(clean_path(path))
-    )
+    reader = spark.read.options(**CSV_OPTIONS).options(**INFER_OPTIONS)
+    found = reader.option("samplingRatio", str(sampling_ratio)).csv(clean_path(path))
+    if not text_fields:
+        return found
+    schema = StructType([
+        StructField(f.name, StringType() if i in text_fields else f.dataType, True) for i, f in enumerate(found.schema)
+    ])
+    return reader.schema(schema).csv(clean_path(path))
 
 
 def read_csv_text(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:

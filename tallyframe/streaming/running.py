@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +20,7 @@ from tallyframe.functions import hour_key
 from tallyframe.operators import success_counts, top_counts, with_rate
 from tallyframe.plans import shots as shot_jobs
 from tallyframe.plans import tickets as ticket_jobs
-from tallyframe import __version__
-from tallyframe.session import stable_dir
+from tallyframe.session import ANY_FILE_AGE, read_committed, stable_dir
 from tallyframe.sources.tables import PARKING_VIOLATIONS, SHOT_LOGS, table_path
 
 
@@ -33,6 +31,9 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return len(files) == 1 and files[0].rstrip("/").endswith("/" + name)
 
 
+# Raised only when saved state can no longer be read by this code.
+STATE_FORMAT = 1
+
 # Files per micro-batch: a backlog of many files is taken in bounded batches,
 # so progress is saved steadily and a failed batch repeats little work.
 FILES_PER_BATCH = 1000
@@ -48,7 +49,7 @@ def read_table_stream(
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if not _is_single_file(spark, path):
@@ -83,20 +84,19 @@ def run_complete(
         .start()
     )
     query.awaitTermination()
-    try:
-        return spark.read.parquet(output)
-    except AnalysisException:
-        empty = spark.createDataFrame([], aggregate.schema)
-        return finish(empty) if finish else empty
+    empty = spark.createDataFrame([], aggregate.schema)
+    nothing = finish(empty) if finish else empty
+    found = read_committed(spark, output, checkpoint, nothing.schema)
+    return nothing if found is None else found
 
 
 def stream_locations(spark: SparkSession, job: str, source: str, aggregate: DataFrame) -> tuple[str, str]:
     """Result and checkpoint folders of a streaming job over ``source``, stable across runs.
 
-    The folders also depend on the library version and the aggregate's schema,
+    The folders also depend on the state's format and the aggregate's schema,
     so a changed job starts fresh instead of resuming state it cannot read.
     """
-    base = stable_dir(spark, job, source, __version__, aggregate.schema.json())
+    base = stable_dir(spark, job, source, str(STATE_FORMAT), aggregate.schema.json())
     return f"{base}/result", f"{base}/checkpoint"
 
 
