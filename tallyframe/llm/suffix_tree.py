@@ -15,12 +15,14 @@ block by block, next to each block's words, so that only distinct words travel.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def _numbered_blocks(docs: DataFrame) -> DataFrame:
             for own, out in zip(tokens, held):
                 if not out:
                     used += np.bincount(own, minlength=len(used))
-            block = hash((ids[0], n, len(numbers))) & (2**62 - 1)
+            block = TaskContext.get().partitionId() << 32 | next(nth)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block] * n, pa.int64()), pa.array(ids, pa.int64()), pa.array(held, pa.bool_()),
                  pa.array([t.tobytes() for t in tokens], pa.binary()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.int64())],
@@ -70,7 +72,7 @@ def _numbered_blocks(docs: DataFrame) -> DataFrame:
                 [pa.array(np.full(len(numbers), block)), pa.array(np.arange(len(numbers))), pa.nulls(len(numbers), pa.bool_()),
                  pa.nulls(len(numbers), pa.binary()), pa.array(list(numbers), pa.binary()), pa.array(used)], names=names)
 
-        names = ["block", "id", "held_out", "tokens", "word", "n"]
+        names, nth = ["block", "id", "held_out", "tokens", "word", "n"], itertools.count()
         numbers, ids, held, tokens, size = _Numbers(), [], [], [], 0
         for batch in batches:
             for doc_id, text, out in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")),
