@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from tallyframe.llm.text import text_parts, utf8
 _WORD = re.compile(rb" *[^ ]+| +")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _TABLE_BITS = 20
+#: Words whose lattices a task remembers hold about this many bytes together.
+MEMO_BYTES = 1_000_000
 
 
 def _noise(x: np.ndarray) -> np.ndarray:
@@ -41,6 +44,23 @@ def _hash(piece: bytes) -> int:
     return code
 
 
+class _Lines:
+    """The lattices of the words met so far, as ``PieceLattice._forward`` lays them out."""
+
+    def __init__(self):
+        self.numbers: dict[bytes, int] = {}
+        self.size = 0  # bytes of all words
+        self.piece = self.sizes = np.empty(0, np.int32)
+        self.starts = self.lengths = np.empty(0, np.int64)
+        self.line = np.empty(0)
+
+    def add(self, words: list[bytes], piece: np.ndarray, sizes: np.ndarray, line: np.ndarray, starts: np.ndarray) -> None:
+        self.piece, self.sizes = np.append(self.piece, piece), np.append(self.sizes, sizes)
+        self.line, self.starts = np.append(self.line, line + self.size), np.append(self.starts, starts + self.size)
+        self.lengths = np.append(self.lengths, np.fromiter(map(len, words), np.int64, len(words)))
+        self.size += int(self.lengths[len(self.lengths) - len(words):].sum())
+
+
 @dataclass
 class PieceLattice:
     """The pieces of a vocabulary with their log weights, and a table to find them by hash."""
@@ -57,21 +77,22 @@ class PieceLattice:
         self.log_weight = np.array([self.weights[i] for i in self.pieces])
         # Open addressing: a piece stands in the first free place from its own.
         self.table = np.full(1 << _TABLE_BITS, -1, np.int32)
-        self.probes = 1
         for k, place in enumerate(_noise(codes) >> np.uint64(64 - _TABLE_BITS)):
             step = 0
             while self.table[(int(place) + step) % len(self.table)] >= 0:
                 step += 1
             self.table[(int(place) + step) % len(self.table)] = k
-            self.probes = max(self.probes, step + 1)
 
     def _find(self, codes: np.ndarray) -> np.ndarray:
         """Number of the piece with each hash, or -1."""
         place = (_noise(codes) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
-        found = np.full(len(codes), -1, np.int32)
-        for step in range(self.probes):
-            k = self.table[(place + step) % len(self.table)]
-            found = np.where((found < 0) & (k >= 0) & (self.codes[k] == codes), k, found)
+        found = self.table[place]
+        # Most places are free, so few rows need a comparison or another step.
+        rows, step = np.flatnonzero(found >= 0), 0
+        while len(rows):
+            rows, step = rows[self.codes[found[rows]] != codes[rows]], step + 1
+            found[rows] = self.table[(place[rows] + step) % len(self.table)]
+            rows = rows[found[rows] >= 0]
         return found
 
     def _forward(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -95,45 +116,51 @@ class PieceLattice:
             hit = found >= 0
             ends.append(rows[hit])
             pieces.append(found[hit])
-            sizes.append(np.full(len(ends[-1]), size))
+            sizes.append(np.full(len(ends[-1]), size, np.int32))
         end, piece, size = np.concatenate(ends), np.concatenate(pieces), np.concatenate(sizes)
-        order = np.lexsort((end, place[end]))
+        order = np.argsort(end, kind="stable")
         end, piece, size = end[order], piece[order], size[order]
         weight, chance = self.log_weight[piece], np.empty(len(end))
         # Summed weight of the paths up to a byte; the last entry is a word's start.
         reach = np.zeros(len(flat) + 1)
         before = np.where(size > place[end], len(flat), end - size)
-        cuts = np.searchsorted(place[end], np.arange(place.max() + 2))
+        level = place[end]
+        by_level = np.argsort(level.astype(np.uint16) if place.max() < 2**16 else level, kind="stable")
+        cuts = np.searchsorted(level[by_level], np.arange(place.max() + 2))
         for low, high in zip(cuts[:-1], cuts[1:]):
-            row = end[low:high]
+            now = by_level[low:high]
+            row = end[now]
             first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
-            paths = weight[low:high] + reach[before[low:high]]
+            paths = weight[now] + reach[before[now]]
             top = np.maximum.reduceat(paths, first)
             count = np.diff(np.r_[first, len(row)])
             share = np.exp(paths - np.repeat(top, count))
             total = np.add.reduceat(share, first)
             reach[row[first]] = top + np.log(total)
-            chance[low:high] = share / np.repeat(total, count)
-        order = np.argsort(end, kind="stable")
-        end, chance = end[order], chance[order]
+            chance[now] = share / np.repeat(total, count)
         first = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
         summed = np.cumsum(chance)
         summed -= np.repeat(summed[first] - chance[first], np.diff(np.r_[first, len(end)]))
         summed[np.r_[first[1:], len(end)] - 1] = 1.0  # rounding must not leave a gap
-        return piece[order], size[order], end + summed, starts
-
-    def sample(self, texts: list[bytes], keys: np.ndarray, seed: int) -> list[np.ndarray]:
-        """Piece ids of each text, drawn by its key."""
-        numbers: dict[bytes, int] = {}
+        return piece, size, end + summed, starts
+
+    def sample(self, texts: list[bytes], keys: np.ndarray, seed: int, memo: _Lines | None = None) -> list[np.ndarray]:
+        """Piece ids of each text, drawn by its key. A ``memo`` saves work on words met before."""
+        memo = _Lines() if memo is None else memo
+        if memo.size > MEMO_BYTES:
+            memo.__init__()
+        numbers, met = memo.numbers, len(memo.numbers)
         found = [_WORD.findall(t) for t in texts]
         word = np.array([numbers.setdefault(w, len(numbers)) for ws in found for w in ws], np.int64)
         if not len(word):
             return [np.empty(0, np.int32) for _ in texts]
+        if len(numbers) > met:
+            new = list(islice(numbers, met, None))
+            memo.add(new, *self._forward(new))
+        piece, sizes, line, starts, lengths = memo.piece, memo.sizes, memo.line, memo.starts, memo.lengths
         counts = np.array([len(ws) for ws in found])
         owner = np.repeat(np.arange(len(texts)), counts)
         nth = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
-        piece, sizes, line, starts = self._forward(list(numbers))
-        lengths = np.fromiter(map(len, numbers), np.int64, len(numbers))
         base = _noise(keys.astype(np.uint64) * _MULTIPLIER + np.uint64(seed))[owner] + nth.astype(np.uint64) * np.uint64(2**20)
         live, step = np.argsort(word, kind="stable"), 0  # equal words together look up the same places
         left = lengths[word[live]]
@@ -189,11 +216,12 @@ def encode_sampled(docs: DataFrame, model_path: str, seed: int = 1, id_col: str
     names = [id_col, "pieces", *(["text"] if keep_text else [])]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = _Lines()
         for whole in batches:
-            for batch in text_parts(whole, "text", 3_000_000):
+            for batch in text_parts(whole, "text", 300_000):
                 texts = utf8(batch.column("text"))
                 keys = batch.column("id").fill_null(0).to_numpy(zero_copy_only=False)
-                ids = lattice.value.sample([t or b"" for t in texts], keys, seed)
+                ids = lattice.value.sample([t or b"" for t in texts], keys, seed, memo)
                 offsets = np.r_[0, np.cumsum([len(i) for i in ids])].astype(np.int32)
                 missing = pa.array([t is None for t in texts], pa.bool_())
                 pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)), mask=missing)
