@@ -9,39 +9,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tallyframe.functions.typed import is_invalid_cell
+from tallyframe.session import durable
 from tallyframe.sources.csv import field_count, parse_line
 from tallyframe.sources.schemas import TICKET_FIELDS, data_type
 
+#: Lines whose findings are kept together in one row.
+LINES_PER_RUN = 8192
+
 
 def number_findings(lines: DataFrame, findings: Column) -> DataFrame:
     """source_file, line_number and finding, for every finding of every line.
 
     ``lines`` is a raw text scan as ``read_text_lines`` gives it and
     ``findings`` an array column computed per line (empty when the line is
-    clean). Everything happens in one scan: each task checks its own lines and
-    a per-split aggregate keeps the split's line count, its first row id and its
-    flagged lines only, so what crosses the network is one row per split.
-    Numbers then come from the line counts of the file's earlier splits. Since
-    a line's split and row id are taken in the same task, the numbering holds
-    however the files were split.
+    clean). The files are read once: each run of up to ``LINES_PER_RUN`` lines of
+    a split becomes one row with its line count, its first row id and its flagged
+    lines, so a file in which every line is flagged still makes small rows. Those
+    rows are materialised, as a line's split and row id must come from the same
+    scan. Numbers come from the line counts of the file's earlier runs; only the
+    counts, not the flagged lines, are brought together per file.
     """
-    per_line = lines.select(
-        "file_path", "source_file", "block_start", "row_id", findings.alias("_found")
-    )
-    splits = per_line.groupBy("file_path", "source_file", "block_start").agg(
-        F.min("row_id").alias("_first"),
-        F.count(F.lit(1)).alias("_lines"),
-        F.collect_list(F.when(F.size("_found") > 0, F.struct("row_id", "_found"))).alias("_flagged"),
+    run = ["file_path", "block_start", "_run"]
+    runs = durable(
+        lines.select(
+            "file_path",
+            "source_file",
+            "block_start",
+            F.floor(F.col("row_id") / LINES_PER_RUN).alias("_run"),
+            "row_id",
+            findings.alias("_found"),
+        )
+        .groupBy("source_file", *run)
+        .agg(
+            F.min("row_id").alias("_first"),
+            F.count(F.lit(1)).alias("_lines"),
+            F.collect_list(F.when(F.size("_found") > 0, F.struct("row_id", "_found"))).alias("_flagged"),
+        )
     )
-    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
+    earlier = Window.partitionBy("file_path").orderBy("block_start", "_run").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = splits.select(
-        "source_file",
-        (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"),
-        "_flagged",
+    offsets = runs.select(
+        *run, (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset")
+    )
+    flagged = (
+        runs.where(F.size("_flagged") > 0)
+        .select("source_file", *run, "_flagged")
+        .join(offsets, run)
+        .select("source_file", "_offset", F.explode("_flagged").alias("_f"))
     )
-    flagged = offsets.select("source_file", "_offset", F.explode("_flagged").alias("_f"))
     return flagged.select(
         "source_file",
         (F.col("_offset") + F.col("_f.row_id")).alias("line_number"),

@@ -276,7 +276,7 @@ def cost_by_k(
     The profile table is computed once and shared by every fit; up to
     ``parallelism`` fits run at once as concurrent Spark jobs, as MLlib's
     model selection does. Values of k above the number of distinct complete
-    profiles cannot be fitted and are left out of the result.
+    profiles cannot be fitted; their rows have a null cost and cluster size.
     """
     spark = shots.sparkSession
     profiles = profiles_from_totals(durable(player_name_totals(shots))).persist()
@@ -290,16 +290,15 @@ def cost_by_k(
 
     try:
         _, distinct_points = point_counts(profiles, FEATURES)
-        feasible = [k for k in ks if k <= distinct_points]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rows = list(pool.map(fit, feasible))
+            rows = list(pool.map(lambda k: fit(k) if k <= distinct_points else (k, None, None), ks))
     finally:
         profiles.unpersist()
     schema = StructType(
         [
             StructField("k", IntegerType(), False),
-            StructField("within_ss", DoubleType(), False),
-            StructField("smallest_cluster", LongType(), False),
+            StructField("within_ss", DoubleType(), True),
+            StructField("smallest_cluster", LongType(), True),
         ]
     )
     return spark.createDataFrame(rows, schema)

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyframe.operators import parse_failures
+from tallyframe.operators import audit, parse_failures
 from tallyframe.plans import csv_jobs
 from pyspark.sql import functions as F
 
@@ -78,6 +78,14 @@ def test_only_flagged_lines_are_numbered(spark, tmp_path):
     assert got == [(i + 1, line) for i, line in enumerate(lines) if line.startswith("bad")]
 
 
+def test_numbers_of_a_file_in_which_every_line_is_flagged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(audit, "LINES_PER_RUN", 64)
+    lines = [f"row{i}" for i in range(1000)]
+    write_lines(tmp_path, "dirty.csv", lines)
+    numbered = number_findings(read_text_lines(spark, str(tmp_path)), F.array(F.col("line")))
+    assert sorted((r.line_number, r.finding) for r in numbered.collect()) == list(enumerate(lines, 1))
+
+
 def test_parse_failures_report_bad_integer_cells_and_wrong_widths(spark, tmp_path):
     header = ",".join(h for h, _, _ in TICKET_FIELDS)
     good = ["1"] + ["t"] * 42

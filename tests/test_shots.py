@@ -204,10 +204,11 @@ def test_an_identical_refit_agrees_completely(spark, fitted):
     assert row.items == shots.player_profiles(shot_log).dropna(subset=list(shots.FEATURES)).count()
 
 
-def test_cost_curve_skips_k_beyond_the_distinct_profiles(spark):
+def test_cost_curve_keeps_k_beyond_the_distinct_profiles(spark):
     rows = [(i, "p", float(d), 1.0, 10.0, "made") for i, d in enumerate([1, 2, 3, 50, 51], start=1)]
     got = shots.cost_by_k(shot_frame(spark, rows), ks=(2, 3, 5, 6)).collect()
-    assert [r.k for r in got] == [2, 3, 5]
+    assert [r.k for r in got] == [2, 3, 5, 6]
+    assert (got[3].within_ss, got[3].smallest_cluster) == (None, None)
     assert [r for r in got if r.k == 5][0].within_ss == pytest.approx(0.0)
 
 
