@@ -52,6 +52,11 @@ def text_terms(texts: list[str | None]) -> list[np.ndarray]:
     return [_numbers_of(text, memo) for text in texts]
 
 
+def slot_memo(slots: dict[int, int]) -> WordMemo:
+    """Per word, the ``slots`` of its terms. Most words have none."""
+    return WordMemo(lambda word: _packed([slots[b] for b in _word_buckets(word) if b in slots]), limit=1_000_000)
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """Weights and factors of at most ``MAX_TERMS`` terms; ``slots`` gives a bucket's row in them."""
@@ -61,11 +66,6 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def slot_memo(self) -> WordMemo:
-        """Per word, the rows of its terms. Most words have none."""
-        return WordMemo(lambda word: _packed([self.slots[b] for b in _word_buckets(word) if b in self.slots]),
-                        limit=1_000_000)
-
     def score(self, texts: list[str | None], memo: WordMemo) -> np.ndarray:
         """The probability that each text is toxic."""
         found = [_numbers_of(text, memo) for text in texts]
@@ -89,28 +89,29 @@ def _raw(rows: np.ndarray, slots: np.ndarray, n: int, bias: float, weights: np.n
     return z, sums
 
 
-def fit_machine(term_sets: list[np.ndarray], labels: np.ndarray, epochs: int = 60, rate: float = 0.1,
-                decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
-    """Fit by mini-batch gradient steps with a step size per weight.
+def choose_terms(seen: np.ndarray, hits: np.ndarray, n: float, toxic: float) -> np.ndarray:
+    """The buckets that get weights, in order: those whose frequency differs most between the classes.
 
-    Only the terms whose frequency differs most between the classes get weights;
-    terms found in fewer than four texts never do. Toxic texts count more, by the
-    root of the classes' ratio, because they are few.
+    ``seen`` and ``hits`` count, per bucket, the texts and the toxic texts that hold
+    it, out of ``n`` and ``toxic``. Terms found in fewer than four texts are never chosen.
     """
-    n, toxic = len(labels), float(labels.sum())
-    rows = np.repeat(np.arange(n), [len(t) for t in term_sets])
-    buckets = np.concatenate(term_sets).astype(np.int64) if n else np.empty(0, np.int64)
-    seen = np.bincount(buckets, minlength=BUCKETS)
-    hits = np.bincount(buckets, labels[rows], BUCKETS)
     share = toxic / max(n, 1)
     spread = np.sqrt(np.maximum(seen * share * (1 - share) * (1 - seen / max(n, 1)), 1e-9))
     contrast = np.where(seen >= 4, np.abs(hits - seen * share) / spread, 0)
     chosen = np.argsort(-contrast, kind="stable")[:MAX_TERMS]
-    chosen = np.sort(chosen[contrast[chosen] >= 4])
-    slot = np.full(BUCKETS, -1, np.int32)
-    slot[chosen] = np.arange(len(chosen))
-    slots = slot[buckets]
-    rows, slots = rows[slots >= 0], slots[slots >= 0]
+    return np.sort(chosen[contrast[chosen] >= 4])
+
+
+def fit_machine(chosen: np.ndarray, slot_sets: list[np.ndarray], labels: np.ndarray, epochs: int = 60,
+                rate: float = 0.1, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
+    """Fit by mini-batch gradient steps with a step size per weight.
+
+    ``slot_sets`` holds, per text, the places in ``chosen`` of its terms. Toxic texts
+    count more, by the root of the classes' ratio, because they are few.
+    """
+    n, toxic = len(labels), float(labels.sum())
+    rows = np.repeat(np.arange(n), [len(s) for s in slot_sets])
+    slots = np.concatenate(slot_sets).astype(np.int64) if n else np.empty(0, np.int64)
 
     rng = np.random.default_rng(seed)
     size = len(chosen)
@@ -147,30 +148,55 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SA
     """Learn from the whole texts of at most ``sample_rows`` labelled documents.
 
     The sample is the same on every run: the labelled ids with the smallest
-    hashes. Tasks turn the texts into terms; only those reach the driver. Rows
-    with a null label and labels without a document are left out. With none left,
-    the model finds nothing toxic.
+    hashes. Tasks count its terms and then look up the chosen ones, so that the
+    driver gets one count per bucket and a few numbers per text. Rows with a null
+    label and labels without a document are left out. With none left, the model
+    finds nothing toxic.
     """
-    chosen = (
+    chosen_rows = (
         labels.filter(F.col(label_col).isNotNull())
         .select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows)
     )
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    # The sample has at most sample_rows rows of two numbers, so it may be broadcast.
+    sample = (
+        docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+        .join(F.broadcast(chosen_rows), "doc_id").select(F.col("doc_id").cast("string"), "label", "text")
+    )
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts and toxic texts per bucket; bucket -1 counts all texts."""
+        seen, hits = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
         for batch in batches:
-            terms = [t.tobytes() for t in text_terms(batch.column("text").to_pylist())]
+            for terms, label in zip(text_terms(batch.column("text").to_pylist()), batch.column("label").to_pylist()):
+                at = np.append(terms.astype(np.int64), -1)
+                seen[at] += 1
+                hits[at] += label
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.where(used == BUCKETS, -1, used), pa.int32()), pa.array(seen[used]), pa.array(hits[used])],
+            names=["bucket", "seen", "hits"])
+
+    counts = (
+        sample.mapInArrow(count, "bucket int, seen double, hits double")
+        .groupBy("bucket").agg(F.sum("seen").alias("seen"), F.sum("hits").alias("hits"))
+        .filter("seen >= 4 or bucket = -1").toArrow()
+    )
+    seen, hits = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
+    bucket = counts.column("bucket").to_numpy()
+    seen[bucket], hits[bucket] = counts.column("seen").to_numpy(), counts.column("hits").to_numpy()
+    chosen = choose_terms(seen[:-1], hits[:-1], seen[-1], hits[-1])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = slot_memo({int(b): k for k, b in enumerate(chosen)})
+        for batch in batches:
+            slots = [_numbers_of(text, memo).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("label"), pa.array(terms, pa.binary())], names=["doc_id", "label", "terms"])
+                [batch.column("doc_id"), batch.column("label"), pa.array(slots, pa.binary())], names=["doc_id", "label", "slots"])
 
-    # ``chosen`` has at most sample_rows rows of two numbers, so it may be broadcast.
-    found = (
-        texts.join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("string"), "label", "text")
-        .mapInArrow(extract, "doc_id string, label double, terms binary").toArrow().to_pandas()
-    )
-    found = found.sort_values(["doc_id", "label"], kind="stable")
-    return fit_machine([np.frombuffer(t, "<u4") for t in found["terms"]], found["label"].to_numpy(float))
+    found = sample.mapInArrow(look_up, "doc_id string, label double, slots binary").toArrow().to_pandas()
+    found = found.sort_values(["doc_id", "label", "slots"], kind="stable")
+    return fit_machine(chosen, [np.frombuffer(s, "<u4") for s in found["slots"]], found["label"].to_numpy(float))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str = "text") -> DataFrame:
@@ -185,7 +211,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str =
                          StructField("toxic_pred", IntegerType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = shared.value.slot_memo()
+        memo = slot_memo(shared.value.slots)
         for batch in batches:
             found = shared.value.score(batch.column(text_col).to_pylist(), memo)
             yield pa.RecordBatch.from_arrays(
