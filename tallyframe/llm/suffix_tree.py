@@ -152,7 +152,7 @@ def fit_suffix_tree(texts: DataFrame, alone: np.ndarray, tokens: int) -> SuffixT
         def count(batches: Iterator[pa.RecordBatch], length: int = length, shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-                for part in text_parts(batch, "symbols"):
+                for part in text_parts(batch, "symbols", 2_000_000):
                     symbols, before, depth = _histories([np.frombuffer(t, np.uint16) for t in part.column("symbols").to_pylist()])
                     use = depth >= length
                     if shared.value is not None:
@@ -246,7 +246,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_parts(whole, "symbols"):
+            for batch in text_parts(whole, "symbols", 2_000_000):
                 texts = [np.frombuffer(t, np.uint16) for t in batch.column("symbols").to_pylist()]
                 starts = np.r_[0, np.cumsum([len(t) for t in texts])[:-1]]
                 logs = np.add.reduceat(np.log10(tree.value.chances(*_histories(texts))), starts)

@@ -7,6 +7,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,16 +47,16 @@ def id_fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
-def text_parts(batch: pa.RecordBatch, text_col: str, chars: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about ``chars`` bytes together.
+def text_parts(batch: pa.RecordBatch, text_col: str, size: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts hold about ``size`` bytes together.
 
     Array work on a part then needs bounded memory, however long single texts are.
     """
-    column = batch.column(text_col)
-    sizes = np.cumsum([0 if t is None else len(t) for t in utf8(column)])
+    lengths = pc.fill_null(pc.binary_length(batch.column(text_col)), 0)
+    sizes = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         done = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, done + chars, side="right")))
+        stop = max(start + 1, int(np.searchsorted(sizes, done + size, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
