@@ -119,7 +119,7 @@ def fit_profile_clusters(
     k: int = 4,
     seed: int = 1,
     partitions: int | None = None,
-    max_iter: int = 100,
+    max_iter: int = 1000,
     tol: float = 1e-9,
     retries: int = 3,
 ) -> ProfileClusters:
@@ -128,7 +128,8 @@ def fit_profile_clusters(
     Profiles with a null feature are left out. Fewer than ``k`` distinct points
     is an error. The fit iterates until the centres stop moving (``tol``), so
     each centre is the mean of its members. Should a fit leave a cluster empty,
-    it is repeated with the next seed, at most ``retries`` times. Without
+    it is repeated with the next seed, at most ``retries`` times. A fit whose
+    centres still move after ``max_iter`` rounds is an error. Without
     ``partitions`` the partitioning follows the number of profiles.
     """
     features = tuple(features)
@@ -146,6 +147,8 @@ def fit_profile_clusters(
             model = KMeans(
                 k=k, seed=seed + attempt, maxIter=max_iter, tol=tol, featuresCol="_features"
             ).fit(train)
+            if model.summary.numIter >= max_iter:
+                raise ValueError(f"k-means with k={k} did not converge in {max_iter} rounds")
             centers = tuple(sorted(tuple(float(x) for x in c) for c in model.clusterCenters()))
             fitted = ProfileClusters(features=features, centers=centers, seed=seed + attempt)
             if len(centers) == k and _all_clusters_used(fitted, complete):

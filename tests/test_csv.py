@@ -132,6 +132,25 @@ def test_rows_per_file_and_table_load(spark, tmp_path):
         csv_jobs.tickets_to_table(spark, str(tmp_path / "in"), str(tmp_path / "table"))
 
 
+@pytest.mark.parametrize("job", [csv_jobs.busiest_hours_inferred, csv_jobs.busiest_hours_declared])
+def test_busiest_hours_from_files_keep_leading_zeros(spark, tmp_path, job):
+    names = [c for _, c, _ in TICKET_FIELDS]
+    at = names.index("violation_time")
+    rows = [",".join(t if i == at else "1" for i in range(len(names))) for t in ("0915", "0925", "1405", "0935", "1415", "2300")]
+    write_lines(tmp_path, "tickets.csv", [",".join(h for h, _, _ in TICKET_FIELDS), *rows])
+    assert [tuple(r) for r in job(spark, str(tmp_path), 2).collect()] == [("095", 3), ("145", 2)]
+
+
+def test_shots_per_player_and_table_cover_every_file(spark, tmp_path):
+    write_lines(tmp_path / "in", "a.csv", ["player_id,player_name", "7,ash", "7,ash", "8,bo"])
+    write_lines(tmp_path / "in", "b.csv", ["player_id,player_name", "7,Ash", ",cy"])
+    counts = csv_jobs.shots_per_player(spark, str(tmp_path / "in")).collect()
+    assert {tuple(r) for r in counts} == {(7, 3), (8, 1), (None, 1)}
+    table = csv_jobs.shots_to_table(spark, str(tmp_path / "in"), str(tmp_path / "table"))
+    assert sorted((r.player_id or 0, r.player_name) for r in table.collect()) == [
+        (0, "cy"), (7, "Ash"), (7, "ash"), (7, "ash"), (8, "bo")]
+
+
 def test_player_clusters_from_files_give_report_profiles_and_centres(spark, data_dir, tmp_path):
     folder = str(tmp_path / "shots")
     shots = spark.read.parquet(str(data_dir / "sf0.01" / "shot_logs.parquet"))

@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.operators import label_agreement
+from tallyframe.operators import fit_profile_clusters, label_agreement
 from tallyframe.plans import shots
 from tallyframe.sources.schemas import shot_log_schema
 from tests.reference import assert_matches_reference
@@ -60,6 +60,12 @@ def test_clustering_rejects_too_few_complete_profiles(spark):
         shots.fit_player_clusters(shot_frame(spark, EDGE_SHOTS))
 
 
+def test_clustering_reports_a_fit_that_did_not_converge(spark):
+    points = spark.createDataFrame([(i, float(i * i % 97)) for i in range(200)], "id int, x double")
+    with pytest.raises(ValueError, match="did not converge"):
+        fit_profile_clusters(points, "id", ["x"], k=4, max_iter=1)
+
+
 def test_name_variants_sort_names_by_code_point(spark):
     rows = [(7, "zoe", 1.0, 1.0, 1.0, "made"), (7, "Zoë", 1.0, 1.0, 1.0, "made"), (7, None, 1.0, 1.0, 1.0, "made"),
             (7, "zoe", 1.0, 1.0, 1.0, "made"), (8, "al", 1.0, 1.0, 1.0, "made")]
