@@ -19,6 +19,9 @@ from tallyframe.llm.groups import matrix, solve_groups
 from tallyframe.llm.store import stored
 
 PIVOTS = 128
+#: Pivots are chosen among about this many vectors, and none is closer to another than this cosine.
+SAMPLE = 4096
+APART = 0.8
 NEAREST = 8
 MIN_SHARED = 2
 BLOCK_ROWS = 2048
@@ -43,6 +46,26 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
 
 
+def choose_pivots(sample: list[np.ndarray]) -> np.ndarray:
+    """Up to ``PIVOTS`` vectors of ``sample``, each at length 1 and padded with zeros to the longest.
+
+    A vector too close to a chosen one is passed over. Otherwise a large group of
+    near copies would supply many almost equal pivots, which its members rank by
+    chance and so share too rarely.
+    """
+    chosen = np.zeros((PIVOTS, max(map(len, sample), default=0)))
+    count = 0
+    for v in sample:
+        v = v / np.abs(v).max()
+        v /= np.sqrt(v @ v)
+        if not (chosen[:count, :len(v)] @ v >= APART).any():
+            chosen[count, :len(v)] = v
+            count += 1
+            if count == PIVOTS:
+                break
+    return chosen[:count]
+
+
 def describe_vectors(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Add ``unit`` (length 1), ``nearest`` (numbers of the nearest pivots, nearest first) to ``vectors``."""
     count = min(NEAREST, len(pivots))
@@ -104,23 +127,24 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
     their cosine is at least ``threshold``. ``component_id`` is the smallest id
     reachable by links and ``kept`` marks that row. Vectors that are null, empty or
     zero, or hold null or non-finite components, link with nothing. Of rows that
-    repeat an id one is used. The pivots are the ``PIVOTS`` vectors with the
-    smallest hashes; every vector is indexed. Lists longer than ``BLOCK_ROWS`` are
+    repeat an id one is used. The pivots come from the about ``SAMPLE`` vectors with
+    the smallest hashes; every vector is indexed. Lists longer than ``BLOCK_ROWS`` are
     searched in pairs of blocks, so that no task holds a whole long list.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(group_col).cast("long").alias("grp"),
-                          F.col(vector_col).cast("array<double>").alias("vector")).dropDuplicates(["id"])
-    valid = rows.filter(F.col("grp").isNotNull() & usable(F.col("vector")) & F.exists("vector", lambda x: x != 0))
-    sample = valid.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").collect()
+    given = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(group_col).cast("long").alias("grp"),
+                           F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = given.dropDuplicates(["id"])
+    comparable = F.col("grp").isNotNull() & usable(F.col("vector")) & F.exists("vector", lambda x: x != 0)
+    valid = rows.filter(comparable)
+    valid_ids = given.filter(comparable).agg(F.approx_count_distinct("id")).first()[0]
+    spread = F.xxhash64("id")
+    share = min(1.0, SAMPLE / max(1, valid_ids))
+    sample = valid.filter(spread <= min(2**63 - 1, int(share * 2**64) - 2**63)).orderBy(spread, "id").select("vector").toArrow()
     everyone = rows.select("id")
-    if not sample:
+    if not len(sample):
         return everyone.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
                                F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    width = max(len(r.vector) for r in sample)
-    pivots = np.zeros((len(sample), width))
-    for k, r in enumerate(sample):
-        v = np.array(r.vector) / np.abs(r.vector).max()
-        pivots[k, :len(v)] = v / np.sqrt(v @ v)
+    pivots = choose_pivots([v.values.to_numpy() for v in sample.column("vector")])
 
     described = stored(describe_vectors(valid, pivots), "pivot-permutations")
     entries = described.select("id", "grp", F.size("unit").alias("width"), "unit", "nearest", F.explode("nearest").alias("pivot"))

@@ -131,6 +131,17 @@ def test_duplicate_vectors_match_brute_force(spark, monkeypatch):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_a_large_group_of_noisy_copies_keeps_its_links(spark):
+    rng = np.random.default_rng(12)
+    vectors = rng.normal(size=(3000, 64))
+    vectors[:1800] = vectors[0] + rng.normal(scale=0.22, size=(1800, 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.93).sum() - len(units)
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], VECTORS)
+    found = pivots.near_duplicate_vectors(df).agg(F.sum("n_links")).first()[0]
+    assert 0.95 * links <= found <= links and links > 1_000_000
+
+
 def test_top_matches_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(bitslices, "BLOCK_ROWS", 50)
     rows = odd_vectors(np.random.default_rng(4))
