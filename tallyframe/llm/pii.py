@@ -25,13 +25,19 @@ _SECRET_SIGN = r"""[=:]\s{0,3}["']?"""
 
 EMAIL = r"\b[\w.%+-]{1,64}+@[A-Za-z0-9](?:[A-Za-z0-9.-]{0,251}[A-Za-z0-9])?\.[A-Za-z]{2,24}"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3}[ .-]\d{4}(?![\w-])"
+PHONE_IN_NUMBERS = r"(?<!\d)" + PHONE.removeprefix(r"(?<![\w+])")
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
+#: Numbers in a row, with at least nine digits. What they hold is told apart afterwards.
+_GROUP = r"[+(]{0,2}\d++\)?(?!-?[^\W\d])"
+NUMBERS = rf"(?<!\w|\w-)(?=[+(]{{0,2}}\d(?:\)?[ .,/-]?[+(]{{0,2}}\d){{8}}){_GROUP}(?:[ .,/-]?{_GROUP})*+"
+#: Usual ways to write a card number, then any grouping by three digits and more.
+CARDS = (r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{13,19}")
+GROUPED_CARDS = tuple(rf"(?=\d{{3}})\d(?:(?:[ -](?=\d{{3}}))?\d){{{n - 1}}}" for n in range(19, 12, -1))
 SECRET = (rf"{_SECRET_SIGN}(?<=(?i:token|secret|password|api[_-]?key)\s{{0,3}}{_SECRET_SIGN})"
           r"[A-Za-z0-9_/+=-]{8,256}")
 NAME = rf"(?<!\p{{L}}){_TITLE}\p{{Lu}}\p{{Ll}}{{1,30}}(?: \p{{Lu}}\p{{Ll}}{{1,30}})?"
 #: One look at the next character spares most positions the alternatives.
-WITHOUT_EMAIL = rf"(?=[\d+(=:MHSFГ])(?:{CARD}|{PHONE}|{ADDRESS}|{SECRET}|{NAME})"
+WITHOUT_EMAIL = rf"(?=[\d+(=:MHSFГ])(?:{NUMBERS}|{PHONE}|{ADDRESS}|{SECRET}|{NAME})"
 WITH_EMAIL = rf"{EMAIL}|{WITHOUT_EMAIL}"
 
 #: Name parts, by script: sixteen syllables, then endings by kind of name.
@@ -50,25 +56,49 @@ _ENDINGS = {
 MAX_ATTEMPTS = 64
 
 
-def _parts(span: Column) -> Column:
-    """What has to be replaced in a found span: an array of (kind, value), in order."""
+def _part(kind: Column | str, value: Column) -> Column:
+    return F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), value.alias("value"))
+
+
+def _number_parts(span: Column) -> Column:
+    """The addresses, cards and telephone numbers in a row of numbers, and what is between them.
+
+    Each find is put between a letter and a semicolon, which rows of numbers do not
+    hold. A find inside an earlier one does not count.
+    """
+    free = r"(?![^A-Z]*;)"
+
+    def with_cards(marked: Column, layouts: tuple[str, ...]) -> Column:
+        every = F.flatten(F.array(*[F.regexp_extract_all(marked, F.lit(rf"(?<![\d+])(?=({layout})(?!\d))"), F.lit(1))
+                                    for layout in layouts]))
+        valid = F.filter(every, lambda card: F.call_function("luhn_check", F.regexp_replace(card, "[^0-9]", "")))
+        return F.aggregate(valid, marked, lambda text, card: F.regexp_replace(
+            text, F.concat(F.lit(r"(?<![\d+])"), card, F.lit(r"(?!\d)" + free)), F.lit("C$0;")))
+
+    marked = with_cards(F.regexp_replace(span, ADDRESS, "A$0;"), CARDS)
+    marked = with_cards(F.regexp_replace(marked, PHONE_IN_NUMBERS + free, "P$0;"), GROUPED_CARDS)
+    # A whole row that passes the check is a card in any grouping.
+    digits = F.regexp_replace(span, "[^0-9]", "")
+    whole = span.rlike(r"^\d(?:[ -]?\d){12,18}$") & (marked == span) & F.call_function("luhn_check", digits)
+    marked = F.when(whole, F.concat(F.lit("C"), span, F.lit(";"))).otherwise(marked)
+    kind = lambda found: (F.when(found.startswith("C"), "card").when(found.startswith("P"), "phone")
+                          .when(found.startswith("A"), "address").otherwise("none"))
+    return F.transform(F.regexp_extract_all(marked, F.lit("[A-Z][^;]*;|[^A-Z]+"), F.lit(0)),
+                       lambda found: _part(kind(found), F.regexp_replace(found, "[A-Z;]", "")))
 
-    def part(kind: Column | str, value: Column) -> Column:
-        return F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), value.alias("value"))
 
+def _parts(span: Column) -> Column:
+    """A found span cut into an array of (kind, value), in order. Kind "none" stays as it is."""
+    title, sign = F.regexp_extract(span, "^" + _TITLE, 0), F.regexp_extract(span, "^" + _SECRET_SIGN, 0)
     named = F.regexp_replace(span, "^" + _TITLE, "")
     first, last = F.split_part(named, F.lit(" "), F.lit(1)), F.split_part(named, F.lit(" "), F.lit(2))
     gender = F.when(span.rlike(rf"^(?:{_MALE})\b"), "male").otherwise("female")
-    digits = F.regexp_replace(span, "[^0-9]", "")
     return (
-        F.when(span.rlike("^" + _TITLE), F.when(last == "", F.array(part("family", first)))
-               .otherwise(F.array(part(gender, first), part("family", last))))
-        .when(span.rlike("^" + _SECRET_SIGN), F.array(part("secret", F.regexp_replace(span, "^" + _SECRET_SIGN, ""))))
-        .when(span.contains("@"), F.array(part("email", span)))
-        .when(span.rlike(r"^\d+(\.\d+){3}$"), F.array(part("address", span)))
-        .when(span.rlike(rf"^{PHONE}$"), F.array(part("phone", span)))
-        .when(F.call_function("luhn_check", digits), F.array(part("card", span)))
-        .otherwise(F.array(part("none", span)))
+        F.when(title != "", F.when(last == "", F.array(_part("none", title), _part("family", first)))
+               .otherwise(F.array(_part("none", title), _part(gender, first), _part("none", F.lit(" ")), _part("family", last))))
+        .when(sign != "", F.array(_part("none", sign), _part("secret", F.regexp_replace(span, "^" + _SECRET_SIGN, ""))))
+        .when(span.contains("@"), F.array(_part("email", span)))
+        .otherwise(_number_parts(span))
     )
 
 
@@ -173,13 +203,10 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     parts = distinct.select("span", F.posexplode(_parts(F.col("span"))).alias("at", "part")).select("span", "at", "part.*")
     parts = stored(parts, "found-entities")
     table = surrogate_table(parts.filter("kind <> 'none'").select("kind", "value").distinct(), key)
-    span = F.col("span")
-    kept = F.when(span.rlike("^" + _TITLE), F.regexp_extract(span, "^" + _TITLE, 0)).otherwise(
-        F.regexp_extract(span, "^" + _SECRET_SIGN, 0))
     replaced = (
         parts.join(table, ["kind", "value"], "left")
         .groupBy("span").agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("surrogate", "value").alias("new")))).alias("news"))
-        .select("span", F.concat(kept, F.array_join(F.col("news.new"), " ")).alias("new"))
+        .select("span", F.array_join(F.col("news.new"), "").alias("new"))
     )
     replaced = stored(replaced, "replaced-spans")
     news = (

@@ -241,6 +241,19 @@ def test_personal_data_is_replaced_consistently(spark):
     assert again[1] != new
 
 
+def test_cards_and_telephones_beside_other_numbers_are_replaced(spark):
+    # All numbers are made up.
+    hidden = {"4539 1488 0343 6467 12/27": "4539 1488 0343 6467", "Order 123456 555-123-4567": "555-123-4567",
+              "2027 12 4539 1488 0343 6467": "4539 1488 0343 6467", "4539148803436467 123": "4539148803436467",
+              "7 192.168.100.200": "192.168.100.200", "45391488 03436467 12/27": "45391488 03436467"}
+    found = pii.replace_personal_data(documents(spark, list(hidden)), "key").orderBy("doc_id").collect()
+    for (text, real), row in zip(hidden.items(), found):
+        before, after = text.split(real)
+        assert row.text.startswith(before) and row.text.endswith(after) and real not in row.text, (text, row.text)
+    plain = ["2024-01-15 12:30:45", "1 2 3 4 5 6 7 8 9 10 11 12", "3.14159265358979", "x" + "1 2" * 20_000]
+    assert [r.text for r in pii.replace_personal_data(documents(spark, plain), "key").orderBy("doc_id").collect()] == plain
+
+
 def test_surrogates_stay_distinct_when_the_format_is_small(spark):
     values = [f"1.1.1.{i}" for i in range(1, 200)]
     names = [f"Name{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
