@@ -25,17 +25,32 @@ _SECRET_SIGN = r"""[=:]\s{0,3}["']?"""
 
 EMAIL = r"\b[\w.%+-]{1,64}+@[A-Za-z0-9](?:[A-Za-z0-9.-]{0,251}[A-Za-z0-9])?\.[A-Za-z]{2,24}"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3}[ .-]\d{4}(?![\w-])"
-PHONE_IN_NUMBERS = r"(?<!\d)" + PHONE.removeprefix(r"(?<![\w+])")
+#: Telephone numbers in a row of numbers: international ones, then national ones of
+#: the United States, Germany, France, Russia and Spain. Ten digits in a row count too.
+PHONE_IN_NUMBERS = "(?:" + "|".join((
+    r"(?<!\d)\+(?:[17](?:[ ./()-]{0,2}\d){10}|3[34](?:[ ./()-]{0,2}\d){9}|[1-9](?:[ ./()-]{0,2}\d){7,14})(?!\d)",
+    r"(?<!\d)" + PHONE.removeprefix(r"(?<![\w+])"),
+    r"\(\d{2,5}\) ?\d(?:[ .-]?\d){5,8}(?!\d)",
+    r"(?<!\d)0[1-9](?<gap>[ .-])\d{2}(?:\k<gap>\d{2}){3}(?!\d)",
+    r"(?<!\d|\d[.,])0[1-9]\d{1,3}[ /.-]?\d(?:[ -]?\d){4,7}(?!\d|\.\d)",
+    r"(?<!\d|\d[.,])8[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d{2}[ -]?\d{2}(?!\d|\.\d)",
+    r"(?<!\d|\d[.,])[679]\d{2}(?:(?:[ -]\d{3}){2}|[ -]\d{3}(?:[ -]\d{2}){3}|(?:[ -]\d{2}){3})(?!\d|\.\d)",
+    r"(?<!\d|\d[.,])1?[2-9]\d{9}(?!\d|\.\d)",
+)) + ")"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
 #: Numbers in a row, with at least nine digits. What they hold is told apart afterwards.
 _GROUP = r"[+(]{0,2}\d++\)?(?!-?[^\W\d])"
 NUMBERS = rf"(?<!\w|\w-)(?=[+(]{{0,2}}\d(?:\)?[ .,/-]?[+(]{{0,2}}\d){{8}}){_GROUP}(?:[ .,/-]?{_GROUP})*+"
 #: Usual ways to write a card number, then any grouping by three digits and more.
-CARDS = (r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{13,19}")
+CARDS = (r"\d{4}(?:[ -]\d{4}){3}", r"\d{8}[ -]\d{8}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{13,19}")
 GROUPED_CARDS = tuple(rf"(?=\d{{3}})\d(?:(?:[ -](?=\d{{3}}))?\d){{{n - 1}}}" for n in range(19, 12, -1))
-SECRET = (rf"{_SECRET_SIGN}(?<=(?i:token|secret|password|api[_-]?key)\s{{0,3}}{_SECRET_SIGN})"
-          r"[A-Za-z0-9_/+=-]{8,256}")
-NAME = rf"(?<!\p{{L}}){_TITLE}\p{{Lu}}\p{{Ll}}{{1,30}}(?: \p{{Lu}}\p{{Ll}}{{1,30}})?"
+#: A secret runs to its closing quote or to white space, without closing punctuation.
+#: Masks such as "********" hold nothing to replace.
+SECRET = (rf"""{_SECRET_SIGN}(?<=(?i:token|secret|password|api[_-]?key)["']?\s{{0,3}}{_SECRET_SIGN})"""
+          r"""(?=[^\s"']{8})(?=(?:[^\s"'A-Za-z0-9]*+[A-Za-z0-9]){4})[^\s"']*[^\s"'.,;:!?)\]}]""")
+_NAME_PART = r"\p{Lu}(?:\.(?= ?\p{Lu})|(?:['’]\p{Lu})?\p{L}+(?:['’-]\p{Lu}\p{L}+)*+)"
+_PARTICLE = "(?:von|van|der|den|de|del|la|le|di|du|zu) "
+NAME = rf"(?<!\p{{L}}){_TITLE}{_NAME_PART}(?: (?:{_PARTICLE}){{0,3}}{_NAME_PART})*+"
 #: One look at the next character spares most positions the alternatives.
 WITHOUT_EMAIL = rf"(?=[\d+(=:MHSFГ])(?:{NUMBERS}|{PHONE}|{ADDRESS}|{SECRET}|{NAME})"
 WITH_EMAIL = rf"{EMAIL}|{WITHOUT_EMAIL}"
@@ -87,15 +102,23 @@ def _number_parts(span: Column) -> Column:
                        lambda found: _part(kind(found), F.regexp_replace(found, "[A-Z;]", "")))
 
 
+def _name_parts(span: Column) -> Column:
+    """The title, then each name; what follows the last space is the family name."""
+    title = F.regexp_extract(span, "^" + _TITLE, 0)
+    gender = F.when(span.rlike(rf"^(?:{_MALE})\b"), "male").otherwise("female")
+    pieces = F.split(F.regexp_replace(span, "^" + _TITLE, ""), " ")
+    cut = F.transform(pieces, lambda piece, at: F.transform(
+        F.regexp_extract_all(piece, F.lit("-|[^-]+"), F.lit(0)),
+        lambda name: _part(F.when(~name.rlike(r"^\p{Lu}"), "none").when(at == F.size(pieces) - 1, "family").otherwise(gender), name)))
+    spaced = F.transform(cut, lambda names, at: F.when(at == 0, names).otherwise(F.concat(F.array(_part("none", F.lit(" "))), names)))
+    return F.concat(F.array(_part("none", title)), F.flatten(spaced))
+
+
 def _parts(span: Column) -> Column:
     """A found span cut into an array of (kind, value), in order. Kind "none" stays as it is."""
-    title, sign = F.regexp_extract(span, "^" + _TITLE, 0), F.regexp_extract(span, "^" + _SECRET_SIGN, 0)
-    named = F.regexp_replace(span, "^" + _TITLE, "")
-    first, last = F.split_part(named, F.lit(" "), F.lit(1)), F.split_part(named, F.lit(" "), F.lit(2))
-    gender = F.when(span.rlike(rf"^(?:{_MALE})\b"), "male").otherwise("female")
+    sign = F.regexp_extract(span, "^" + _SECRET_SIGN, 0)
     return (
-        F.when(title != "", F.when(last == "", F.array(_part("none", title), _part("family", first)))
-               .otherwise(F.array(_part("none", title), _part(gender, first), _part("none", F.lit(" ")), _part("family", last))))
+        F.when(span.rlike("^" + _TITLE), _name_parts(span))
         .when(sign != "", F.array(_part("none", sign), _part("secret", F.regexp_replace(span, "^" + _SECRET_SIGN, ""))))
         .when(span.contains("@"), F.array(_part("email", span)))
         .otherwise(_number_parts(span))

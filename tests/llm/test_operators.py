@@ -254,6 +254,26 @@ def test_cards_and_telephones_beside_other_numbers_are_replaced(spark):
     assert [r.text for r in pii.replace_personal_data(documents(spark, plain), "key").orderBy("doc_id").collect()] == plain
 
 
+def test_personal_data_is_replaced_to_its_end(spark):
+    # All names, numbers and secrets are made up.
+    phones = ["+49 30 1234567", "+33 1 23 45 67 89", "+7 912 345-67-89", "(555)123-4567", "5551234567", "01 23 45 67 89",
+              "030 1234567", "8 (912) 345-67-89", "912 345 678"]
+    secrets = ["k3y" * 200, "eyJhbGciOi.eyJzdWIiOiI.c2lnbmF0dXJl", "p$ss!w0rd#2024"]
+    names = ["Mrs Anna Maria Schmidt", "Frau Eva Schmidt-Lang", "Herr Jan van der Berg", "Господин Иван Петрович Белов"]
+    texts = [f"Call {p}, please." for p in phones] + [f'token = "{s}".' for s in secrets] + [f"{n} is here" for n in names]
+    new = [r.text for r in pii.replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    for phone, text in zip(phones, new):
+        assert text != f"Call {phone}, please." and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"Call {phone}, please.")
+    for secret, text in zip(secrets, new[len(phones):]):
+        assert text.startswith('token = "') and text.endswith('".') and len(text) == len(f'token = "{secret}".')
+        assert not any(secret[k:k + 6] in text for k in range(len(secret) - 5))
+    for name, text in zip(names, new[-len(names):]):
+        assert text.endswith(" is here") and text.count(" ") == name.count(" ") + 2
+        assert not any(part in text for part in re.findall(r"\w+", name)[1:] if part[0].isupper())
+    masked = "password: ******** or 0.5551234567"
+    assert pii.replace_personal_data(documents(spark, [masked]), "key").first().text == masked
+
+
 def test_surrogates_stay_distinct_when_the_format_is_small(spark):
     values = [f"1.1.1.{i}" for i in range(1, 200)]
     names = [f"Name{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
