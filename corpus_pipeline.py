@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +38,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return toxicity.score_toxicity(docs, model).filter("toxic_pred = 0").select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a number of each stored row that stays the same on every read.
+
+    It is made of the row's file and its position there. Rows kept with the session
+    instead of in files are numbered by partition.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    except AnalysisException:
+        return docs.withColumn("row_key", F.monotonically_increasing_id())
+    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "_file string, _number bigint")
+    return placed.join(F.broadcast(numbers), "_file").select(
+        *docs.columns, (F.shiftleft("_number", 40) + F.col("_index")).alias("row_key"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near duplicates."""
-    groups = jaccard.near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(groups, "duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, that of the smallest id, of each group of near duplicates.
+
+    Ids may repeat or be null: every row counts by itself.
+    """
+    keyed = with_row_keys(docs)
+    groups = jaccard.near_duplicates(keyed, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    groups = stored(groups, "document-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    dropped = stored(groups.select("row_key").join(kept, "row_key", "left_anti"), "duplicates")
+    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyframe.llm import (bitslices, graph, jaccard, language, licenses, packing, pii, pivots, segmentation,
                             suffix_tree, toxicity)
 
@@ -342,6 +343,17 @@ def test_license_notices_and_their_differences(spark):
     assert rows[1].differences == [] and rows[2].differences == ["license -> licence"]
 
 
+def test_near_duplicates_are_dropped_by_row(spark, tmp_path):
+    rng = random.Random(10)
+    one, two, three, four = sentences(rng, 4, [f"w{i}" for i in range(300)], 30, 40)
+    rows = [(1, one), (1, one), (2, two), (None, two), (None, two), (3, three), (4, three), (4, four), (None, None), (None, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    for docs in (stored, stored.persist()):
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (2, two), (3, three), (4, four), (None, None), (None, None)])
+
+
 def test_empty_tables_give_empty_results(spark):
     docs, vectors = documents(spark, ["x"]).limit(0), spark.createDataFrame([], VECTORS)
     for result in (jaccard.near_duplicates(docs), packing.pack_documents(docs, tokenizer("word_bpe_49k.json")),
