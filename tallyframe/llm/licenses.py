@@ -1,14 +1,17 @@
 """License notices found by conditional compression.
 
 A block of text that holds a known notice becomes much smaller when it is
-compressed with that notice as a dictionary. Candidate blocks are compressed once
-plainly and once per template; the largest reduction ranks first. A winner is
-confirmed by comparing its wording with the template, and the differences are kept.
+compressed with that notice as a dictionary. The text around each mention of a
+license is compressed once plainly and once per template. Templates that reduce it
+enough are compared with the wording at that place, and the differences are kept.
+Line breaks and comment marks count as white space.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -35,11 +38,11 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
 )
 #: What a block must mention to be a candidate.
-CUE = r"(?i)licen[sc]e|permission is hereby|redistribution and use"
+CUE = r"(?i)licen[sc]e|permission\W{1,40}is\W{1,40}hereby|redistribution\W{1,40}and\W{1,40}use"
 MIN_REDUCTION = 0.3
 MIN_LIKENESS = 0.8
 
-_BLOCK = re.compile(r"[^\n]+")
+_BREAK = re.compile(r"\s*\n[\s#*/;%!<>|-]*")
 _CUE = re.compile(CUE)
 _TOKEN = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
@@ -62,66 +65,87 @@ class LicenseScanner:
 
         self.templates = templates
         self.words = [[w.lower() for w in _TOKEN.findall(text)] for _, text in templates]
+        self.counts = [Counter(words) for words in self.words]
+        self.cues = [sorted({len(_TOKEN.findall(text[:cue.start()])) for cue in _CUE.finditer(text)}) for _, text in templates]
+        self.width = 2 * max(len(text) for _, text in templates)  # leaves room for comment marks and indents
         options = {"level": 3, "write_content_size": False, "write_checksum": False}
         self.plain = zstandard.ZstdCompressor(**options)
         self.primed = [zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(
             text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **options) for _, text in templates]
 
     def scan(self, text: str) -> Iterator[Match]:
-        """The confirmed notice of each line that mentions a license, best template first."""
-        for block in _BLOCK.finditer(text):
-            if not _CUE.search(block[0]):
-                continue
-            for cue_start, cue_end in self._windows(block[0]):
-                match = self._best(block[0][cue_start:cue_end], block.start() + cue_start)
-                if match:
-                    yield match
-
-    def _windows(self, line: str) -> Iterator[tuple[int, int]]:
-        """Stretches around the cues of a line, wide enough for the longest template; overlapping ones are joined."""
-        width = max(len(text) for _, text in self.templates)
-        start = end = None
-        for cue in _CUE.finditer(line):
-            low, high = max(0, cue.start() - width), min(len(line), cue.end() + width)
-            if end is not None and low <= end:
-                end = high
-                continue
-            if end is not None:
-                yield start, end
-            start, end = low, high
-        if end is not None:
-            yield start, end
-
-    def _best(self, block: str, offset: int) -> Match | None:
-        data = block.lower().encode("utf-8", "surrogatepass")
+        """All confirmed notices in order, except those that overlap a better one."""
+        found = []
+        for start, end, cues in self._windows(text):
+            tokens = [(m.start() + start, m.end() + start, m[0].lower()) for m in _TOKEN.finditer(text[start:end])]
+            starts, own = [t[0] for t in tokens], [t[2] for t in tokens]
+            for cue in cues:
+                block = text[max(0, cue - self.width):cue + self.width]
+                at = max(0, bisect_right(starts, cue) - 1)
+                for k, reduction, saved in self._reductions(block):
+                    for place in self.cues[k]:
+                        match = self._compare(own, at - place, k)
+                        if match:
+                            first, last, likeness, changes = match
+                            found.append((likeness, saved, Match(self.templates[k][0], tokens[first][0], tokens[last - 1][1],
+                                                                 reduction, likeness, changes)))
+        chosen: list[Match] = []
+        taken_from: list[int] = []
+        for _, _, match in sorted(found, key=lambda f: f[:2], reverse=True):
+            at = bisect_right(taken_from, match.start)
+            if (at == 0 or chosen[at - 1].end <= match.start) and (at == len(chosen) or match.end <= chosen[at].start):
+                chosen.insert(at, match)
+                taken_from.insert(at, match.start)
+        yield from chosen
+
+    def _windows(self, text: str) -> Iterator[tuple[int, int, list[int]]]:
+        """Stretches around cues, wide enough for the longest template, with their cues; overlapping ones are joined."""
+        start, end, cues = 0, -1, []
+        for cue in _CUE.finditer(text):
+            low, high = max(0, cue.start() - self.width), min(len(text), cue.end() + self.width)
+            if cues and low > end:
+                yield start, end, cues
+                cues = []
+            if not cues:
+                start = low
+            end = high
+            cues.append(cue.start())
+        if cues:
+            yield start, end, cues
+
+    def _reductions(self, block: str) -> Iterator[tuple[int, float, int]]:
+        """Templates that make ``block`` small enough: number, share of the size saved, and bytes saved."""
+        data = _BREAK.sub(" ", block).lower().encode("utf-8", "surrogatepass")
         size = len(self.plain.compress(data))
-        reductions = []
         for k, primed in enumerate(self.primed):
             saved = size - len(primed.compress(data))
             # What the template could save at most is about its own size.
-            reductions.append((saved / min(size, len(self.templates[k][1])), saved, k))
-        found = list(_TOKEN.finditer(block))
-        own = [w[0].lower() for w in found]
-        confirmed = []
-        for reduction, saved, k in sorted(reductions, reverse=True):
-            if reduction < MIN_REDUCTION:
-                break
-            words = self.words[k]
-            matcher = SequenceMatcher(None, own, words, autojunk=False)
-            runs = [m for m in matcher.get_matching_blocks() if m.size]
-            if not runs:
-                continue
-            # A changed word at either end belongs to the notice too.
-            first = max(0, runs[0].a - runs[0].b)
-            last = min(len(own), runs[-1].a + len(words) - runs[-1].b)
-            matcher.set_seq1(own[first:last])
-            likeness = 2 * sum(m.size for m in runs) / (last - first + len(words))
-            if likeness >= MIN_LIKENESS:
-                changes = [f"{' '.join(words[b1:b2])} -> {' '.join(own[first + a1:first + a2])}"
-                           for tag, a1, a2, b1, b2 in matcher.get_opcodes() if tag != "equal"]
-                confirmed.append((likeness, saved, Match(self.templates[k][0], offset + found[first].start(),
-                                                         offset + found[last - 1].end(), reduction, likeness, changes)))
-        return max(confirmed, key=lambda c: c[:2])[2] if confirmed else None
+            reduction = saved / min(size, len(self.templates[k][1]))
+            if reduction >= MIN_REDUCTION:
+                yield k, reduction, saved
+
+    def _compare(self, own: list[str], begin: int, k: int) -> tuple[int, int, float, list[str]] | None:
+        """The notice of template ``k`` that begins near word ``begin``: its words, likeness and differences."""
+        words = self.words[k]
+        slack = 1 + len(words) // 4
+        low = max(0, begin - slack)
+        near = own[low:max(0, begin + len(words) + slack)]
+        if 2 * (self.counts[k] & Counter(near)).total() < MIN_LIKENESS * len(words):
+            return None
+        matcher = SequenceMatcher(None, near, words, autojunk=False)
+        runs = [m for m in matcher.get_matching_blocks() if m.size]
+        if not runs:
+            return None
+        # A changed word at either end belongs to the notice too.
+        first = max(0, runs[0].a - runs[0].b)
+        last = min(len(near), runs[-1].a + len(words) - runs[-1].b)
+        likeness = 2 * sum(m.size for m in runs) / (last - first + len(words))
+        if likeness < MIN_LIKENESS:
+            return None
+        matcher.set_seq1(near[first:last])
+        changes = [f"{' '.join(words[b1:b2])} -> {' '.join(near[first + a1:first + a2])}"
+                   for tag, a1, a2, b1, b2 in matcher.get_opcodes() if tag != "equal"]
+        return low + first, low + last, likeness, changes
 
 
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,

@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -343,6 +344,16 @@ def test_license_notices_and_their_differences(spark):
     assert rows[1].differences == [] and rows[2].differences == ["license -> licence"]
 
 
+def test_wrapped_and_neighbouring_license_notices_are_all_found(spark):
+    mit, bsd = licenses.TEMPLATES[3][1], licenses.TEMPLATES[6][1]
+    wrapped = ["\n".join(mark + line for line in textwrap.wrap(notice, 72)) for notice in (mit, bsd) for mark in ("", " * ", "# ")]
+    both = "Licensed under the Apache License, Version 2.0. Released under the MIT License."
+    rows = licenses.find_licenses(documents(spark, [*wrapped, both, f"{wrapped[1]}\n\n{wrapped[4]}"])).collect()
+    found = {i: [r.license for r in rows if r.doc_id == i] for i in range(1, 9)}
+    assert found == {1: ["MIT"], 2: ["MIT"], 3: ["MIT"], 4: ["BSD"], 5: ["BSD"], 6: ["BSD"], 7: ["Apache-2.0", "MIT"], 8: ["MIT", "BSD"]}
+    assert all(r.likeness == 1 for r in rows)
+
+
 def test_near_duplicates_are_dropped_by_row(spark, tmp_path):
     rng = random.Random(10)
     one, two, three, four = sentences(rng, 4, [f"w{i}" for i in range(300)], 30, 40)
