@@ -114,7 +114,7 @@ def point_counts(profiles: DataFrame, features: Sequence[str]) -> tuple[int, int
 
 def fit_profile_clusters(
     profiles: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     features: Sequence[str],
     k: int = 4,
     seed: int = 1,
@@ -122,8 +122,11 @@ def fit_profile_clusters(
     max_iter: int = 1000,
     tol: float = 1e-9,
     retries: int = 3,
+    weight: str | None = None,
 ) -> ProfileClusters:
-    """Fit k-means (Euclidean, unscaled, equal weights) on profiles with all features present.
+    """Fit k-means (Euclidean, unscaled) on profiles with all features present.
+
+    Every profile counts once, or as often as the column ``weight`` says.
 
     Profiles with a null feature are left out. Fewer than ``k`` distinct points
     is an error. The fit iterates until the centres stop moving (``tol``), so
@@ -139,13 +142,14 @@ def fit_profile_clusters(
         raise ValueError(f"k-means with k={k} needs at least {k} distinct complete profiles")
     if partitions is None:
         partitions = fit_partitions(points)
-    ordered = complete.repartition(partitions, key).sortWithinPartitions(key)
+    keys = [key] if isinstance(key, str) else list(key)
+    ordered = complete.repartition(partitions, *keys).sortWithinPartitions(*keys)
     train = VectorAssembler(inputCols=list(features), outputCol="_features").transform(ordered)
-    train = train.select("_features").persist()
+    train = train.select("_features", (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_weight")).persist()
     try:
         for attempt in range(retries + 1):
             model = KMeans(
-                k=k, seed=seed + attempt, maxIter=max_iter, tol=tol, featuresCol="_features"
+                k=k, seed=seed + attempt, maxIter=max_iter, tol=tol, featuresCol="_features", weightCol="_weight"
             ).fit(train)
             if model.summary.numIter >= max_iter:
                 raise ValueError(f"k-means with k={k} did not converge in {max_iter} rounds")

@@ -38,8 +38,9 @@ INFER_OPTIONS = {
 # Read-ahead buffer, in characters, of the parser used on single lines.
 LINE_BUFFER_CHARS = 16384
 
-# A double-quoted run; a doubled quote inside a cell splits it into two adjacent runs.
-QUOTED_RUN = r'"[^"]*"'
+# A quoted cell: only a quote at the start of a cell opens one, and a doubled quote
+# stays inside. The possessive repetition needs no deep recursion on long cells.
+QUOTED_CELL = r'(^|,)"(?:[^"]++|"")*+"'
 
 
 def clean_path(path: str) -> str:
@@ -72,8 +73,8 @@ def read_csv_inferred(
 def read_csv_text(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Read CSV files as text cells bound by position to ``names``.
 
-    The first line of each file is a header and is skipped; its texts never name
-    columns. Missing trailing cells are null and extra ones are dropped.
+    Blank lines (only spaces, tabs or control characters) are no rows. The first
+    other line of each file is a header and is skipped; its texts never name columns. Missing trailing cells are null and extra ones are dropped.
     """
     schema = StructType([StructField(n, StringType(), True) for n in names])
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(clean_path(path))
@@ -119,13 +120,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def field_count(line: Column | str) -> Column:
-    """Number of fields of a CSV line: the commas outside double quotes, plus one.
+    """Number of fields of a CSV line: the commas outside quoted cells, plus one.
 
-    Quoted runs are removed first; the pattern has no nested repetition, so
-    cells of any length are handled without deep recursion in the matcher.
+    Quotes within a cell that does not start with one are ordinary text.
     """
     c = F.col(line) if isinstance(line, str) else line
-    return F.size(F.split(F.regexp_replace(c, QUOTED_RUN, ""), ",", -1))
+    return F.size(F.split(F.regexp_replace(c, QUOTED_CELL, "$1"), ",", -1))
 
 
 def parse_line(line: Column | str, names: Sequence[str]) -> Column:

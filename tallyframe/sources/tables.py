@@ -9,6 +9,7 @@ SHOT_LOGS = "shot_logs"
 PLAYERS = "players"
 PARKING_VIOLATIONS = "parking_violations"
 VIOLATION_CSV_LINES = "violation_csv_lines"
+TICKET_MESSAGES = "ticket_messages"
 
 # Columns naming each stored row: its file and its position in that file.
 ROW_FILE = "_row_file"

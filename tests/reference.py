@@ -11,7 +11,7 @@ import duckdb
 import tallyframe.plans
 
 SQL_DIR = Path(tallyframe.plans.__file__).resolve().parent
-TABLES = ("shot_logs", "players", "parking_violations", "violation_csv_lines")
+TABLES = ("shot_logs", "players", "parking_violations", "violation_csv_lines", "ticket_messages")
 
 
 def reference_sql(name: str) -> str:

@@ -39,6 +39,11 @@ def test_declared_read_skips_each_header_and_empty_lines_but_keeps_repeated_head
     assert got == [("a", 1, 2, "one.csv"), ("b", 3, 4, "one.csv"), ("c", 5, 6, "two.csv"), ("x", None, None, "one.csv")]
 
 
+def test_declared_read_skips_blank_lines_before_and_after_the_header(spark, tmp_path):
+    write_lines(tmp_path, "one.csv", ["", "  \t", "x,y,z", "   ", "a,1,2", "\x01", "b,3,4"])
+    assert [tuple(r) for r in read_csv_declared(spark, str(tmp_path), SMALL_LAYOUT).collect()] == [("a", 1, 2), ("b", 3, 4)]
+
+
 def test_inferred_read_keeps_clock_times_and_codes_as_text(spark, tmp_path):
     write_lines(tmp_path, "s.csv", ["game_clock,when,n,big,d", "11:57,0915A,1,3000000000,1.5", "1:05,0910P,2,4,2.0"])
     schema = read_csv_inferred(spark, str(tmp_path)).schema.simpleString()
@@ -105,6 +110,18 @@ def test_parse_failures_report_bad_integer_cells_and_wrong_widths(spark, tmp_pat
     assert got == sorted(line2 + line3 + line4 + line5)
 
 
+def test_quotes_inside_a_cell_are_ordinary_text(spark, tmp_path):
+    header = ",".join(h for h, _, _ in TICKET_FIELDS)
+    cells = ["1" if t != "string" else "t" for _, _, t in TICKET_FIELDS]
+    inner, quoted, both = list(cells), list(cells), list(cells)
+    inner[1], inner[3] = 'ab"c', 'de"f'
+    quoted[1], quoted[3], quoted[6] = '"a, ""b"", c"', '""', '","'
+    both[1], both[3], both[42] = 'x"y', '"a,b"', '"last, one"'
+    write_lines(tmp_path, "q.csv", [header, *(",".join(c) for c in (inner, quoted, both, inner[:-1]))])
+    got = [(r.line_number, r.problem) for r in parse_failures(read_text_lines(spark, str(tmp_path))).collect()]
+    assert got == [(5, "short_line")]
+
+
 def test_long_quoted_cells_split_correctly(spark, tmp_path):
     long_cell = '"' + ", ".join(f'street ""{i}""' for i in range(3000)) + '"'
     header = ",".join(h for h, _, _ in TICKET_FIELDS)

@@ -55,6 +55,13 @@ def test_chosen_players_are_matched_numerically_from_text(spark):
         shots.chosen_player_shots(df, ["abc"])
 
 
+def test_default_players_are_in_the_log(spark, data_dir):
+    tables_dir = str(data_dir / "sf0.01")
+    for job in (shots.chosen_player_hit_rates, shots.chosen_player_rows):
+        assert job(spark, tables_dir).select("player_id").distinct().count() == 4
+    assert_matches_reference(shots.chosen_player_hit_rates(spark, tables_dir), "chosen_player_hit_rates", tables_dir)
+
+
 def test_clustering_rejects_too_few_complete_profiles(spark):
     with pytest.raises(ValueError, match="at least 4 distinct"):
         shots.fit_player_clusters(shot_frame(spark, EDGE_SHOTS))
