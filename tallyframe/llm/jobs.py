@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bitslices, jaccard, language, licenses, packing, pii, pivots, segmentation, suffix_tree, toxicity
+from tallyframe.llm import (bitslices, jaccard, language, licenses, mixing, packing, pii, pivots, segmentation, suffix_tree,
+                            toxicity)
 from tallyframe.llm.text import id_fold
 from tallyframe.sources.tables import read_table
 
@@ -91,3 +92,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity_model(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxic_score").alias("score"), F.col("toxic_pred").alias("predicted"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document goes into a mix of all sources by weight."""
+    return mixing.mix_documents(read_table(spark, tables_dir, "documents"))
