@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.groups import matrix, solve_groups
-from tallyframe.llm.pivots import usable
+from tallyframe.llm.pivots import whole_vector
 from tallyframe.llm.store import stored
 
-BLOCK_ROWS = 32_768
-BLOCK_QUERIES = 256
-LARGEST = 1 << 24
+BLOCK_ROWS = 16_384
+BLOCK_QUERIES = 2_048
 
 
 class SlicedBlock:
@@ -107,8 +106,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int
     Components become floor(scale * x); the score is their integer inner product.
     Ties go to the smaller id, and a query never matches its own id. Only vectors
     of equal length are compared. Null and empty vectors and those with null or
-    non-finite components take no part, nor do components that reach 2^24 after
-    scaling, whose scores could leave 64 bits. Columns: ``query_id``, ``rank``,
+    non-finite components take no part, nor do those whose length reaches 2^31 after
+    scaling, so that every score fits 64 bits. Columns: ``query_id``, ``rank``,
     ``vec_id``, ``score``; a query without candidates has no rows.
 
     Rows and queries meet in blocks of bounded size, each of which returns at most
@@ -117,8 +116,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int
 
     def whole(df: DataFrame) -> DataFrame:
         raw = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-        raw = raw.filter(usable(F.col("v"))).filter(F.forall("v", lambda x: F.abs(x) < LARGEST / scale))
-        return raw.select("id", F.size("v").alias("width"), F.transform("v", lambda x: F.floor(x * scale)).alias("v"))
+        return raw.select("id", F.size("v").alias("width"), whole_vector(F.col("v"), scale).alias("v")).filter("v is not null")
 
     rows, asked = stored(whole(vectors), "whole-vectors"), stored(whole(queries), "whole-queries")
     row_blocks = max(1, -(-rows.count() // BLOCK_ROWS))

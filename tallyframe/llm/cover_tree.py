@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.groups import exact_scores, matrix, solve_groups
-from tallyframe.llm.pivots import usable
+from tallyframe.llm.pivots import whole_vector
 from tallyframe.llm.store import stored
 
 SHARD_ROWS = 16_384
@@ -213,14 +213,15 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     ``positive_id``, ``rank``, ``negative_id``, ``positive_score``, ``negative_score``.
 
     Labels are integers. Rows without an id or label, and vectors that are null, empty or
-    hold null or non-finite components take no part; only vectors of equal length are
-    compared. Of rows that repeat an id, that of the smallest label and vector counts.
-    Scores beyond 64 bits are an error.
+    hold null or non-finite components take no part, nor do those whose length reaches
+    2^31 after scaling, so that scores fit 64 bits. Only vectors with equally many
+    components are compared. Of rows that repeat an id, that of the smallest label and
+    vector counts.
     """
     given = vectors.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(is_anchor, F.lit(False)).alias("asks"),
         F.col(label_col).cast("long").alias("label"), F.col(vector_col).cast("array<double>").alias("v"))
-    whole = given.filter(usable(F.col("v"))).withColumn("v", F.transform("v", lambda x: F.floor(x * scale)))
+    whole = given.withColumn("v", whole_vector(F.col("v"), scale)).filter("v is not null")
     rows = stored(whole.groupBy("id").agg(F.min(F.struct("label", "v", "asks")).alias("r")).select("id", "r.*"), "labelled-vectors")
     anchors = rows.filter("asks")
 

@@ -43,16 +43,10 @@ def matrix(column: pa.ChunkedArray, dtype=np.float64) -> np.ndarray:
 
 
 def exact_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Inner products of all rows of two integer matrices, exact.
+    """Inner products of all rows of two integer matrices, the fast way where doubles hold them exactly.
 
-    Sums that a double holds exactly take the fast way. No product or partial sum is
-    larger than the product of the two longest rows' lengths; a ValueError tells where
-    that leaves 64 bits.
+    No part of a product's sum exceeds the product of the two rows' lengths.
     """
     a, b = left.astype(np.float64), right.astype(np.float64)
-    largest = np.sqrt((a * a).sum(axis=1).max(initial=0) * (b * b).sum(axis=1).max(initial=0))
-    if largest < 2.0**52:
-        return (a @ b.T).astype(np.int64)
-    if largest < 2.0**62:
-        return left @ right.T
-    raise ValueError("vectors are too long for scores of 64 bits")
+    longest = np.sqrt((a * a).sum(axis=1).max(initial=0) * (b * b).sum(axis=1).max(initial=0))
+    return (a @ b.T).astype(np.int64) if longest < 2.0**52 else left @ right.T

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.graph import connected_components
@@ -31,7 +31,11 @@ CELLS = 24
 FIRST_CELLS = 3
 GROUPS = 128
 LEAF = 16
+#: What a block of a cell holds at most, about.
 BLOCK_SHINGLES = 1_000_000
+BLOCK_DOCUMENTS = 2_000
+#: Bits of the filter that tells scans which texts are wanted.
+FILTER_BITS = 1 << 26
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -95,16 +99,34 @@ def _signatures(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, cells array<bigint>")
 
 
-def _shingle_sets(docs: DataFrame) -> DataFrame:
+def _spot(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(FILTER_BITS))
+
+
+def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Shingle sets of all documents whose id is in ``wanted``, and of a few others.
+
+    One bit per hashed id says where the scan reads on, so that texts are never
+    shuffled. The filter has a fixed size; in a very large table it lets more through.
+    """
+    place = _spot("id") + 1  # the bitmap functions count from one
+    maps = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, own in maps:
+        bits[4096 * (part - 1):4096 * part] = np.frombuffer(own, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = word_hashes()
         for whole in batches:
+            spot = whole.column("spot").to_numpy()
+            whole = whole.filter(pa.array(shared.value[spot >> 3] >> (spot & 7) & 1 == 1))
             for batch in text_parts(whole, "text"):
                 sets = [shingles(t, memo).tobytes() for t in utf8(batch.column("text"))]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
-    return docs.mapInArrow(cut, "id bigint, shingles binary")
+    return docs.select("doc_id", "text", _spot("doc_id").alias("spot")).mapInArrow(cut, "id bigint, shingles binary")
 
 
 class CountTree:
@@ -121,11 +143,13 @@ class CountTree:
             starts = np.arange(0, len(least), LEAF)
             self.levels.append((np.maximum.reduceat(boxes, starts), np.minimum.reduceat(least, starts)))
 
-    def candidates(self, counts: np.ndarray, size: int) -> np.ndarray:
-        """Numbers of the points that may reach the threshold with the given point."""
+    def candidates(self, counts: np.ndarray, size: int, among: np.ndarray) -> np.ndarray:
+        """Numbers of the points marked in ``among`` that may reach the threshold with the given point."""
         at = np.arange(len(self.levels[-1][1]))
         for depth in range(len(self.levels) - 1, -1, -1):
             boxes, least = self.levels[depth]
+            if depth == 0:
+                at = at[among[self.order[at]]]
             bound = np.minimum(boxes[at], counts).sum(axis=1)
             at = at[reaches(bound, size, least[at])]
             if depth and len(at):
@@ -159,8 +183,10 @@ def link_block(ids: np.ndarray, components: np.ndarray, asks: np.ndarray, held:
     _, label = np.unique(components, return_inverse=True)
     links = []
     for a in np.flatnonzero(asks):
-        near = held_at[tree.candidates(counts[a], sizes[a])]
-        near = near[label[near] != label[a]]
+        others = label[held_at] != label[a]
+        if not others.any():
+            continue
+        near = held_at[tree.candidates(counts[a], sizes[a], others)]
         if not len(near):
             continue
         own = codes[first[a]:first[a + 1]]
@@ -197,10 +223,11 @@ def _shared_cells(points: DataFrame, first: int, last: int) -> DataFrame:
                            F.explode(F.slice("cells", first + 1, last - first)).alias("cell"))
     cells = (
         spread.groupBy("cell", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("volume"))
-        .groupBy("cell").agg(F.count("*").alias("components"), F.sum("volume").alias("volume"),
+        .groupBy("cell").agg(F.count("*").alias("components"), F.sum("n").alias("n"), F.sum("volume").alias("volume"),
                              F.max(F.struct("n", "component"))["component"].alias("largest"))
         .filter("components > 1")
-        .select("cell", "largest", F.ceil(F.col("volume") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        .select("cell", "largest", F.greatest(F.ceil(F.col("volume") / BLOCK_SHINGLES),
+                                              F.ceil(F.col("n") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"))
     )
     return spread.join(cells, "cell")
 
@@ -224,8 +251,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # First a few cells, each block by itself: this joins nearly all copies.
     shared = stored(_shared_cells(points, 0, CELLS).select("id").distinct(), "shingle-candidates")
-    wanted = texts.join(shared, F.col("id") == F.col("doc_id"), "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(_shingle_sets(wanted), "shingle-sets")
+    sets = _shingle_sets(texts, shared)
+    if not signed.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        sets = sets.dropDuplicates(["id"])
+    sets = stored(sets, "shingle-sets")
     block = F.pmod(F.xxhash64("id", "cell"), F.col("blocks")).cast("int")
     near = _shared_cells(points, 0, FIRST_CELLS).select(
         "cell", block.alias("block"), "id", "component", F.lit(True).alias("asks"), F.lit(True).alias("held"))

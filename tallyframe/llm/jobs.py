@@ -6,7 +6,9 @@ the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import functools
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tallyframe.llm import (bitslices, jaccard, language, licenses, mixing, pack
 from tallyframe.llm.text import id_fold
 from tallyframe.sources.tables import read_table
 
-#: Surrogates differ from key to key; a deployment sets its own, secret one.
+#: Holds the secret key of the surrogates, which differ from key to key.
 KEY_VARIABLE = "TALLYFRAME_PII_KEY"
 
 
@@ -24,8 +26,14 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@functools.cache
+def _passing_key() -> str:
+    return secrets.token_hex(32)
+
+
 def surrogate_key() -> str:
-    return os.environ.get(KEY_VARIABLE, "not-secret")
+    """The key that is set, or a random one that only this process knows."""
+    return os.environ.get(KEY_VARIABLE) or _passing_key()
 
 
 def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

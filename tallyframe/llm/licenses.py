@@ -33,12 +33,25 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    *((f"{name}-{version}", f"you can redistribute it and/or modify it under the terms of the GNU {title} as published by the Free "
+       f"Software Foundation, either version {version.removesuffix('.0')} of the License, or (at your option) any later version.")
+      for name, title, version in (
+          ("GPL", "General Public License", "2.0"), ("GPL", "General Public License", "3.0"),
+          ("LGPL", "Lesser General Public License", "2.1"), ("LGPL", "Lesser General Public License", "3.0"),
+          ("AGPL", "Affero General Public License", "3.0"))),
+    ("MIT", "This project is MIT licensed."),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
+    *((f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+    *((name, f"SPDX-License-Identifier: {name}") for name in (
+        "MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "ISC", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only",
+        "GPL-3.0-or-later", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only",
+        "AGPL-3.0-or-later", "CC0-1.0", "Unlicense")),
 )
 #: What a block must mention to be a candidate.
 CUE = r"(?i)licen[sc]e|permission\W{1,40}is\W{1,40}hereby|redistribution\W{1,40}and\W{1,40}use"
+#: Words that tell licenses apart. A notice that differs from a template in one of them is another license's.
+TELLING = re.compile(r"[a-z]*\d.*|cc|by-.*|(?:gpl|lgpl|agpl|bsd|mit|apache|isc|mpl|cc0|unlicense)(?:-.*)?"
+                     r"|gnu|general|lesser|library|affero|mozilla|eclipse|artistic|boost|academic|creative|spdx.*")
 MIN_REDUCTION = 0.3
 MIN_LIKENESS = 0.8
 
@@ -143,8 +156,10 @@ class LicenseScanner:
         if likeness < MIN_LIKENESS:
             return None
         matcher.set_seq1(near[first:last])
-        changes = [f"{' '.join(words[b1:b2])} -> {' '.join(near[first + a1:first + a2])}"
-                   for tag, a1, a2, b1, b2 in matcher.get_opcodes() if tag != "equal"]
+        changed = [(words[b1:b2], near[first + a1:first + a2]) for tag, a1, a2, b1, b2 in matcher.get_opcodes() if tag != "equal"]
+        if any(TELLING.fullmatch(word) for pair in changed for side in pair for word in side):
+            return None
+        changes = [f"{' '.join(old)} -> {' '.join(new)}" for old, new in changed]
         return low + first, low + last, likeness, changes
 
 

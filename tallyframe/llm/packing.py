@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.text import WordMemo
@@ -28,20 +28,26 @@ class WordTokenizer:
     """Token ids of whole texts for a tokenizer that never merges across white space.
 
     Each distinct word is encoded once per task. Closing punctuation is looked up
-    apart from its word, because such tokenizers split there as well.
+    apart from its word, because such tokenizers split there as well. Special tokens
+    written out in a text get their own ids, as by the tokenizer's default.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.memo = WordMemo(self._encode)
 
     def _encode(self, word: str) -> bytes:
+        if any(token in word for token in self.special):
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         core = word.rstrip("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
-        if core != word and core and (core[-1].isalpha() or core[-1].isdecimal()):
-            return self.memo[core] + self.memo[word[len(core):]]
+        if core != word and core:
+            # Lower case may end in an accent of its own, which stays with the punctuation.
+            last = core[-1].lower()[-1]
+            if last.isalpha() or last.isdecimal():
+                return self.memo[core] + self.memo[word[len(core):]]
         if word.isascii() and word.isalpha():
             ids = [t.id for t in self.tokenizer.model.tokenize(word.lower())]
         else:
@@ -145,22 +151,33 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, slack: int = 8, items_p
     ``sequence_id`` and ``offset``; a sequence's pieces follow each other without
     gaps from offset 0. A sequence with at most ``slack`` free places is finished
     where it arises. The others are merged in groups of about ``items_per_task``,
-    until one task holds them all or a level no longer saves sequences.
+    until one task holds them all or no two fit together.
+
+    Of sequences more than half full, no two do. They can only take in others, so for
+    each length as many of them go on as there are others; the rest are finished.
     """
     item = F.struct(*[F.col(f.split(":")[0].strip()) for f in PIECE.split(",")])
     bins = durable(_packed(pieces.select(F.col("length").alias("used"), F.array(item).alias("members")), capacity))
     done = [bins.filter(F.col("used") >= capacity - slack)]
     left = bins.filter(F.col("used") < capacity - slack)
-    count, tasks = left.count(), 0
-    while count > 1 and tasks != 1:
+    tasks = 0
+    while tasks != 1:
+        count, small = left.agg(F.count("*"), F.count_if(F.col("used") <= capacity // 2)).first()
+        if count < 2 or not small:
+            break
+        if count > items_per_task:
+            first = F.col("members")[0]
+            part = F.pmod(F.xxhash64(first), F.lit(16))  # a usual length may hold many
+            nth = F.row_number().over(Window.partitionBy("used", part).orderBy(first))
+            ranked = durable(left.withColumn("goes_on", (F.col("used") <= capacity // 2) | (nth <= small)))
+            done.append(ranked.filter("not goes_on").drop("goes_on"))
+            left = ranked.filter("goes_on").drop("goes_on")
+            count = left.count()
         tasks = max(1, min(-(-count // items_per_task), tasks // 2 or count))
         key = F.xxhash64(F.col("members")[0]["doc_id"], F.col("members")[0]["piece"], F.lit(tasks))
         merged = durable(_packed(left.repartition(tasks, key), capacity))
         done.append(merged.filter(F.col("used") >= capacity - slack))
         left = merged.filter(F.col("used") < capacity - slack)
-        before, count = count, left.count()
-        if merged.count() > 0.98 * before:
-            break
     for part in done:
         left = left.unionByName(part)
     numbered = left.select(F.monotonically_increasing_id().alias("sequence_id"), "members")

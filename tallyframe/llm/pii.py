@@ -8,11 +8,14 @@ personal data are passed through without a shuffle.
 
 Found are e-mail addresses, telephone numbers, IPv4 addresses, payment cards with
 a valid check digit, values assigned to a credential's name, and names after a
-title such as "Mrs" or "Herr".
+title such as "Mrs" or "Herr". The parts of such a name are also replaced wherever
+else the same text mentions them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +52,8 @@ GROUPED_CARDS = tuple(rf"(?=\d{{3}})\d(?:(?:[ -](?=\d{{3}}))?\d){{{n - 1}}}" for
 SECRET = (rf"""{_SECRET_SIGN}(?<=(?i:token|secret|password|api[_-]?key)["']?\s{{0,3}}{_SECRET_SIGN})"""
           r"""(?=[^\s"']{8})(?=(?:[^\s"'A-Za-z0-9]*+[A-Za-z0-9]){4})[^\s"']*[^\s"'.,;:!?)\]}]""")
 _NAME_PART = r"\p{Lu}(?:\.(?= ?\p{Lu})|(?:['’]\p{Lu})?\p{L}+(?:['’-]\p{Lu}\p{L}+)*+)"
+#: Words and what is between them, to find names that are mentioned again.
+_WORD = r"\p{L}['’]\p{Lu}\p{L}+|\p{L}+|[^\p{L}]+"
 _PARTICLE = "(?:von|van|der|den|de|del|la|le|di|du|zu) "
 NAME = rf"(?<!\p{{L}}){_TITLE}{_NAME_PART}(?: (?:{_PARTICLE}){{0,3}}{_NAME_PART})*+"
 #: One look at the next character spares most positions the alternatives.
@@ -81,7 +86,7 @@ def _number_parts(span: Column) -> Column:
     Each find is put between a letter and a semicolon, which rows of numbers do not
     hold. A find inside an earlier one does not count.
     """
-    free = r"(?![^A-Z]*;)"
+    free = r"(?![^A-Z;]{0,64};)"  # no find is longer than that
 
     def with_cards(marked: Column, layouts: tuple[str, ...]) -> Column:
         every = F.flatten(F.array(*[F.regexp_extract_all(marked, F.lit(rf"(?<![\d+])(?=({layout})(?!\d))"), F.lit(1))
@@ -102,16 +107,29 @@ def _number_parts(span: Column) -> Column:
                        lambda found: _part(kind(found), F.regexp_replace(found, "[A-Z;]", "")))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _name_parts(span: Column) -> Column:
     """The title, then each name; what follows the last space is the family name."""
     title = F.regexp_extract(span, "^" + _TITLE, 0)
     gender = F.when(span.rlike(rf"^(?:{_MALE})\b"), "male").otherwise("female")
+
+    def name_part(name: Column, is_last: Column, gender: Column) -> Column:
+        return _part(F.when(~name.rlike(r"^\p{Lu}"), "none").when(is_last, "family").otherwise(gender), name)
+
+    def names(given: Column) -> Column:
+        cut = F.transform(given["pieces"], lambda piece, at: F.transform(
+            F.regexp_extract_all(piece, F.lit("-|[^-]+"), F.lit(0)),
+            lambda name: name_part(name, at == given["last"], given["gender"])))
+        return F.flatten(F.transform(cut, lambda own, at: F.when(at == 0, own).otherwise(
+            F.concat(F.array(_part("none", F.lit(" "))), own))))
+
     pieces = F.split(F.regexp_replace(span, "^" + _TITLE, ""), " ")
-    cut = F.transform(pieces, lambda piece, at: F.transform(
-        F.regexp_extract_all(piece, F.lit("-|[^-]+"), F.lit(0)),
-        lambda name: _part(F.when(~name.rlike(r"^\p{Lu}"), "none").when(at == F.size(pieces) - 1, "family").otherwise(gender), name)))
-    spaced = F.transform(cut, lambda names, at: F.when(at == 0, names).otherwise(F.concat(F.array(_part("none", F.lit(" "))), names)))
-    return F.concat(F.array(_part("none", title)), F.flatten(spaced))
+    given = _once(pieces, lambda p: F.struct(p.alias("pieces"), (F.size(p) - 1).alias("last"), gender.alias("gender")))
+    return F.concat(F.array(_part("none", title)), _once(given, names))
 
 
 def _parts(span: Column) -> Column:
@@ -212,11 +230,11 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
 
     Whole texts are searched. The same datum gets the same surrogate in all rows;
     another ``key`` gives other surrogates. Null and empty texts pass unchanged, as
-    do digit runs that fail a card's check digit. Works for any other columns.
+    do digit runs that fail a card's check digit. Other columns may have any names.
     """
     text = F.col(text_col)
 
-    def searched(search) -> Column:
+    def searched(search, text: Column = text) -> Column:
         """Only texts with an @ pay for the search of addresses."""
         return F.when(text.contains("@"), search(WITH_EMAIL)).otherwise(search(WITHOUT_EMAIL))
 
@@ -235,13 +253,26 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     news = (
         lists.select("spans", F.posexplode("spans").alias("at", "span")).join(replaced, "span")
         .groupBy("spans").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("news"))
-        .select(F.col("spans").alias("_spans"), F.col("news.new").alias("_news"))
     )
-    news = stored(news, "replaced-lists")
+    # A name that is both a given and a family name is mentioned again as the latter.
+    named = parts.filter("kind in ('male', 'female', 'family') and length(value) > 1")
+    names = named.select("span", "kind", "value").distinct().join(table, ["kind", "value"])
+    names = lists.select("spans", F.explode(F.array_distinct("spans")).alias("span")).join(names, "span")
+    names = names.groupBy("spans", "value").agg(F.min(F.struct(F.col("kind") != "family", "surrogate"))["surrogate"].alias("surrogate"))
+    names = names.groupBy("spans").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("names"))
+    news = stored(news.join(names, "spans", "left").select("spans", F.col("news.new").alias("news"), "names"), "replaced-lists")
 
     has_any = F.coalesce(searched(text.rlike), F.lit(False))
-    hits = docs.filter(has_any).withColumn("_found", spans).join(news, F.col("_found") == F.col("_spans"))
-    rebuilt = F.array_join(F.zip_with(searched(lambda pattern: F.split(text, pattern, -1)), F.col("_news"),
-                                      lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    changed = hits.withColumn(text_col, rebuilt).select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = docs.filter(has_any).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), spans.alias("spans"))
+    hits = found.join(news, "spans")
+
+    def renamed(gap: Column) -> Column:
+        """Text between finds, with later and earlier mentions of the names in them replaced."""
+        mentions = F.transform(F.regexp_extract_all(gap, F.lit(_WORD), F.lit(0)), lambda w: F.coalesce(F.col("names")[w], w))
+        return F.when(F.col("names").isNull(), gap).otherwise(F.array_join(mentions, ""))
+
+    own = F.col("doc")[text_col]
+    rebuilt = F.array_join(F.zip_with(searched(lambda pattern: F.split(own, pattern, -1), own), F.col("news"),
+                                      lambda gap, new: F.concat(renamed(gap), F.coalesce(new, F.lit("")))), "")
+    changed = hits.select(*[(rebuilt if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns])
     return docs.filter(~has_any).unionByName(changed)

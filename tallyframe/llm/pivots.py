@@ -22,8 +22,8 @@ PIVOTS = 128
 #: Pivots are chosen among about this many vectors, and none is closer to another than this cosine.
 SAMPLE = 4096
 APART = 0.8
-NEAREST = 8
-MIN_SHARED = 2
+NEAREST = 16
+MIN_SHARED = 3
 BLOCK_ROWS = 2048
 
 
@@ -46,27 +46,46 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
 
 
-def choose_pivots(sample: list[np.ndarray]) -> np.ndarray:
-    """Up to ``PIVOTS`` vectors of ``sample``, each at length 1 and padded with zeros to the longest.
+def whole_vector(vector: Column, scale: int) -> Column:
+    """floor(scale * x) of each component, or null if the vector is not usable or too long.
 
-    A vector too close to a chosen one is passed over. Otherwise a large group of
-    near copies would supply many almost equal pivots, which its members rank by
-    chance and so share too rarely.
+    With lengths below 2^31, no inner product leaves 64 bits.
     """
-    chosen = np.zeros((PIVOTS, max(map(len, sample), default=0)))
-    count = 0
-    for v in sample:
-        v = v / np.abs(v).max()
-        v /= np.sqrt(v @ v)
-        if not (chosen[:count, :len(v)] @ v >= APART).any():
-            chosen[count, :len(v)] = v
-            count += 1
-            if count == PIVOTS:
-                break
-    return chosen[:count]
-
-
-def describe_vectors(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    scaled = F.transform(vector, lambda x: F.floor(x * scale))
+    length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x * scale) * (x * scale))
+    return F.when(usable(vector) & (length < 2.0**62 * (1 - 1e-9)), scaled)
+
+
+def _unit(vector: np.ndarray) -> np.ndarray:
+    """``vector`` at length 1; squares of very large and small components stay in range."""
+    vector = vector / np.abs(vector).max()
+    return vector / np.sqrt(vector @ vector)
+
+
+def choose_pivots(sample: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``PIVOTS`` vectors of ``sample`` as seen from its mean, and that mean.
+
+    Both are padded with zeros to the longest vector. Seen from their mean, vectors
+    that all point much the same way still differ in their nearest pivots. A vector too
+    close to a chosen one is passed over: otherwise a large group of near copies would
+    supply many almost equal pivots, which its members rank by chance and share too rarely.
+    """
+    units = np.zeros((len(sample), max(map(len, sample), default=0)))
+    for row, vector in zip(units, sample):
+        row[:len(vector)] = _unit(vector)
+    mean = units.mean(axis=0)
+    chosen: list[np.ndarray] = []
+    for vector in units - mean:
+        if np.abs(vector).max() > 1e-9:
+            vector = _unit(vector)
+            if not chosen or (np.array(chosen) @ vector).max() < APART:
+                chosen.append(vector)
+        if len(chosen) == PIVOTS:
+            break
+    return np.array(chosen or units[:1]), mean
+
+
+def describe_vectors(vectors: DataFrame, pivots: np.ndarray, mean: np.ndarray) -> DataFrame:
     """Add ``unit`` (length 1), ``nearest`` (numbers of the nearest pivots, nearest first) to ``vectors``."""
     count = min(NEAREST, len(pivots))
 
@@ -74,12 +93,10 @@ def describe_vectors(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
         for batch in batches:
             units, nearest = [], []
             for v in batch.column("vector").to_pylist():
-                v = np.array(v, np.float64)
-                v /= np.abs(v).max()  # keeps squares of very large and small components in range
-                v /= np.sqrt(v @ v)
+                v = _unit(np.array(v, np.float64))
                 units.append(v)
-                size = min(len(v), pivots.shape[1])
-                nearest.append(np.argsort(-(pivots[:, :size] @ v[:size]), kind="stable")[:count])
+                size = min(len(v), len(mean))
+                nearest.append(np.argsort(-(pivots[:, :size] @ (v[:size] - mean[:size])), kind="stable")[:count])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("grp"), pa.array(units, pa.list_(pa.float64())),
                  pa.array(nearest, pa.list_(pa.int32()))], names=["id", "grp", "unit", "nearest"])
@@ -144,9 +161,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
     if not len(sample):
         return everyone.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
                                F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    pivots = choose_pivots([v.values.to_numpy() for v in sample.column("vector")])
+    pivots, mean = choose_pivots([v.values.to_numpy() for v in sample.column("vector")])
 
-    described = stored(describe_vectors(valid, pivots), "pivot-permutations")
+    described = stored(describe_vectors(valid, pivots, mean), "pivot-permutations")
     entries = described.select("id", "grp", F.size("unit").alias("width"), "unit", "nearest", F.explode("nearest").alias("pivot"))
     key = ["grp", "width", "pivot"]
     sizes = entries.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))

@@ -169,11 +169,13 @@ def fit_suffix_tree(texts: DataFrame, alone: np.ndarray, tokens: int) -> SuffixT
         common = follows.groupBy("context").agg(F.sum("n").alias("total")).filter(F.col("total") >= MIN_SHARE * tokens)
         # What follows a context less often than this adds nothing to its divergence.
         table = follows.join(common, "context").filter("n > 1 and n >= total * 1e-4").toArrow()
-        context, symbol, n, total = (table.column(c).to_numpy() for c in ("context", "symbol", "n", "total"))
+        context, symbol, n = (table.column(c).to_numpy() for c in ("context", "symbol", "n"))
         pairs = context.astype(np.uint64) << _BITS | symbol.astype(np.uint64)
         order = np.argsort(pairs)
-        pairs, n, total = pairs[order], n[order].astype(np.float64), total[order].astype(np.float64)
+        pairs, n = pairs[order], n[order].astype(np.float64)
         codes, first, where = np.unique(pairs >> _BITS, return_index=True, return_inverse=True)
+        # Chances after a context add up to one over what is kept of it.
+        total = np.bincount(where, n, len(codes))[where]
         if not len(codes):
             break
         frequent = codes

@@ -23,7 +23,6 @@ from tallyframe.llm.text import WordMemo
 BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6, 7)
 SAMPLE_ROWS = 20_000
-MAX_TERMS = 8192
 FACTORS = 4
 
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»„“”‘’…–—¡¿"
@@ -59,7 +58,7 @@ def slot_memo(slots: dict[int, int]) -> WordMemo:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Weights and factors of at most ``MAX_TERMS`` terms; ``slots`` gives a bucket's row in them."""
+    """Weights and factors of the chosen terms; ``slots`` gives a bucket's row in them."""
 
     slots: dict[int, int]
     bias: float
@@ -90,7 +89,7 @@ def _raw(rows: np.ndarray, slots: np.ndarray, n: int, bias: float, weights: np.n
 
 
 def choose_terms(seen: np.ndarray, hits: np.ndarray, n: float, toxic: float) -> np.ndarray:
-    """The buckets that get weights, in order: those whose frequency differs most between the classes.
+    """The buckets that get weights, in order: all whose frequency clearly differs between the classes.
 
     ``seen`` and ``hits`` count, per bucket, the texts and the toxic texts that hold
     it, out of ``n`` and ``toxic``. Terms found in fewer than four texts are never chosen.
@@ -98,8 +97,7 @@ def choose_terms(seen: np.ndarray, hits: np.ndarray, n: float, toxic: float) ->
     share = toxic / max(n, 1)
     spread = np.sqrt(np.maximum(seen * share * (1 - share) * (1 - seen / max(n, 1)), 1e-9))
     contrast = np.where(seen >= 4, np.abs(hits - seen * share) / spread, 0)
-    chosen = np.argsort(-contrast, kind="stable")[:MAX_TERMS]
-    return np.sort(chosen[contrast[chosen] >= 4])
+    return np.flatnonzero(contrast >= 4)
 
 
 def fit_machine(chosen: np.ndarray, slot_sets: list[np.ndarray], labels: np.ndarray, epochs: int = 60,

@@ -10,6 +10,7 @@ import os
 import random
 import re
 import textwrap
+import time
 import zlib
 from collections import Counter
 
@@ -88,7 +89,7 @@ def test_count_tree_keeps_every_pair_above_the_threshold():
     tree = jaccard.CountTree(counts, sizes)
     for a in range(200):
         bound = np.minimum(counts, counts[a]).sum(axis=1)
-        assert set(tree.candidates(counts[a], sizes[a])) == set(np.flatnonzero(jaccard.reaches(bound, sizes[a], sizes)))
+        assert set(tree.candidates(counts[a], sizes[a], sizes >= 0)) == set(np.flatnonzero(jaccard.reaches(bound, sizes[a], sizes)))
 
 
 def test_blocks_of_a_hot_cell_lose_no_link(spark, monkeypatch):
@@ -105,6 +106,16 @@ def test_blocks_of_a_hot_cell_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts)
 
 
+def test_a_block_of_short_near_copies_is_searched_in_little_time():
+    rng = np.random.default_rng(4)
+    shared = rng.integers(1, 2**63, 20, np.uint64)
+    sets = [np.sort(np.r_[shared, rng.integers(1, 2**63, 2, np.uint64)]) for _ in range(jaccard.BLOCK_DOCUMENTS)]
+    ids, every = np.arange(len(sets)), np.ones(len(sets), bool)
+    started = time.process_time()
+    links = jaccard.link_block(ids, ids, every, every, sets)
+    assert len(links) == len(sets) - 1 and time.process_time() - started < 2
+
+
 def odd_vectors(rng):
     rows = [(i, rng.normal(size=8).tolist(), int(i % 2)) for i in range(1, 121)]
     rows += [(200 + i, (np.array(rows[i][1]) * 3 + rng.normal(scale=0.02, size=8)).tolist(), rows[i][2]) for i in range(60)]
@@ -144,6 +155,21 @@ def test_a_large_group_of_noisy_copies_keeps_its_links(spark):
     assert 0.95 * links <= found <= links and links > 1_000_000
 
 
+def test_links_among_vectors_that_all_point_one_way(spark):
+    rng = np.random.default_rng(6)
+    units = rng.normal(size=(1500, 32))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    units[1000:] = units[:500] + rng.normal(scale=0.05, size=(500, 32))
+    shifted = units + 2.4 * np.eye(32)[0]  # a typical cosine of about 0.85
+    shifted /= np.linalg.norm(shifted, axis=1)[:, None]
+    cosines = shifted @ shifted.T
+    threshold = 0.985
+    want = (cosines >= threshold).sum() - len(cosines)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(shifted)]
+    found = pivots.near_duplicate_vectors(spark.createDataFrame(rows, VECTORS), threshold=threshold).collect()
+    assert np.median(cosines) > 0.8 and 0.9 * want <= sum(r.n_links for r in found) <= want
+
+
 def test_top_matches_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(bitslices, "BLOCK_ROWS", 50)
     rows = odd_vectors(np.random.default_rng(4))
@@ -159,6 +185,15 @@ def test_top_matches_equal_brute_force(spark, monkeypatch):
     assert [tuple(r) for r in found] == want
 
 
+def test_top_matches_of_large_components(spark):
+    rows = [(1, [3e7, -1.0]), (2, [2e7, 5.0]), (3, [-1e7, 0.5]), (4, [0.25, 3e7])]
+    vectors = spark.createDataFrame([*rows, (5, [4e7, 0.0])], "vec_id bigint, embedding array<double>")
+    whole = {i: [math.floor(64 * x) for x in v] for i, v in rows}
+    want = [(q, r, i, s) for q in whole for r, (s, i) in enumerate(
+        sorted(((sum(a * b for a, b in zip(whole[q], whole[i])), i) for i in whole if i != q), key=lambda x: (-x[0], x[1])), 1)]
+    assert sorted(map(tuple, bitslices.top_matches(vectors, vectors).collect())) == sorted(want)
+
+
 def test_packing_places_every_piece_without_gaps(spark):
     rng = random.Random(5)
     texts = sentences(rng, 150, ["alpha", "beta's", "Gamma.", "42", "ünder", "don't!"], 1, 900) + ODD_TEXTS
@@ -187,6 +222,28 @@ def test_packing_places_every_piece_without_gaps(spark):
     assert len(by_sequence) <= 1.02 * sum(r.length for r in rows) / 512 + 1
 
 
+def test_token_ids_equal_the_tokenizers(spark):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        fast = packing.WordTokenizer(file.read())
+    rng = random.Random(12)
+    parts = ["SON DAK\u0130KA HABER\u0130.", "\u0130", "<|endoftext|>", "word", "Word.", "...", "e\u0301!", " ", "  ", "\n", "\x1c", "42,", "\u00df?",
+             "<", "|>", "\u65e5\u672c", "'s", "(a)", "\u0307", *ODD_TEXTS[3:]]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 8)))
+        assert np.frombuffer(fast.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_packing_goes_on_while_sequences_fit_together(spark):
+    # Every task is left with one small sequence among many that take nothing but small ones.
+    rows = [(i, 0, 0, 1500 if i % 50 else 500, 0) for i in range(2000)]
+    pieces = spark.createDataFrame(rows, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint").repartition(8)
+    packed = packing.pack_pieces(pieces, items_per_task=100).collect()
+    assert len(packed) == 2000 and len({r.sequence_id for r in packed}) == 1960
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(6)
     tongues = {"aa": ["kala", "maru", "tiko", "pona"], "bb": ["schtung", "werk", "brecht", "zwang"]}
@@ -201,6 +258,13 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_every_telling_term_gets_a_weight():
+    seen, hits = np.full(20_000, 50.0), np.full(20_000, 50.0)
+    hits[10_000:] = 5
+    seen[0] = hits[0] = 3
+    assert len(toxicity.choose_terms(seen, hits, 2000, 200)) == 9_999
+
+
 def test_factorization_machine_learns_a_pair_of_terms(spark):
     rng = random.Random(7)
     filler = [f"word{i}" for i in range(40)]
@@ -276,6 +340,25 @@ def test_personal_data_is_replaced_to_its_end(spark):
     assert pii.replace_personal_data(documents(spark, [masked]), "key").first().text == masked
 
 
+def test_later_mentions_of_a_name_are_replaced_too(spark):
+    # All names are made up.
+    text = "Mrs Anna Berg called. Later Berg left, and Anna Berg wrote to Bergen. Anna's reply came."
+    docs = documents(spark, [text, "Anna left Berg alone."]).selectExpr("*", "1 as spans", "2 as _found", "3 as doc", "4 as `a.b`")
+    new = pii.replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    given, family = re.match(r"Mrs (\w+) (\w+) called", new[0].text).groups()
+    assert new[0].text == text.replace("Anna", given).replace("Bergen", "*").replace("Berg", family).replace("*", "Bergen")
+    assert new[1].text == "Anna left Berg alone." and tuple(new[0])[2:] == ("clash", 1, 2, 3, 4)
+
+
+def test_long_rows_of_numbers_and_names_end_in_time(spark):
+    # All numbers and names are made up.
+    texts = [" ".join(f"555-{i % 1000:03}-{i % 10_000:04}" for i in range(80_000)), "Mr" + " Abel" * 20_000]
+    started = time.monotonic()
+    new = [r.text for r in pii.replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    assert len(new[0]) == len(texts[0]) and "555-001-0001" not in new[0] and "Abel" not in new[1]
+    assert time.monotonic() - started < 60
+
+
 def test_surrogates_stay_distinct_when_the_format_is_small(spark):
     values = [f"1.1.1.{i}" for i in range(1, 200)]
     names = [f"Name{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
@@ -354,15 +437,36 @@ def test_wrapped_and_neighbouring_license_notices_are_all_found(spark):
     assert all(r.likeness == 1 for r in rows)
 
 
+def test_a_telling_word_decides_the_license(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = {"Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0", "Licensed under the Apache License, Version 1.1.": "Apache-1.1",
+             "// SPDX-License-Identifier: MIT": "MIT", "This project is MIT licensed.": "MIT",
+             gnu.format("program", "General", 3): "GPL-3.0", gnu.format("program", "General", 2): "GPL-2.0",
+             gnu.format("library", "Lesser General", "2.1"): "LGPL-2.1", gnu.format("program", "Affero General", 3): "AGPL-3.0",
+             "Licensed under the Apache License, Version 3.7.": None, "This project is XYZ licensed.": None}
+    found = {r.doc_id: r.license for r in licenses.find_licenses(documents(spark, list(texts))).collect()}
+    assert [found.get(i) for i in range(1, len(texts) + 1)] == list(texts.values())
+
+
+def test_licenses_in_repeated_and_very_long_texts(spark):
+    notice = "Released under the MIT License."
+    texts = ["word " * 200_000 + notice, notice, notice]
+    rows = licenses.find_licenses(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license, r.start) for r in rows) == [(1, "MIT", 1_000_000), (2, "MIT", 0), (3, "MIT", 0)]
+
+
 def test_near_duplicates_are_dropped_by_row(spark, tmp_path):
     rng = random.Random(10)
     one, two, three, four = sentences(rng, 4, [f"w{i}" for i in range(300)], 30, 40)
     rows = [(1, one), (1, one), (2, two), (None, two), (None, two), (3, three), (4, three), (4, four), (None, None), (None, None)]
-    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 as row_key", "'x' as _file", "2 as doc")
+    docs.repartition(3).write.parquet(str(tmp_path / "docs"))
     stored = spark.read.parquet(str(tmp_path / "docs"))
     for docs in (stored, stored.persist()):
         kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
-        assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (2, two), (3, three), (4, four), (None, None), (None, None)])
+        assert kept.columns == docs.columns
+        assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, one), (2, two), (3, three), (4, four), (None, None), (None, None)])
 
 
 def test_empty_tables_give_empty_results(spark):
