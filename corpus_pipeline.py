@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm import jaccard, language, packing, pii, toxicity
@@ -39,19 +39,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, a number of each stored row that stays the same on every read.
+    """The rows of ``docs`` as ``doc``, each with ``row_key``, a number that stays the same on every read.
 
     It is made of the row's file and its position there. Rows kept with the session
     instead of in files are numbered by partition.
     """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     try:
-        placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+        placed = docs.select(row, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     except AnalysisException:
-        return docs.withColumn("row_key", F.monotonically_increasing_id())
-    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "_file string, _number bigint")
-    return placed.join(F.broadcast(numbers), "_file").select(
-        *docs.columns, (F.shiftleft("_number", 40) + F.col("_index")).alias("row_key"))
+        return docs.select(row, F.monotonically_increasing_id().alias("row_key"))
+    number = (F.row_number().over(Window.orderBy("file")) - 1).cast("long").alias("number")
+    files = stored(placed.select("file").distinct().select("file", number), "document-files")
+    return placed.join(files, "file").select("doc", (F.shiftleft("number", 40) + F.col("place")).alias("row_key"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,12 +60,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Ids may repeat or be null: every row counts by itself.
     """
     keyed = with_row_keys(docs)
-    groups = jaccard.near_duplicates(keyed, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    groups = stored(groups, "document-groups")
+    groups = jaccard.near_duplicates(keyed.select("row_key", "doc.text"), id_col="row_key")
+    groups = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "document-groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    ids = keyed.select("row_key", "doc.doc_id")
+    kept = ids.join(groups, "row_key").groupBy("component_id").agg(first.alias("row_key"))
     dropped = stored(groups.select("row_key").join(kept, "row_key", "left_anti"), "duplicates")
-    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(dropped, "row_key", "left_anti").select("doc.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
