@@ -46,7 +46,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes() -> WordMemo:
-    return WordMemo(xxhash.xxh3_64_intdigest, limit=250_000)
+    return WordMemo(xxhash.xxh3_64_intdigest, limit=150_000)
 
 
 def shingles(text: bytes | None, memo: WordMemo, size: int = SHINGLE_WORDS) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text import WordMemo
+from tallyframe.llm.text import WordMemo, text_parts
 from tallyframe.session import durable
 
 PIECE = "doc_id: bigint, piece: int, start: bigint, length: bigint, ids_crc32: bigint"
@@ -79,7 +79,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(definition)
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_parts(whole, "text")):
             rows: list[list] = [[] for _ in types]
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = tokenizer.encode(text or "") + end

@@ -19,7 +19,7 @@ class WordMemo(dict):
     holds ``limit`` words, so it never grows with the input.
     """
 
-    def __init__(self, value_of: Callable[[Any], Any], limit: int = 600_000):
+    def __init__(self, value_of: Callable[[Any], Any], limit: int = 200_000):
         super().__init__()
         self.value_of = value_of
         self.limit = limit
@@ -51,6 +51,7 @@ def text_parts(batch: pa.RecordBatch, text_col: str, size: int = 500_000) -> Ite
     """Cut a batch into runs of rows whose texts hold about ``size`` bytes together.
 
     Array work on a part then needs bounded memory, however long single texts are.
+    What the parts leave behind goes back to the system, as tasks share a machine.
     """
     lengths = pc.fill_null(pc.binary_length(batch.column(text_col)), 0)
     sizes = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -60,3 +61,4 @@ def text_parts(batch: pa.RecordBatch, text_col: str, size: int = 500_000) -> Ite
         stop = max(start + 1, int(np.searchsorted(sizes, done + size, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from tallyframe.llm.text import WordMemo
+from tallyframe.llm.text import WordMemo, text_parts
 
 BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6, 7)
@@ -45,15 +45,14 @@ def _numbers_of(text: str | None, memo: WordMemo) -> np.ndarray:
     return np.unique(np.frombuffer(b"".join(map(memo.__getitem__, set((text or "").split()))), "<u4"))
 
 
-def text_terms(texts: list[str | None]) -> list[np.ndarray]:
-    """The distinct term buckets of each whole text; none for a null text."""
-    memo = WordMemo(lambda word: _packed(_word_buckets(word)), limit=400_000)
-    return [_numbers_of(text, memo) for text in texts]
+def term_memo() -> WordMemo:
+    """Per word, the buckets of its terms."""
+    return WordMemo(lambda word: _packed(_word_buckets(word)))
 
 
 def slot_memo(slots: dict[int, int]) -> WordMemo:
     """Per word, the ``slots`` of its terms. Most words have none."""
-    return WordMemo(lambda word: _packed([slots[b] for b in _word_buckets(word) if b in slots]), limit=1_000_000)
+    return WordMemo(lambda word: _packed([slots[b] for b in _word_buckets(word) if b in slots]))
 
 
 @dataclass(frozen=True)
@@ -165,11 +164,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SA
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts and toxic texts per bucket; bucket -1 counts all texts."""
         seen, hits = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
-        for batch in batches:
-            for terms, label in zip(text_terms(batch.column("text").to_pylist()), batch.column("label").to_pylist()):
-                at = np.append(terms.astype(np.int64), -1)
-                seen[at] += 1
-                hits[at] += label
+        memo = term_memo()
+        for whole in batches:
+            for batch in text_parts(whole, "text"):
+                for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
+                    at = np.append(_numbers_of(text, memo).astype(np.int64), -1)
+                    seen[at] += 1
+                    hits[at] += label
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.where(used == BUCKETS, -1, used), pa.int32()), pa.array(seen[used]), pa.array(hits[used])],
@@ -187,10 +188,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SA
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = slot_memo({int(b): k for k, b in enumerate(chosen)})
-        for batch in batches:
-            slots = [_numbers_of(text, memo).tobytes() for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("label"), pa.array(slots, pa.binary())], names=["doc_id", "label", "slots"])
+        for whole in batches:
+            for batch in text_parts(whole, "text"):
+                slots = [_numbers_of(text, memo).tobytes() for text in batch.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), batch.column("label"), pa.array(slots, pa.binary())], names=["doc_id", "label", "slots"])
 
     found = sample.mapInArrow(look_up, "doc_id string, label double, slots binary").toArrow().to_pandas()
     found = found.sort_values(["doc_id", "label", "slots"], kind="stable")
@@ -210,10 +212,11 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = slot_memo(shared.value.slots)
-        for batch in batches:
-            found = shared.value.score(batch.column(text_col).to_pylist(), memo)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(found, pa.float64()), pa.array(found >= 0.5).cast(pa.int32())],
-                names=schema.names)
+        for whole in batches:
+            for batch in text_parts(whole, text_col):
+                found = shared.value.score(batch.column(text_col).to_pylist(), memo)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(found, pa.float64()), pa.array(found >= 0.5).cast(pa.int32())],
+                    names=schema.names)
 
     return kept.mapInArrow(score, schema)
