@@ -239,9 +239,13 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         return F.when(text.contains("@"), search(WITH_EMAIL)).otherwise(search(WITHOUT_EMAIL))
 
     spans = searched(lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    lists = stored(docs.select(spans.alias("spans")).filter("size(spans) > 0").distinct(), "found-spans")
-    distinct = lists.select(F.explode("spans").alias("span")).distinct()
-    parts = distinct.select("span", F.posexplode(_parts(F.col("span"))).alias("at", "part")).select("span", "at", "part.*")
+    # Rows made from a long span or list carry its digest instead, so that they stay small.
+    digest = F.md5(F.array_join("spans", "\x1f")).alias("list")
+    lists = stored(docs.select(spans.alias("spans")).filter("size(spans) > 0").select("spans", digest).dropDuplicates(["list"]), "found-spans")
+    placed = stored(lists.select("list", F.posexplode("spans").alias("at", "text")).select("list", "at", F.md5("text").alias("span"), "text"),
+                    "placed-spans")
+    distinct = placed.groupBy("span").agg(F.first("text").alias("text"))
+    parts = distinct.select("span", F.posexplode(_parts(F.col("text"))).alias("at", "part")).select("span", "at", "part.*")
     parts = stored(parts, "found-entities")
     table = surrogate_table(parts.filter("kind <> 'none'").select("kind", "value").distinct(), key)
     replaced = (
@@ -251,20 +255,20 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     )
     replaced = stored(replaced, "replaced-spans")
     news = (
-        lists.select("spans", F.posexplode("spans").alias("at", "span")).join(replaced, "span")
-        .groupBy("spans").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("news"))
+        placed.select("list", "at", "span").join(replaced, "span")
+        .groupBy("list").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("news"))
     )
     # A name that is both a given and a family name is mentioned again as the latter.
     named = parts.filter("kind in ('male', 'female', 'family') and length(value) > 1")
     names = named.select("span", "kind", "value").distinct().join(table, ["kind", "value"])
-    names = lists.select("spans", F.explode(F.array_distinct("spans")).alias("span")).join(names, "span")
-    names = names.groupBy("spans", "value").agg(F.min(F.struct(F.col("kind") != "family", "surrogate"))["surrogate"].alias("surrogate"))
-    names = names.groupBy("spans").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("names"))
-    news = stored(news.join(names, "spans", "left").select("spans", F.col("news.new").alias("news"), "names"), "replaced-lists")
+    names = placed.select("list", "span").distinct().join(names, "span")
+    names = names.groupBy("list", "value").agg(F.min(F.struct(F.col("kind") != "family", "surrogate"))["surrogate"].alias("surrogate"))
+    names = names.groupBy("list").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("names"))
+    news = stored(news.join(names, "list", "left").select("list", F.col("news.new").alias("news"), "names"), "replaced-lists")
 
     has_any = F.coalesce(searched(text.rlike), F.lit(False))
     found = docs.filter(has_any).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), spans.alias("spans"))
-    hits = found.join(news, "spans")
+    hits = found.select("doc", digest).join(news, "list")
 
     def renamed(gap: Column) -> Column:
         """Text between finds, with later and earlier mentions of the names in them replaced."""

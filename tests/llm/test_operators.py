@@ -5,6 +5,7 @@ All names, addresses, numbers and tokens below are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -19,8 +20,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyframe.llm import (bitslices, graph, jaccard, language, licenses, packing, pii, pivots, segmentation,
-                            suffix_tree, toxicity)
+from tallyframe.llm import (bitslices, cover_tree, graph, jaccard, language, licenses, mixing, packing, pii, pivots, prefix_trie,
+                            segmentation, suffix_tree, toxicity)
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "a b c d", "ﬁn \x1c odd ▁ spaces  here\r\n", "x" * 5000, "日本語 テキスト", "a b c d"]
 
@@ -476,3 +477,79 @@ def test_empty_tables_give_empty_results(spark):
                    suffix_tree.score_texts(docs, F.lit(False)), segmentation.encode_sampled(docs, tokenizer("piece_bpe_32k.model")),
                    pivots.near_duplicate_vectors(vectors), bitslices.top_matches(vectors, vectors)):
         assert result.count() == 0
+
+
+def test_conversation_trie_of_small_conversations(spark):
+    rows = [(1, 0, "user", "a b c"), (1, 1, "bot", "d"), (2, 0, "user", "a b c"), (2, 1, "bot", "e f"), (3, 0, "user", "a b c"),
+            (4, None, None, None), (5, 0, "user", "a b c"), (5, 1, "bot", "d"), (None, 0, "user", "lost")]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string").selectExpr("*", "1 as path", "2 as code")
+    members = spark.createDataFrame([(6,), (1,)], "conv_id bigint")
+    found = prefix_trie.conversation_trie(turns, members).collect()
+    sha = lambda ids: hashlib.sha256(ids.encode()).hexdigest()
+    assert {tuple(r) for r in found} == {
+        (1, 0, None, 6, 2, 3, 10, sha("6")), (1, 1, 1, 4, 2, 2, 10, sha("3")), (1, 2, 1, 2, 0, 1, 1, sha("1,5")),
+        (2, 2, 1, 1, 0, 1, 0, sha("2")), (4, 1, 1, 1, 0, 1, 0, sha("4"))}
+    assert prefix_trie.conversation_trie(turns.limit(0)).count() == 0
+
+
+def test_conversation_trie_of_long_and_repeated_conversations(spark, monkeypatch):
+    monkeypatch.setattr(prefix_trie, "SHARD_TURNS", 300)
+    long = [(c, t, "user", f"turn {t if t < 700 else c}") for c in (1, 2) for t in range(701)]
+    copies = [(c, 0, "user", "hello") for c in range(10, 2500)]
+    found = prefix_trie.conversation_trie(spark.createDataFrame(long + copies, "conv_id bigint, turn int, role string, text string"))
+    nodes = {(r.conv_id, r.depth): r for r in found.collect()}
+    assert len(nodes) == 1 + 700 + 2 + 1 and nodes[1, 0].n_convs == 2492 and nodes[1, 0].n_leaves == 3
+    assert nodes[1, 0].saved_tokens == 2 * 700 + 2489 and nodes[2, 701].parent_conv_id == 1
+    assert nodes[10, 1].ends_sha256 == hashlib.sha256(",".join(map(str, range(10, 2500))).encode()).hexdigest()
+
+
+def test_source_targets_stop_at_three_times_a_source(spark):
+    sizes = {"0a": 10, "0b": 100, "0c": 100, "0d": 300, "1": 40}
+    sources = spark.createDataFrame(list(sizes.items()), "source_key string, source_size bigint")
+    got = {r.source_key: r.target for r in mixing.source_targets(sources, (5, 2, 1), 3).collect()}
+    weights, want, full = dict(zip(sizes, (5, 2, 1, 5, 2))), {}, set()
+    while True:  # share, stop at the limits, share the excess again
+        left = sum(sizes.values()) - sum(3 * sizes[s] for s in full)
+        want = {s: 3 * sizes[s] if s in full else left * weights[s] / sum(w for o, w in weights.items() if o not in full) for s in sizes}
+        over = {s for s in sizes if want[s] > 3 * sizes[s] + 1e-9}
+        if not over:
+            break
+        full |= over
+    assert got == pytest.approx(want)
+
+
+def test_mix_meets_its_targets(spark):
+    rng = random.Random(5)
+    rows = [(i, "w " * int(rng.paretovariate(1.1) * 5), rng.choice(["a", "b", "b", "b", "c", None])) for i in range(2000)]
+    rows += [(9000 + i, "same words here", "b") for i in range(1000)] + [(1, None, "a"), (1, "", "d"), (None, "x y", "c"), (2, rows[2][1], rows[2][2])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").selectExpr("*", "1 as size", "2 as draw", "3 as cell")
+    found = mixing.mix_documents(docs)
+    got = found.collect()
+    assert sorted(((r.doc_id is None, r.doc_id, r.size) for r in got), key=str) == sorted(
+        ((i is None, i, len((t or "").split())) for i, t, _ in rows), key=str)
+    assert all(0 <= r.taken <= 3 * r.size and r.taken == r.size * r.copies for r in got)
+    for source in {(r.source_size, r.target) for r in got}:
+        assert sum(r.taken for r in got if (r.source_size, r.target) == source) == pytest.approx(source[1], rel=0.01, abs=5)
+    again = mixing.mix_documents(docs.repartition(7)).collect()
+    assert sorted(map(str, again)) == sorted(map(str, got))
+    assert mixing.mix_documents(docs.limit(0)).count() == 0
+
+
+def test_hard_negatives_among_clusters_and_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree, "SHARD_ROWS", 400)
+    rng = np.random.default_rng(9)
+    centers = rng.normal(size=(12, 8))
+    rows = [(i, (centers[i % 12] + rng.normal(scale=0.03, size=8)).tolist(), int(i % 3)) for i in range(1000)]
+    rows += [(2000 + i, rows[0][1], 1) for i in range(60)]  # ties
+    odd = [(3000, None, 1), (3001, [math.nan] * 8, 1), (3002, [None] * 8, 1), (3003, [], 1), (3004, rows[0][1], None), (None, rows[0][1], 1)]
+    vectors = spark.createDataFrame(rows + odd, VECTORS).selectExpr("*", "1 as part", "2 as block", "3 as v")
+    got = {tuple(r) for r in cover_tree.hard_negatives(vectors, F.col("vec_id") % 100 == 0).collect()}
+    whole = {i: (np.floor(256 * np.array(v)).astype(int), label) for i, v, label in rows}
+    want = set()
+    for anchor in (i for i in whole if i % 100 == 0):
+        ranked = sorted((-int(whole[anchor][0] @ v), i, label == whole[anchor][1]) for i, (v, label) in whole.items() if i != anchor)
+        for s, positive, _ in [r for r in ranked if r[2]][:5]:
+            inside = [(-n, i) for n, i, same in ranked if not same and 50 * -s <= 100 * -n <= 95 * -s][:3]
+            want |= {(anchor, positive, rank, i, -s, n) for rank, (n, i) in enumerate(inside, 1)}
+    assert got == want and len(want) > 50
+    assert cover_tree.hard_negatives(vectors.limit(0), F.col("vec_id") % 100 == 0).count() == 0
