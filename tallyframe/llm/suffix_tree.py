@@ -3,14 +3,17 @@
 The tree predicts each word, and the end of the text, from the words before it.
 Its contexts have different lengths: a longer one is kept only when what follows
 it diverges from what follows its shorter suffix. The longest kept suffix
-predicts, smoothed with the shorter ones.
+predicts, smoothed with the shorter ones. A word that learning never met counts as
+one more word, whose chance is estimated from how many words were met only once.
 
-Frequent words are symbols of the tree; all others share one symbol and are told
-apart by their own frequency. A word that learning never met counts as one more
-word, whose chance is estimated from how many words were met only once.
+The tree grows with the corpus: every run of up to ``DEPTH`` words that learning met
+twice may become a context, and all that follows it is counted. No machine holds the
+whole tree. Its nodes are dealt out by hash into shards of bounded size. Texts stay
+together in blocks; a block asks each shard about its distinct runs of words, in the
+order of their codes, and gets the answers back in that order.
 
-The corpus is counted in full. Texts are read once and written as word numbers,
-block by block, next to each block's words, so that only distinct words travel.
+Words are told apart by 64-bit hashes. Runs of words have codes of 20 bits more than
+it takes to number the corpus's tokens, so about one run in a million shares its code.
 """
 
 from __future__ import annotations
@@ -21,25 +24,35 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.groups import solve_groups
 from tallyframe.llm.store import stored
-from tallyframe.llm.text import text_parts, utf8, words
+from tallyframe.llm.text import utf8, words
 
 DEPTH = 3
-#: Symbols and contexts make up at least this share of all tokens, which bounds the
-#: tree: there are at most 1 / MIN_SHARE symbols, and as many contexts of each length.
-MIN_SHARE = 1e-4
-MIN_DIVERGENCE = 0.002
-SMOOTHING = 20.0
-BLOCK_BYTES = 32_000_000
+SMOOTHING = 8.0
+BLOCK_BYTES = 16_000_000
+SHARD_RUNS = 2_000_000
 
-_OTHER, _END = 0, 1
-_BITS = np.uint64(16)
+# No word holds a space, so these two are no words.
+_START, _END = b" start", b" end"
+_QUESTIONS = "length int, shard bigint, block bigint, codes binary, amounts binary"
+_ANSWERS = "length int, shard bigint, block bigint, amounts binary, distinct bigint, once bigint"
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes before all second ones."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
 class _Numbers(dict):
@@ -50,141 +63,141 @@ class _Numbers(dict):
         return number
 
 
-def _numbered_blocks(docs: DataFrame) -> DataFrame:
-    """Documents (``doc_id``, ``text``, ``held_out``) as word numbers, with each block's words.
+def _text_blocks(docs: DataFrame) -> DataFrame:
+    """Documents (``doc_id``, ``text``, ``held_out``) in blocks, one row each.
 
-    Rows with ``tokens`` are documents; rows with ``word`` give number ``id`` of a
-    block and how often its learning documents use it.
+    ``tokens`` numbers the words of all texts in a row, each text between a start and
+    an end; ``hashes`` holds the hash of each number's word.
     """
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def finished() -> Iterator[pa.RecordBatch]:
-            n, used = len(ids), np.zeros(len(numbers), np.int64)
-            for own, out in zip(tokens, held):
-                if not out:
-                    used += np.bincount(own, minlength=len(used))
-            block = TaskContext.get().partitionId() << 32 | next(nth)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * n, pa.int64()), pa.array(ids, pa.int64()), pa.array(held, pa.bool_()),
-                 pa.array([t.tobytes() for t in tokens], pa.binary()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.int64())],
-                names=names)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(numbers), block)), pa.array(np.arange(len(numbers))), pa.nulls(len(numbers), pa.bool_()),
-                 pa.nulls(len(numbers), pa.binary()), pa.array(list(numbers), pa.binary()), pa.array(used)], names=names)
-
-        names, nth = ["block", "id", "held_out", "tokens", "word", "n"], itertools.count()
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def finished() -> pa.RecordBatch:
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+            lengths = [len(t) for t in tokens]
+            learned = sum(n - 1 for n, out in zip(lengths, held) if not out)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([TaskContext.get().partitionId() << 32 | next(nth)]), pa.array([ids], pa.list_(pa.int64())),
+                 pa.array([held], pa.list_(pa.bool_())), pa.array([lengths], pa.list_(pa.int64())),
+                 pa.array([_packed(np.concatenate(tokens))], pa.binary()), pa.array([_packed(hashes)], pa.binary()),
+                 pa.array([learned], pa.int64()), pa.array([held.count(False)], pa.int64())],
+                names=["block", "ids", "held_out", "lengths", "tokens", "hashes", "learned", "ends"])
+
+        nth = itertools.count()
         numbers, ids, held, tokens, size = _Numbers(), [], [], [], 0
         for batch in batches:
             for doc_id, text, out in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")),
                                          batch.column("held_out").to_pylist()):
-                found = words(text)
+                found = [_START, *words(text), _END]
                 ids.append(doc_id)
                 held.append(out)
                 tokens.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
                 size += len(text or b"")
                 if size >= BLOCK_BYTES:
-                    yield from finished()
+                    yield finished()
                     numbers, ids, held, tokens, size = _Numbers(), [], [], [], 0
         if ids:
-            yield from finished()
-
-    return docs.mapInArrow(number, "block bigint, id bigint, held_out boolean, tokens binary, word binary, n bigint")
-
-
-def _member(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each value stands in ``sorted_values``, and whether it is there."""
-    if not len(sorted_values):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)
-    return at, sorted_values[at] == values
-
+            yield finished()
 
-def _histories(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All symbols of texts in a row, the ``DEPTH`` symbols before each (the nearest
-    lowest), and how many of those are the text's. A text is preceded by an end."""
-    symbols = np.concatenate(texts).astype(np.uint64)
-    lengths = np.array([len(t) for t in texts])
-    depth = np.minimum(np.arange(1, len(symbols) + 1) - np.repeat(np.cumsum(lengths) - lengths, lengths), DEPTH)
-    before = np.zeros(len(symbols), np.uint64)
-    for back in range(DEPTH, 0, -1):
-        shifted = np.full(len(symbols), _END, np.uint64)
-        shifted[back:] = symbols[:-back]
-        before = before << _BITS | shifted
-    return symbols, before, depth
-
-
-def _suffix(before: np.ndarray, length: int) -> np.ndarray:
-    return before & np.uint64((1 << 16 * length) - 1)
+    return docs.mapInArrow(gather, "block bigint, ids array<bigint>, held_out array<boolean>, lengths array<bigint>, "
+                                   "tokens binary, hashes binary, learned bigint, ends bigint")
 
 
 @dataclass(frozen=True)
-class SuffixTree:
-    """Chances of the symbols alone; then kept contexts by length: their codes and
-    totals, and the codes and counts of what follows them."""
-
-    alone: np.ndarray
-    levels: tuple[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray], ...] = ()
-
-    def chances(self, symbols: np.ndarray, before: np.ndarray, depth: np.ndarray) -> np.ndarray:
-        """Probability of each symbol after the longest kept suffix of what is before it."""
-        chance = self.alone[symbols]
-        for length, (codes, totals, pairs, counts) in enumerate(self.levels, 1):
-            live = np.flatnonzero(depth >= length)
-            context = _suffix(before[live], length)
-            at, kept = _member(codes, context)
-            rows = live[kept]
-            where, seen = _member(pairs, context[kept] << _BITS | symbols[rows])
-            hits = np.where(seen, counts[where], 0) if len(counts) else 0
-            chance[rows] = (hits + SMOOTHING * chance[rows]) / (totals[at[kept]] + SMOOTHING)
-        return chance
-
-
-def fit_suffix_tree(texts: DataFrame, alone: np.ndarray, tokens: int) -> SuffixTree:
-    """Learn contexts from texts given as ``symbols`` (binary, 16 bits each).
-
-    Contexts are counted length by length, and only where the shorter suffix was
-    frequent enough, so the driver receives a bounded number of them.
+class _Layout:
+    """How codes are cut and dealt out, which depends on the number of tokens alone."""
+
+    tokens: int
+
+    def bits(self, length: int) -> int:
+        return 64 if length == 1 else min(64, max(40, 20 + self.tokens.bit_length()))
+
+    def ask(self, block: int, length: int, codes: np.ndarray, amounts: np.ndarray) -> Iterator[tuple]:
+        """One question per shard about sorted ``codes``, with this block's amount for each."""
+        shards = np.uint64(self.tokens // SHARD_RUNS + 1)
+        shard = (codes >> np.uint64(self.bits(length) - 32)) * shards >> np.uint64(32)
+        cuts = (np.flatnonzero(np.diff(shard)) + 1).tolist()
+        for start, stop in zip([0, *cuts], [*cuts, len(codes)]):
+            if stop > start:
+                yield (length, int(shard[start]), block, _packed(np.diff(codes[start:stop], prepend=np.uint64(0))),
+                       _packed(amounts[start:stop]))
+
+
+class _Block:
+    """The texts of a block and the answers it has: ``answers[name, length]``."""
+
+    def __init__(self, rows: pa.Table, layout: _Layout):
+        self.layout, parts = layout, {}
+        for row in rows.to_pylist():
+            if row["tokens"] is not None:
+                text = row
+            else:
+                parts.setdefault((row["kind"], row["length"]), []).append((row["shard"], row["amounts"]))
+        self.block, self.ids, self.held_out = text["block"], text["ids"], text["held_out"]
+        lengths = np.array(text["lengths"])
+        self.starts = np.cumsum(lengths) - lengths
+        self.tokens = _unpacked(text["hashes"], np.uint64)[_unpacked(text["tokens"], np.int32)]
+        self.place = np.arange(len(self.tokens)) - np.repeat(self.starts, lengths)
+        self.is_end = np.zeros(len(self.tokens), bool)
+        self.is_end[self.starts + lengths - 1] = True
+        self.learns = np.repeat(~np.array(self.held_out, bool), lengths)
+        self.answers = {key: np.concatenate([_unpacked(a, np.int64 if key[0] == "counts" else np.uint8) for _, a in sorted(found)])
+                        for key, found in parts.items()}
+
+    def runs(self) -> Iterator[tuple[int, np.ndarray]]:
+        """For each length, the code of the run of so many tokens that ends at each token."""
+        code = self.tokens
+        for length in range(1, DEPTH + 2):
+            if length > 1:
+                code = (np.r_[np.uint64(0), code[:-1]] * np.uint64(0x9E3779B97F4A7C15)) ^ self.tokens
+                code = (code ^ code >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+                code ^= code >> np.uint64(32)
+            yield length, code >> np.uint64(64 - self.layout.bits(length))
+
+    def counts(self) -> list[np.ndarray]:
+        """How often learning met the run of each length that ends at each token."""
+        found = []
+        for length, code in self.runs():
+            whole = self.place >= length - 1
+            found.append(np.zeros(len(code), np.int64))
+            if whole.any():
+                found[-1][whole] = self.answers["counts", length][np.unique(code[whole], return_inverse=True)[1]]
+        return found
+
+    def contexts(self, counts: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per length: where runs end that may be contexts, their distinct codes, and which one each has."""
+        for length, code in itertools.islice(self.runs(), DEPTH):
+            at = np.flatnonzero(~self.is_end & (counts[length - 1] >= 2))
+            yield length, at, *np.unique(code[at], return_inverse=True)
+
+
+def _questions(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [("length", pa.int32()), ("shard", pa.int64()), ("block", pa.int64()), ("codes", pa.binary()), ("amounts", pa.binary())]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, (_, kind) in enumerate(kinds)],
+                                      names=[name for name, _ in kinds])
+
+
+def _answers(questions: DataFrame, amount: type, answer: type) -> DataFrame:
+    """Add up what all blocks say of each code and tell every block that asked.
+
+    With ``answer`` a byte, blocks learn only whether the sum is above zero.
+    ``distinct`` and ``once`` count a shard's codes with a sum, and with a sum of one.
     """
-    tree, frequent = SuffixTree(alone), None
-    for length in range(1, DEPTH + 1):
-        shared = texts.sparkSession.sparkContext.broadcast(frequent)
-
-        def count(batches: Iterator[pa.RecordBatch], length: int = length, shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-                for part in text_parts(batch, "symbols", 2_000_000):
-                    symbols, before, depth = _histories([np.frombuffer(t, np.uint16) for t in part.column("symbols").to_pylist()])
-                    use = depth >= length
-                    if shared.value is not None:
-                        use &= _member(shared.value, _suffix(before, length - 1))[1]
-                    found.append(np.unique(_suffix(before[use], length) << _BITS | symbols[use], return_counts=True))
-                pairs, where = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-                n = np.bincount(where, np.concatenate([f[1] for f in found]), len(pairs)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((pairs >> _BITS).astype(np.int64)), pa.array((pairs & np.uint64(0xFFFF)).astype(np.int32)), pa.array(n)],
-                    names=["context", "symbol", "n"])
-
-        follows = stored(texts.select("symbols").mapInArrow(count, "context bigint, symbol int, n bigint")
-                         .groupBy("context", "symbol").agg(F.sum("n").alias("n")), "contexts")
-        common = follows.groupBy("context").agg(F.sum("n").alias("total")).filter(F.col("total") >= MIN_SHARE * tokens)
-        # What follows a context less often than this adds nothing to its divergence.
-        table = follows.join(common, "context").filter("n > 1 and n >= total * 1e-4").toArrow()
-        context, symbol, n = (table.column(c).to_numpy() for c in ("context", "symbol", "n"))
-        pairs = context.astype(np.uint64) << _BITS | symbol.astype(np.uint64)
-        order = np.argsort(pairs)
-        pairs, n = pairs[order], n[order].astype(np.float64)
-        codes, first, where = np.unique(pairs >> _BITS, return_index=True, return_inverse=True)
-        # Chances after a context add up to one over what is kept of it.
-        total = np.bincount(where, n, len(codes))[where]
-        if not len(codes):
-            break
-        frequent = codes
-        shorter = tree.chances(pairs & np.uint64(0xFFFF), pairs >> _BITS, np.full(len(pairs), length - 1))
-        share = n / total
-        keep = np.bincount(where, share * np.log(share / shorter), len(codes)) >= MIN_DIVERGENCE
-        kept = keep[where]
-        tree = SuffixTree(alone, (*tree.levels, (codes[keep], total[first][keep], pairs[kept], n[kept])))
-    return tree
+
+    def solve(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.sort_by("block")
+        codes = [np.cumsum(_unpacked(c, np.uint64), dtype=np.uint64) for c in rows.column("codes").to_pylist()]
+        amounts = np.concatenate([_unpacked(a, amount) for a in rows.column("amounts").to_pylist()])
+        each, which = np.unique(np.concatenate(codes), return_inverse=True)
+        sums = np.bincount(which, amounts, len(each))
+        told = (sums if answer is np.int64 else sums > 0).astype(answer)[which]
+        parts = np.split(told, np.cumsum([len(c) for c in codes])[:-1])
+        first = np.arange(len(codes)) == 0
+        return pa.RecordBatch.from_arrays(
+            [*(rows.column(c).combine_chunks() for c in ("length", "shard", "block")), pa.array(map(_packed, parts), pa.binary()),
+             pa.array(np.where(first, (sums > 0).sum(), 0)), pa.array(np.where(first, (sums == 1).sum(), 0))],
+            names=["length", "shard", "block", "amounts", "distinct", "once"])
+
+    return solve_groups(questions, ["length", "shard"], solve, _ANSWERS)
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,69 +206,69 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     Per row: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known``
     (those seen in learning), ``train_tokens`` (all tokens learned from),
     ``base_score`` (log10 probability by smoothed word frequencies) and ``score``
-    (by the suffix tree). A null text is an empty one: an end without words.
+    (by the suffix tree). A null text is an empty one: an end without words. Rows with
+    equal ids are scored one by one; an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    blocks = stored(_numbered_blocks(texts), "numbered-texts")
-    ends = blocks.filter("tokens is not null and not held_out").count()
-    local = blocks.filter("word is not null").select("block", "id", "word", "n")
-    vocabulary = stored(local.groupBy("word").agg(F.sum("n").alias("c")), "vocabulary")
-    sums = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0), F.count_if(F.col("c") == 1)).first()
-    tokens, distinct, once = sums[0] + ends, sums[1] + (ends > 0), sums[2]
-    new_word = (once + 0.5) / (tokens + 1)
-
-    common = vocabulary.filter(F.col("c") >= max(1, MIN_SHARE * tokens)).orderBy(F.desc("c"), "word").toArrow()
-    numbered = vocabulary.sparkSession.createDataFrame(
-        pa.table({"word": common.column("word"), "symbol": pa.array(np.arange(len(common)) + 2, pa.int32())})
-    ) if len(common) else vocabulary.select("word", F.lit(_OTHER).alias("symbol")).limit(0)
-    alone = np.r_[0.0, ends, common.column("c").to_numpy()] * (1 - new_word) / max(tokens, 1)
-    alone[_END] = max(alone[_END], 1e-9)
-    alone[_OTHER] = max(1 - alone.sum(), 1e-9)
-
-    back = local.select("block", "id", "word").join(vocabulary, "word").join(F.broadcast(numbered), "word", "left").select(
-        "block", "id", F.lit(None).cast("boolean").alias("held_out"), F.lit(None).cast("binary").alias("tokens"),
-        "c", F.coalesce("symbol", F.lit(_OTHER)).alias("symbol"))
-    texts_back = blocks.filter("tokens is not null").select(
-        "block", "id", "held_out", "tokens", F.lit(None).cast("long").alias("c"), F.lit(None).cast("int").alias("symbol"))
-    room = tokens + 0.5 * (distinct + 1)
-
-    def to_symbols(block: pa.Table) -> pa.RecordBatch:
-        is_text = pc.is_valid(block.column("tokens"))
-        terms, rows = block.filter(pc.invert(is_text)), block.filter(is_text)
-        count, symbol = np.zeros(len(terms) + 1), np.zeros(len(terms) + 1, np.uint16)
-        count[terms.column("id").to_numpy()] = terms.column("c").to_numpy()
-        symbol[terms.column("id").to_numpy()] = terms.column("symbol").to_numpy()
-        count[-1], symbol[-1] = ends, _END
-        base = np.log10((count + 0.5) / room)
-        own = np.where(count > 0, count * (1 - new_word) / max(tokens, 1), new_word)
-        within = np.where(symbol == _OTHER, np.log10(own / alone[_OTHER]), 0.0)
-        texts = [np.append(np.frombuffer(t, np.int32), len(terms)) for t in rows.column("tokens").to_pylist()]
-        every, starts = np.concatenate(texts), np.r_[0, np.cumsum([len(t) for t in texts])[:-1]]
-        return pa.RecordBatch.from_arrays(
-            [rows.column("id").combine_chunks(), rows.column("held_out").combine_chunks(),
-             pa.array([len(t) for t in texts], pa.int64()),
-             pa.array(np.add.reduceat((count > 0)[every], starts, dtype=np.int64)),
-             pa.array(np.add.reduceat(base[every], starts)), pa.array(np.add.reduceat(within[every], starts)),
-             pa.array([symbol[t].tobytes() for t in texts], pa.binary())],
-            names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "within", "symbols"])
-
-    coded = stored(solve_groups(
-        back.unionByName(texts_back), ["block"], to_symbols,
-        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, within double, symbols binary"),
-        "symbol-texts")
-    tree = coded.sparkSession.sparkContext.broadcast(fit_suffix_tree(coded.filter("not held_out"), alone, tokens))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in text_parts(whole, "symbols", 2_000_000):
-                texts = [np.frombuffer(t, np.uint16) for t in batch.column("symbols").to_pylist()]
-                starts = np.r_[0, np.cumsum([len(t) for t in texts])[:-1]]
-                logs = np.add.reduceat(np.log10(tree.value.chances(*_histories(texts))), starts)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(logs, pa.float64())],
-                                                 names=[*batch.schema.names[:-1], "tree"])
-
-    scored = coded.mapInArrow(score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
-                                     "base_score double, within double, tree double")
+    blocks = stored(_text_blocks(texts), "text-blocks")
+    tokens, ends = blocks.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.coalesce(F.sum("ends"), F.lit(0))).first()
+    layout = _Layout(tokens)
+
+    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block = _Block(pa.Table.from_batches([batch.slice(i, 1)]), layout)
+                for length, code in block.runs():
+                    whole = block.place >= length - 1
+                    codes, which = np.unique(code[whole], return_inverse=True)
+                    amounts = np.bincount(which, block.learns[whole], len(codes)).astype(np.int64)
+                    yield _questions(list(layout.ask(block.block, length, codes, amounts)))
+
+    counted = stored(_answers(blocks.mapInArrow(ask_counts, _QUESTIONS), np.int64, np.int64), "run-counts")
+    distinct, once = counted.filter("length = 1").agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("once"), F.lit(0))).first()
+    # Starts are no tokens, and an end that was met once is no rare word.
+    distinct, once = distinct - (ends > 0), once - 2 * (ends == 1)
+    new_word, room = (once + 0.5) / (tokens + 1), tokens + 0.5 * (distinct + 1)
+    told = counted.select("block", F.lit("counts").alias("kind"), "length", "shard", "amounts")
+
+    def ask_contexts(rows: pa.Table) -> pa.RecordBatch:
+        """How much likelier each context makes what follows it than its shorter suffix does.
+
+        Every token is left out of the counts that predict it. Added up over the corpus,
+        this estimates the divergence of what follows the two, times the context's count.
+        """
+        block = _Block(rows, layout)
+        counts, questions = block.counts(), []
+        chance = np.maximum(counts[0] - 1, 0.5) / max(tokens, 1)
+        for length, at, codes, which in block.contexts(counts):
+            after = (counts[length][at + 1] - 1 + SMOOTHING * chance[at + 1]) / (counts[length - 1][at] - 1 + SMOOTHING)
+            gain = np.zeros(len(at))
+            learns = block.learns[at]
+            gain[learns] = np.log(after[learns] / chance[at + 1][learns])
+            chance[at + 1] = after
+            questions += layout.ask(block.block, length, codes, np.bincount(which, gain, len(codes)).astype(np.float32))
+        return _questions(questions)
+
+    kept = stored(_answers(solve_groups(told.unionByName(blocks, allowMissingColumns=True), ["block"], ask_contexts, _QUESTIONS),
+                           np.float32, np.uint8), "kept-contexts")
+    told = told.unionByName(kept.select("block", F.lit("kept").alias("kind"), "length", "shard", "amounts"))
+
+    def score(rows: pa.Table) -> pa.RecordBatch:
+        block = _Block(rows, layout)
+        counts = block.counts()
+        chance = np.where(counts[0] > 0, counts[0] * (1 - new_word) / max(tokens, 1), new_word)
+        for length, at, codes, which in block.contexts(counts):
+            if len(at):
+                at = at[block.answers["kept", length][which] > 0]
+                chance[at + 1] = (counts[length][at + 1] + SMOOTHING * chance[at + 1]) / (counts[length - 1][at] + SMOOTHING)
+        is_token = block.place > 0
+        sums = (np.add.reduceat(np.where(is_token, of, 0), block.starts) for of in (
+            np.ones(len(chance), np.int64), (counts[0] > 0).astype(np.int64), np.log10((counts[0] + 0.5) / room), np.log10(chance)))
+        return pa.RecordBatch.from_arrays([pa.array(block.ids, pa.int64()), pa.array(block.held_out, pa.bool_()), *map(pa.array, sums)],
+                                          names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = solve_groups(told.unionByName(blocks, allowMissingColumns=True), ["block"], score,
+                          "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-                         "base_score", (F.col("within") + F.col("tree")).alias("score"))
+                         "base_score", "score")

@@ -418,6 +418,62 @@ def test_scores_add_up_and_beat_word_frequencies(spark):
     assert sum(r.score for r in held) > 0.6 * sum(r.base_score for r in held)
 
 
+def brute_tree_scores(texts, held_out, depth=3, smoothing=8.0):
+    """Log10 probabilities by a suffix tree in plain dictionaries, and its contexts."""
+    rows = {i: ["<start>", *(t or "").lower().encode().split(), "<end>"] for i, t in texts.items()}
+    counts = Counter(tuple(r[k:k + n]) for i, r in rows.items() if i not in held_out for n in range(1, depth + 2) for k in range(len(r) - n + 1))
+    alone = {run[0]: c for run, c in counts.items() if len(run) == 1 and run[0] != "<start>"}
+    total, once = sum(alone.values()), sum(c == 1 and w != "<end>" for w, c in alone.items())
+    new_word = (once + 0.5) / (total + 1)
+    gains = Counter()
+    for i, r in rows.items():
+        for k in range(1, len(r) if i not in held_out else 0):
+            chance = max(alone[r[k]] - 1, 0.5) / total
+            for n in range(1, min(k, depth) + 1):
+                context = tuple(r[k - n:k])
+                if counts[context] >= 2:
+                    longer = (counts[*context, r[k]] - 1 + smoothing * chance) / (counts[context] - 1 + smoothing)
+                    gains[context] += math.log(longer / chance)
+                    chance = longer
+    kept = {context for context, gain in gains.items() if gain > 0}
+
+    def chance_of(word, before):
+        chance = alone[word] * (1 - new_word) / total if word in alone else new_word
+        for n in range(1, min(len(before), depth) + 1):
+            context = tuple(before[-n:])
+            if context in kept:
+                chance = (counts[*context, word] + smoothing * chance) / (counts[context] + smoothing)
+        return chance
+
+    for context in list(kept)[:20]:
+        assert sum(chance_of(w, context) for w in [*alone, "<never met>"]) == pytest.approx(1)
+    return {i: sum(math.log10(chance_of(r[k], r[:k])) for k in range(1, len(r))) for i, r in rows.items()}, kept
+
+
+def test_suffix_tree_matches_plain_dictionaries_over_many_blocks_and_shards(spark, monkeypatch):
+    rng = random.Random(4)
+    pairs = [f"a{i} b{i} c{i % 7}" for i in range(60)]
+    texts = [" ".join(rng.choices(pairs, k=rng.randint(1, 30))) for _ in range(150)] + ["only here twice and never again"] * 2 + ODD_TEXTS
+    texts = dict(enumerate(texts, 1))
+    expected, kept = brute_tree_scores(texts, {i for i in texts if i % 5 == 1})
+    half, fewer = brute_tree_scores({i: t for i, t in texts.items() if i < 75}, {i for i in texts if i % 5 == 1})
+    assert len(kept) > 1.3 * len(fewer)
+    docs = documents(spark, texts.values())
+    for block, shard in ((16_000_000, 2_000_000), (3_000, 500)):
+        monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", block)
+        monkeypatch.setattr(suffix_tree, "SHARD_RUNS", shard)
+        found = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") % 5 == 1).collect()}
+        assert found == pytest.approx(expected, rel=1e-6)
+
+
+def test_scores_of_repeated_ids_null_ids_and_texts_all_held_out(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c"), (2, None)], "doc_id bigint, text string")
+    rows = suffix_tree.score_texts(docs, F.lit(False)).collect()
+    assert Counter((r.doc_id, r.n_tokens, r.n_known) for r in rows) == Counter([(1, 3, 3), (1, 3, 3), (None, 2, 2), (2, 1, 1)])
+    rows = suffix_tree.score_texts(docs, F.lit(True)).collect()
+    assert {(r.n_known, r.train_tokens) for r in rows} == {(0, 0)} and all(math.isfinite(r.score) for r in rows)
+
+
 def test_license_notices_and_their_differences(spark):
     texts = ["Some text. Licensed under the Apache License, Version 2.0. More text.",
              "Released under the MIT Licence.", "He lost his driving license last year and took the bus.", None, "",
