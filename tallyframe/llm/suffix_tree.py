@@ -36,8 +36,8 @@ from tallyframe.llm.text import utf8, words
 
 DEPTH = 3
 SMOOTHING = 8.0
-BLOCK_BYTES = 16_000_000
-SHARD_RUNS = 2_000_000
+BLOCK_BYTES = 8_000_000
+SHARD_RUNS = 1_000_000
 
 # No word holds a space, so these two are no words.
 _START, _END = b" start", b" end"
