@@ -67,18 +67,24 @@ def _text_blocks(docs: DataFrame) -> DataFrame:
     """Documents (``doc_id``, ``text``, ``held_out``) in blocks, one row each.
 
     ``tokens`` numbers the words of all texts in a row, each text between a start and
-    an end; ``hashes`` holds the hash of each number's word.
+    an end; ``hashes`` holds the steps between the hashes of the numbers' words.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finished() -> pa.RecordBatch:
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+            every = np.concatenate(tokens)
+            # Frequent words get small numbers, and equally frequent ones stand by hash: both compress well.
+            order = np.lexsort((hashes, -np.bincount(every)))
+            renumbered = np.empty(len(order), np.int32)
+            renumbered[order] = np.arange(len(order))
             lengths = [len(t) for t in tokens]
             learned = sum(n - 1 for n, out in zip(lengths, held) if not out)
             return pa.RecordBatch.from_arrays(
                 [pa.array([TaskContext.get().partitionId() << 32 | next(nth)]), pa.array([ids], pa.list_(pa.int64())),
                  pa.array([held], pa.list_(pa.bool_())), pa.array([lengths], pa.list_(pa.int64())),
-                 pa.array([_packed(np.concatenate(tokens))], pa.binary()), pa.array([_packed(hashes)], pa.binary()),
+                 pa.array([_packed(renumbered[every])], pa.binary()),
+                 pa.array([_packed(np.diff(hashes[order], prepend=np.uint64(0)))], pa.binary()),
                  pa.array([learned], pa.int64()), pa.array([held.count(False)], pa.int64())],
                 names=["block", "ids", "held_out", "lengths", "tokens", "hashes", "learned", "ends"])
 
@@ -135,7 +141,7 @@ class _Block:
         self.block, self.ids, self.held_out = text["block"], text["ids"], text["held_out"]
         lengths = np.array(text["lengths"])
         self.starts = np.cumsum(lengths) - lengths
-        self.tokens = _unpacked(text["hashes"], np.uint64)[_unpacked(text["tokens"], np.int32)]
+        self.tokens = np.cumsum(_unpacked(text["hashes"], np.uint64), dtype=np.uint64)[_unpacked(text["tokens"], np.int32)]
         self.place = np.arange(len(self.tokens)) - np.repeat(self.starts, lengths)
         self.is_end = np.zeros(len(self.tokens), bool)
         self.is_end[self.starts + lengths - 1] = True
