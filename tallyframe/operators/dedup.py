@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,27 +15,37 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def _row_print(df: DataFrame) -> list[Column]:
+    """Columns that together are equal for equal rows of ``df``, and differ for others.
+
+    The plain columns become two 64-bit hashes from different starts, which only
+    about one in 10^38 pairs of different rows shares. Hashes pass over nulls, so
+    which cells are null is hashed too. Nested columns are kept as they are.
+    """
+    nested = [n for n, kind in df.dtypes if kind.startswith(("array", "map", "struct", "variant"))]
+    plain = [F.col(f"`{n}`") for n in df.columns if n not in nested]
+    cells = [*[c.isNull() for c in plain], *plain]
+    return [
+        F.xxhash64(F.lit(0), *cells).alias("_print_a"),
+        F.xxhash64(F.lit(1), *reversed(cells)).alias("_print_b"),
+        *[F.col(f"`{n}`").alias(f"_nested_{i}") for i, n in enumerate(nested)],
+    ]
+
+
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys on two or more rows: key, n_rows and n_versions = distinct rows among them.
 
-    Rows are counted per key first, which reads and shuffles the key alone.
-    Whole rows are compared only for keys that repeat: a semi join on the key
-    (null-safe) keeps their rows, which adaptive execution does map-side with
-    a broadcast of the repeated keys when their measured size is small, and
-    with a skew-aware shuffle join otherwise. Those rows are collapsed to
-    distinct versions, hashed on all columns, so one key with a large share
-    of the rows still spreads over many tasks.
+    All columns are compared, a null equal to a null. The rows themselves never
+    cross the network: each is reduced to its key and a 128-bit print where it is
+    read. Versions are counted per key and print first, so one key with a large
+    share of the rows still spreads over many tasks.
     """
-    repeated = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= 2)
-        .select(F.col(key).alias("_repeated_key"))
-    )
-    candidates = df.join(repeated, df[key].eqNullSafe(repeated["_repeated_key"]), "left_semi")
-    versions = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return versions.groupBy(key).agg(
-        F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
+    prints = df.select(F.col(key), *_row_print(df))
+    versions = prints.groupBy(*prints.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        versions.groupBy(key)
+        .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
+        .where(F.col("n_rows") >= 2)
     )
 
 

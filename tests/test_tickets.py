@@ -187,3 +187,20 @@ def test_repeated_keys_report_a_repeated_null_key(spark):
     df = spark.createDataFrame([(None, "a"), (None, "a"), (None, "b"), (1, "x"), (2, "y"), (2, "y")], "k long, v string")
     got = {(r.k, r.n_rows, r.n_versions) for r in repeated_keys(df, "k").collect()}
     assert got == {(None, 3, 2), (2, 2, 1)}
+
+
+def test_repeated_keys_tell_shifted_nulls_and_nested_cells_apart(spark):
+    from tallyframe.operators import repeated_keys
+
+    rows = [(1, None, "a", [None, 1]), (1, "a", None, [None, 1]), (1, "a", None, [1, None]), (1, "a", None, [1, None])]
+    df = spark.createDataFrame(rows, "k long, v string, w string, x array<int>")
+    assert [tuple(r) for r in repeated_keys(df, "k").collect()] == [(1, 4, 3)]
+
+
+def test_repeated_keys_never_shuffle_the_other_columns(spark):
+    from tallyframe.operators import repeated_keys
+
+    df = spark.range(100).selectExpr("id % 60 AS k", "repeat('x', 500) AS wide_text")
+    plan = repeated_keys(df, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Join" not in plan
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "wide_text" in line]
