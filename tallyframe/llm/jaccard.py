@@ -163,6 +163,17 @@ def reaches(shared, size_a, size_b):
     return 100 * shared >= 75 * (size_a + size_b - shared)
 
 
+def _codes(values: np.ndarray) -> np.ndarray:
+    """Equal small numbers for equal values. Holds fewer arrays at a time than ``np.unique``."""
+    order = np.argsort(values)
+    values = values[order]
+    steps = np.r_[False, values[1:] != values[:-1]]
+    del values
+    codes = np.empty(len(order), np.int32)
+    codes[order] = np.cumsum(steps, dtype=np.int32)
+    return codes
+
+
 def link_block(ids: np.ndarray, components: np.ndarray, asks: np.ndarray, held: np.ndarray,
                sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that join the components of one block's documents.
@@ -171,15 +182,12 @@ def link_block(ids: np.ndarray, components: np.ndarray, asks: np.ndarray, held:
     already are skipped, so at most one link per document comes out, not one per pair.
     """
     sizes = np.array([len(s) for s in sets])
-    every = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    counts = np.bincount(owner * GROUPS + (every & np.uint64(GROUPS - 1)).astype(np.int64),
-                         minlength=len(sets) * GROUPS).reshape(-1, GROUPS)
+    counts = np.stack([np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS) for s in sets])
     held_at = np.flatnonzero(held)
     tree = CountTree(counts[held_at], sizes[held_at])
-    _, codes = np.unique(every, return_inverse=True)
+    codes = _codes(np.concatenate(sets))
     first = np.r_[0, np.cumsum(sizes)]
-    mark = np.zeros(len(every), bool)
+    mark = np.zeros(len(codes), bool)
     _, label = np.unique(components, return_inverse=True)
     links = []
     for a in np.flatnonzero(asks):

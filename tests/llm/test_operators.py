@@ -609,3 +609,18 @@ def test_hard_negatives_among_clusters_and_odd_rows(spark, monkeypatch):
             want |= {(anchor, positive, rank, i, -s, n) for rank, (n, i) in enumerate(inside, 1)}
     assert got == want and len(want) > 50
     assert cover_tree.hard_negatives(vectors.limit(0), F.col("vec_id") % 100 == 0).count() == 0
+
+
+def test_a_block_search_holds_few_bytes_per_shingle():
+    import tracemalloc
+
+    from tallyframe.llm.jaccard import link_block
+
+    sets = [np.unique(np.random.default_rng(i // 2).integers(0, 2**63, 500, np.uint64)) for i in range(1000)]
+    ids, every = np.arange(1000), np.ones(1000, bool)
+    tracemalloc.start()
+    links = link_block(ids, ids.copy(), every, every, sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == [(i, i + 1) for i in range(0, 1000, 2)]
+    assert peak < 40 * sum(map(len, sets))
