@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ _PIECE_TYPE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start"
 class WordTokenizer:
     """Token ids of whole texts for a tokenizer that never merges across white space.
 
-    Each distinct word is encoded once per task. Closing punctuation is looked up
-    apart from its word, because such tokenizers split there as well. Special tokens
-    written out in a text get their own ids, as by the tokenizer's default.
+    Each distinct word is encoded once while it is remembered. Closing punctuation is
+    looked up apart from its word, because such tokenizers split there as well. Special
+    tokens written out in a text get their own ids, as by the tokenizer's default.
     """
 
     def __init__(self, definition: str):
@@ -37,27 +38,43 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.forms = self._letter_forms()
+        self.letters = frozenset(map(chr, self.forms))
         self.memo = WordMemo(self._encode)
 
+    def _letter_forms(self) -> dict[int, str]:
+        """What the tokenizer's model gets to see of each Latin letter.
+
+        A word of such letters is never split or composed anew, so its form is theirs in a row.
+        """
+        forms = {}
+        for letter in filter(str.isalpha, map(chr, range(0x250))):
+            seen = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))
+            if len(seen) == 1:
+                forms[ord(letter)] = seen[0][0]
+        return forms
+
     def _encode(self, word: str) -> bytes:
-        if any(token in word for token in self.special):
-            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        core = word.rstrip("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
-        if core != word and core:
-            # Lower case may end in an accent of its own, which stays with the punctuation.
-            last = core[-1].lower()[-1]
-            if last.isalpha() or last.isdecimal():
-                return self.memo[core] + self.memo[word[len(core):]]
-        if word.isascii() and word.isalpha():
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.lower())]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        if self.letters.issuperset(word):
+            found = self.tokenizer.model.tokenize(word.translate(self.forms))
+            return pack(f"<{len(found)}I", *[t.id for t in found])
+        if not any(token in word for token in self.special):
+            core = word.rstrip("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
+            if core != word and core:
+                # Lower case may end in an accent of its own, which stays with the punctuation.
+                last = core[-1].lower()[-1]
+                if last.isalpha() or last.isdecimal():
+                    return self.memo[core] + self.memo[word[len(core):]]
+        return self._ids(word)
+
+    def _ids(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit numbers."""
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python only
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return self._ids(text)
         return b"".join(map(self.memo.__getitem__, text.split()))
 
 
@@ -127,7 +144,7 @@ def best_fit(lengths: list[int], capacity: int) -> list[tuple[int, list[int]]]:
 def _packed(bins: DataFrame, capacity: int) -> DataFrame:
     """Pack the bins of each partition, taken as items, into fewer bins."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used: list[int] = []
         members: list[list[dict]] = []
         for batch in batches:
@@ -141,7 +158,7 @@ def _packed(bins: DataFrame, capacity: int) -> DataFrame:
                 pa.array([[m for i in items for m in members[i]] for _, items in part], pa.list_(_PIECE_TYPE)),
             ], names=["used", "members"])
 
-    return bins.mapInArrow(pack, f"used bigint, members array<struct<{PIECE}>>")
+    return bins.mapInArrow(merge, f"used bigint, members array<struct<{PIECE}>>")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, slack: int = 8, items_per_task: int = 50_000) -> DataFrame:

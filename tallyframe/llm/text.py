@@ -13,21 +13,25 @@ from pyspark.sql import functions as F
 
 
 class WordMemo(dict):
-    """Values of a pure function of a word, computed once per task.
+    """Values of a pure function of a word, computed once while they are remembered.
 
-    Word use is so uneven that most lookups hit. The memory is emptied when it
-    holds ``limit`` words, so it never grows with the input.
+    Word use is so uneven that most lookups hit. At most ``limit`` words are held, so
+    the memory never grows with the input. When half of them are new, the older half
+    is forgotten, except for the words that were used again since.
     """
 
     def __init__(self, value_of: Callable[[Any], Any], limit: int = 200_000):
         super().__init__()
         self.value_of = value_of
         self.limit = limit
+        self.older: dict = {}
 
     def __missing__(self, word):
-        if len(self) >= self.limit:
+        value = self.older[word] if word in self.older else self.value_of(word)
+        if len(self) >= self.limit // 2:
+            self.older = self.copy()
             self.clear()
-        value = self[word] = self.value_of(word)
+        self[word] = value
         return value
 
 

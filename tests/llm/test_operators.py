@@ -611,6 +611,27 @@ def test_hard_negatives_among_clusters_and_odd_rows(spark, monkeypatch):
     assert cover_tree.hard_negatives(vectors.limit(0), F.col("vec_id") % 100 == 0).count() == 0
 
 
+def test_words_in_use_are_computed_once_however_many_pass():
+    from tallyframe.llm.text import WordMemo
+
+    asked = []
+    memo = WordMemo(lambda word: asked.append(word) or len(word), limit=10)
+    for i in range(100):
+        assert memo["often"] == 5 and memo[f"once {i}"] == len(f"once {i}")
+        assert len(memo) + len(memo.older) <= 10
+    assert asked.count("often") == 1
+
+
+def test_words_of_latin_letters_get_the_ids_of_the_whole_tokenizer():
+    from tallyframe.llm.packing import WordTokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    text = "Été ŒUVRE İstanbul straße, naïve Ǆ ŉa ªº Σας don't plain"
+    whole = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == whole
+
+
 def test_a_block_search_holds_few_bytes_per_shingle():
     import tracemalloc
 
