@@ -45,14 +45,42 @@ _QUESTIONS = "length int, shard bigint, block bigint, codes binary, amounts bina
 _ANSWERS = "length int, shard bigint, block bigint, amounts binary, distinct bigint, once bigint"
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Numbers as compressed bytes, all first bytes before all second ones."""
-    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """The first bytes of all numbers in a row, the second ones in the next, and so on."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T
 
 
-def _unpacked(data: bytes, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+def _from_planes(data: np.ndarray, dtype: type) -> np.ndarray:
+    return np.ascontiguousarray(data.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes before all second ones.
+
+    Counts are 64-bit integers, and most are below three: four of them share a byte,
+    where a three stands for a larger one, which follows.
+    """
+    compressor = zstandard.ZstdCompressor(level=1)
+    if numbers.dtype == np.int64:
+        small = np.zeros((-(-len(numbers) // 4), 4), np.uint8)
+        small.ravel()[: len(numbers)] = np.minimum(numbers, 3)
+        fours = small @ np.array([1, 4, 16, 64], np.uint8)
+        return compressor.compress(len(numbers).to_bytes(8, "little") + fours.tobytes() + _planes(numbers[numbers > 2]).tobytes())
+    # The low bytes of codes look random. Coded together with them, the high bytes would take more room.
+    stream = compressor.compressobj(size=numbers.nbytes)
+    parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in _planes(numbers)]
+    return b"".join(parts) + stream.flush()
+
+
+def _unpacked(packed: bytes, dtype: type) -> np.ndarray:
+    data = zstandard.decompress(packed)
+    if dtype is not np.int64:
+        return _from_planes(np.frombuffer(data, np.uint8), dtype)
+    size, data = int.from_bytes(data[:8], "little"), np.frombuffer(data, np.uint8, offset=8)
+    fours, large = np.split(data, [-(-size // 4)])
+    counts = (fours[:, None] >> np.arange(0, 8, 2, np.uint8) & 3).ravel()[:size].astype(np.int64)
+    counts[counts == 3] = _from_planes(large, np.int64)
+    return counts
 
 
 class _Numbers(dict):

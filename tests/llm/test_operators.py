@@ -466,6 +466,19 @@ def test_suffix_tree_matches_plain_dictionaries_over_many_blocks_and_shards(spar
         assert found == pytest.approx(expected, rel=1e-6)
 
 
+def test_codes_and_counts_take_little_room_and_come_back_whole():
+    rng = np.random.default_rng(3)
+    codes = np.sort(rng.integers(0, 1 << 40, 10_000).astype(np.uint64))
+    steps = np.diff(codes, prepend=np.uint64(0))
+    counts = rng.geometric(0.95, 10_000) * (rng.random(10_000) < 0.8)
+    counts[::1000] = 1 << np.arange(30, 40)
+    # Steps of 2 ** 26.7 on average hold 28.2 bits of information each.
+    assert len(suffix_tree._packed(steps)) < 3.6 * len(steps)
+    assert len(suffix_tree._packed(counts)) < 0.16 * len(counts)
+    for numbers in (steps, counts, counts[:5], counts[:0], np.minimum(counts, 2), rng.random(9).astype(np.float32), np.arange(7, dtype=np.int32)):
+        assert np.array_equal(suffix_tree._unpacked(suffix_tree._packed(numbers), numbers.dtype.type), numbers)
+
+
 def test_scores_of_repeated_ids_null_ids_and_texts_all_held_out(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c"), (2, None)], "doc_id bigint, text string")
     rows = suffix_tree.score_texts(docs, F.lit(False)).collect()
