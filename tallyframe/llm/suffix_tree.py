@@ -83,6 +83,34 @@ def _unpacked(packed: bytes, dtype: type) -> np.ndarray:
     return counts
 
 
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct codes, and which of them each code is.
+
+    Like ``np.unique`` with its inverse, at a fraction of the time: the leading bits of a
+    code and its place share one number, so that plain numbers are sorted.
+    """
+    if not len(codes):
+        return codes, np.zeros(0, np.int64)
+    numbers = codes - codes.min()
+    place = len(codes).bit_length()
+    excess = int(numbers.max()).bit_length() + place - 64
+    if excess > 0:
+        numbers >>= np.uint64(excess)
+    numbers <<= np.uint64(place)
+    numbers |= np.arange(len(codes), dtype=np.uint64)
+    numbers.sort()
+    order = (numbers & np.uint64((1 << place) - 1)).view(np.int64)
+    del numbers
+    found = codes[order]
+    if (found[1:] < found[:-1]).any():  # codes that differ in their last bits only
+        again = np.argsort(found, kind="stable")
+        order, found = order[again], found[again]
+    first = np.r_[True, found[1:] != found[:-1]]
+    which = np.empty(len(codes), np.int64)
+    which[order] = np.cumsum(first) - 1
+    return found[first], which
+
+
 class _Numbers(dict):
     """Numbers words in order of first use."""
 
@@ -194,14 +222,14 @@ class _Block:
             whole = self.place >= length - 1
             found.append(np.zeros(len(code), np.int64))
             if whole.any():
-                found[-1][whole] = self.answers["counts", length][np.unique(code[whole], return_inverse=True)[1]]
+                found[-1][whole] = self.answers["counts", length][_distinct(code[whole])[1]]
         return found
 
     def contexts(self, counts: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Per length: where runs end that may be contexts, their distinct codes, and which one each has."""
         for length, code in itertools.islice(self.runs(), DEPTH):
             at = np.flatnonzero(~self.is_end & (counts[length - 1] >= 2))
-            yield length, at, *np.unique(code[at], return_inverse=True)
+            yield length, at, *_distinct(code[at])
 
 
 def _questions(rows: list[tuple]) -> pa.RecordBatch:
@@ -221,7 +249,7 @@ def _answers(questions: DataFrame, amount: type, answer: type) -> DataFrame:
         rows = rows.sort_by("block")
         codes = [np.cumsum(_unpacked(c, np.uint64), dtype=np.uint64) for c in rows.column("codes").to_pylist()]
         amounts = np.concatenate([_unpacked(a, amount) for a in rows.column("amounts").to_pylist()])
-        each, which = np.unique(np.concatenate(codes), return_inverse=True)
+        each, which = _distinct(np.concatenate(codes))
         sums = np.bincount(which, amounts, len(each))
         told = (sums if answer is np.int64 else sums > 0).astype(answer)[which]
         parts = np.split(told, np.cumsum([len(c) for c in codes])[:-1])
@@ -255,7 +283,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 block = _Block(pa.Table.from_batches([batch.slice(i, 1)]), layout)
                 for length, code in block.runs():
                     whole = block.place >= length - 1
-                    codes, which = np.unique(code[whole], return_inverse=True)
+                    codes, which = _distinct(code[whole])
                     amounts = np.bincount(which, block.learns[whole], len(codes)).astype(np.int64)
                     yield _questions(list(layout.ask(block.block, length, codes, amounts)))
 

@@ -479,6 +479,23 @@ def test_codes_and_counts_take_little_room_and_come_back_whole():
         assert np.array_equal(suffix_tree._unpacked(suffix_tree._packed(numbers), numbers.dtype.type), numbers)
 
 
+def test_codes_are_numbered_like_unique_ones_in_less_than_half_the_time():
+    rng = np.random.default_rng(8)
+    many = rng.integers(0, 1 << 47, 1_000_000).astype(np.uint64)
+    close = rng.permutation(np.r_[np.arange(5000), np.arange(2000)]).astype(np.uint64)
+    far = np.array([0, 2**64 - 1, 1], np.uint64)
+    for codes in (many[:0], many[:1], many[:5].repeat(9), close, np.r_[close, far], many):
+        for found, expected in zip(suffix_tree._distinct(codes), np.unique(codes, return_inverse=True)):
+            assert np.array_equal(found, expected)
+    took = []
+    for number in (suffix_tree._distinct, lambda codes: np.unique(codes, return_inverse=True)):
+        start = time.process_time()
+        for _ in range(3):
+            number(many)
+        took.append(time.process_time() - start)
+    assert took[0] < took[1] / 2
+
+
 def test_scores_of_repeated_ids_null_ids_and_texts_all_held_out(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c"), (2, None)], "doc_id bigint, text string")
     rows = suffix_tree.score_texts(docs, F.lit(False)).collect()
