@@ -8,6 +8,7 @@ travels, so the amount that moves shrinks from level to level.
 
 from __future__ import annotations
 
+import weakref
 import zlib
 from collections.abc import Iterator
 from struct import pack
@@ -40,7 +41,9 @@ class WordTokenizer:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.forms = self._letter_forms()
         self.letters = frozenset(map(chr, self.forms))
-        self.memo = WordMemo(self._encode)
+        # Held weakly, so that all memory is free when a task ends and not when a cycle is found.
+        encode = weakref.WeakMethod(self._encode)
+        self.memo = WordMemo(lambda word: encode()(word))
 
     def _letter_forms(self) -> dict[int, str]:
         """What the tokenizer's model gets to see of each Latin letter.

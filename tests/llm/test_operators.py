@@ -5,6 +5,7 @@ All names, addresses, numbers and tokens below are made up for the tests.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import math
 import os
@@ -12,6 +13,7 @@ import random
 import re
 import textwrap
 import time
+import weakref
 import zlib
 from collections import Counter
 
@@ -237,6 +239,19 @@ def test_token_ids_equal_the_tokenizers(spark):
         assert np.frombuffer(fast.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_a_tokenizer_goes_with_all_its_words_when_its_task_ends():
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    words.encode("Some words, and more.")
+    left = weakref.ref(words)
+    gc.disable()
+    try:
+        del words
+        assert left() is None
+    finally:
+        gc.enable()
+
+
 def test_packing_goes_on_while_sequences_fit_together(spark):
     # Every task is left with one small sequence among many that take nothing but small ones.
     rows = [(i, 0, 0, 1500 if i % 50 else 500, 0) for i in range(2000)]
