@@ -12,9 +12,10 @@ path and decoding gives back exactly its bytes.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ class _Lines:
     """The lattices of the words met so far, as ``PieceLattice._forward`` lays them out."""
 
     def __init__(self):
-        self.numbers: dict[bytes, int] = {}
+        self.numbers: dict[bytes, int] = defaultdict(count().__next__)  # a new word gets the next number
         self.size = 0  # bytes of all words
         self.piece = self.sizes = np.empty(0, np.int32)
         self.starts = self.lengths = np.empty(0, np.int64)
@@ -107,7 +108,8 @@ class PieceLattice:
         place = np.arange(len(flat)) - np.repeat(starts, lengths)  # bytes before this one in its word
         rolling = np.zeros(len(flat), np.uint64)  # hash of the bytes that end here
         rows, power = np.arange(len(flat)), 1
-        ends, pieces, sizes = [], [], []
+        ends, pieces, sizes, ranks = [], [], [], []
+        n_pieces = np.zeros(len(flat), np.int64)  # that end at each byte
         for size in range(1, self.longest + 1):
             rows = rows[place[rows] >= size - 1]
             rolling[rows] += flat[rows - (size - 1)] * np.uint64(power)
@@ -117,9 +119,12 @@ class PieceLattice:
             ends.append(rows[hit])
             pieces.append(found[hit])
             sizes.append(np.full(len(ends[-1]), size, np.int32))
-        end, piece, size = np.concatenate(ends), np.concatenate(pieces), np.concatenate(sizes)
-        order = np.argsort(end, kind="stable")
-        end, piece, size = end[order], piece[order], size[order]
+            ranks.append(n_pieces[ends[-1]])
+            n_pieces[ends[-1]] += 1
+        end = np.repeat(np.arange(len(flat)), n_pieces)
+        spot = (np.cumsum(n_pieces) - n_pieces)[np.concatenate(ends)] + np.concatenate(ranks)
+        piece, size = np.empty(len(end), np.int32), np.empty(len(end), np.int32)
+        piece[spot], size[spot] = np.concatenate(pieces), np.concatenate(sizes)
         weight, chance = self.log_weight[piece], np.empty(len(end))
         # Summed weight of the paths up to a byte; the last entry is a word's start.
         reach = np.zeros(len(flat) + 1)
@@ -133,11 +138,11 @@ class PieceLattice:
             first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
             paths = weight[now] + reach[before[now]]
             top = np.maximum.reduceat(paths, first)
-            count = np.diff(np.r_[first, len(row)])
-            share = np.exp(paths - np.repeat(top, count))
+            ways = np.diff(np.r_[first, len(row)])
+            share = np.exp(paths - np.repeat(top, ways))
             total = np.add.reduceat(share, first)
             reach[row[first]] = top + np.log(total)
-            chance[now] = share / np.repeat(total, count)
+            chance[now] = share / np.repeat(total, ways)
         first = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
         summed = np.cumsum(chance)
         summed -= np.repeat(summed[first] - chance[first], np.diff(np.r_[first, len(end)]))
@@ -151,18 +156,18 @@ class PieceLattice:
             memo.__init__()
         numbers, met = memo.numbers, len(memo.numbers)
         found = [_WORD.findall(t) for t in texts]
-        word = np.array([numbers.setdefault(w, len(numbers)) for ws in found for w in ws], np.int64)
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        word = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), np.int64, counts.sum())
         if not len(word):
             return [np.empty(0, np.int32) for _ in texts]
         if len(numbers) > met:
             new = list(islice(numbers, met, None))
             memo.add(new, *self._forward(new))
         piece, sizes, line, starts, lengths = memo.piece, memo.sizes, memo.line, memo.starts, memo.lengths
-        counts = np.array([len(ws) for ws in found])
         owner = np.repeat(np.arange(len(texts)), counts)
         nth = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
         base = _noise(keys.astype(np.uint64) * _MULTIPLIER + np.uint64(seed))[owner] + nth.astype(np.uint64) * np.uint64(2**20)
-        live, step = np.argsort(word, kind="stable"), 0  # equal words together look up the same places
+        live, step = np.argsort(word), 0  # equal words together look up the same places
         left = lengths[word[live]]
         drawn_at, drawn = [], []
         while len(live):
@@ -176,10 +181,15 @@ class PieceLattice:
             live, left = live[left > 0], left[left > 0]
             step += 1
         # Pieces were drawn from the end of each word backwards.
-        at, ids = np.concatenate(drawn_at[::-1]), np.concatenate(drawn[::-1])
-        order = np.argsort(at, kind="stable")
-        ends = np.cumsum(np.bincount(owner[at], minlength=len(texts)))
-        return np.split(self.ids[ids[order]].astype(np.int32), ends[:-1])
+        drawn_per_word = np.zeros(len(word), np.int64)
+        for at in drawn_at:
+            drawn_per_word[at] += 1
+        ends = np.cumsum(drawn_per_word)
+        ids = np.empty(ends[-1], np.int32)
+        for step, (at, found) in enumerate(zip(drawn_at, drawn), 1):
+            ids[ends[at] - step] = found
+        cuts = np.r_[0, ends][np.cumsum(counts)]
+        return np.split(self.ids[ids].astype(np.int32), cuts[:-1])
 
 
 def load_lattice(model_path: str, flatness: float = 1.0) -> PieceLattice:
