@@ -213,4 +213,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     An empty table gives an empty result. Rows with the same id are packed as
     separate documents. Other columns of ``docs`` are not read.
     """
-    return pack_pieces(token_pieces(docs, tokenizer_path, capacity, end_id, id_col, text_col), capacity)
+    # Kept in between, else each task needs two Python workers at a time, and their memory stays taken.
+    pieces = durable(token_pieces(docs, tokenizer_path, capacity, end_id, id_col, text_col))
+    return pack_pieces(pieces, capacity)

@@ -252,6 +252,19 @@ def test_a_tokenizer_goes_with_all_its_words_when_its_task_ends():
         gc.enable()
 
 
+def test_packing_tasks_need_one_python_worker_at_a_time(spark, monkeypatch):
+    plans = []
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return durable(df)
+
+    durable = packing.durable
+    monkeypatch.setattr(packing, "durable", kept)
+    packing.pack_documents(documents(spark, ["one two", "three"]), tokenizer("word_bpe_49k.json")).collect()
+    assert plans and max(plan.count("MapInArrow") for plan in plans) == 1
+
+
 def test_packing_goes_on_while_sequences_fit_together(spark):
     # Every task is left with one small sequence among many that take nothing but small ones.
     rows = [(i, 0, 0, 1500 if i % 50 else 500, 0) for i in range(2000)]
