violation_dedup: only tickets whose summons number repeats are shuffled

Symptom: 393 MB were shuffled to drop 8,612 repeated rows from a ticket table of 0.06 GB.
Evidence: the plan sent all 1.4 million rows with their 43 columns across the network, though equal rows always share their summons number and few tickets do.
Fix: summons numbers are counted first, from that column alone, and rows that are alone with theirs stay where they are read. Repeated numbers are marked in a broadcast table of at most 262,144 rows at any data size; a chance hit on a mark only sends a row through the full comparison. The table is read three times instead of once.
Effect: at 1 GB of input CPU 562 -> 389 s, shuffle 3.92 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.23 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 805 -> 168 MB; at 6 GB of input CPU 2986 -> 1601 s, shuffle 22.43 -> 1.77 GB, spill 21.00 -> 0.00 GB, read 3.47 -> 7.40 GB, longest task 72 -> 35 s, peak JVM execution memory of a task 1409 -> 638 MB; with hot keys, at 1 GB of input CPU 514 -> 447 s, shuffle 3.91 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.23 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 805 -> 168 MB.

@@ -6,13 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+#: Bits in which repeated keys are marked, 64 to a row: a table that stays small, however large the data.
+MARKS = 1 << 24
+
+
+def distinct_rows(df: DataFrame, key: str | None = None) -> DataFrame:
     """One row per distinct row; all columns compared, a null equal to a null.
 
     The aggregate runs partially before the shuffle, so a record repeated many
     times in one task crosses the network once.
+
+    ``key`` names a column of whole numbers that few rows share, if there is one.
+    Equal rows have equal keys, so a row that is alone with its key has no copy and
+    stays where it is read. Only rows whose key repeats are shuffled and compared,
+    and the few whose key falls on a repeated key's mark. ``df`` is then read three
+    times, once for ``key`` alone, and must give the same rows each time.
     """
-    return df.distinct()
+    if key is None:
+        return df.distinct()
+    mark = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    place, bit = F.shiftright(mark, 6), F.pmod(mark, F.lit(64)).cast("int")
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    marks = F.broadcast(repeated.groupBy(place.alias("_place")).agg(F.bit_or(one).alias("_bits")))
+    is_marked = (place == marks["_place"]) & (F.getbit(marks["_bits"], bit) == 1)
+    return df.join(marks, is_marked, "left_anti").union(df.join(marks, is_marked, "left_semi").distinct())
 
 
 def _row_print(df: DataFrame) -> list[Column]:

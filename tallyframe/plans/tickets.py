@@ -264,7 +264,7 @@ def top_hour_keys(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
 
 def violation_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ticket table with exact repeated rows collapsed to one."""
-    return distinct_rows(tickets_table(spark, tables_dir))
+    return distinct_rows(tickets_table(spark, tables_dir), key="summons_number")
 
 
 def listed_street_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

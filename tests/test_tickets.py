@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import pytest
 
@@ -181,6 +182,26 @@ def test_ticket_jobs_match_reference_sql(spark, data_dir, tables, name, job, ord
     assert_matches_reference(job(spark, tables_dir), name, tables_dir, ordered)
 
 
+@pytest.mark.parametrize("marks", [64, 1 << 24])
+def test_distinct_rows_by_key_keep_what_differs_anywhere(spark, monkeypatch, marks):
+    from tallyframe.operators import dedup
+
+    monkeypatch.setattr(dedup, "MARKS", marks)  # with 64, keys that stand alone fall on marks too
+    rows = [(None, "a"), (None, "a"), (None, None), (None, None), (1, "x"), (1, "y"), (1, "x"), (2, None), (-3, "z"), (-3, "z")]
+    rows += [(k, "alone") for k in range(100, 300)]
+    df = spark.createDataFrame(rows, "k long, v string").repartition(3)
+    for some in (df, df.where("k >= 100"), df.where("k = -3"), df.where("false")):
+        assert Counter(map(tuple, dedup.distinct_rows(some, "k").collect())) == Counter(map(tuple, some.distinct().collect()))
+
+
+def test_tickets_alone_with_their_summons_number_are_not_shuffled(spark, data_dir):
+    df = tickets.violation_dedup(spark, str(data_dir / "sf0.001"))
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    joins = [i for i, line in enumerate(lines) if "Join " in line]
+    assert ["LeftAnti" in lines[i] for i in joins] == [True, False]
+    assert all("BroadcastHashJoin" in lines[i] and "FileScan parquet" in lines[i + 1] for i in joins)
+
+
 def test_repeated_keys_report_a_repeated_null_key(spark):
     from tallyframe.operators import repeated_keys
 
